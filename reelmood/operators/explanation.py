@@ -1,15 +1,19 @@
 """Classifying texts with one linear model, and naming the terms behind each verdict."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import group_into_lists, row_numbers
+from reelmood.functions.batches import group_into_lists
 from reelmood.functions.labels import TFIDF, percent_text, sentiment_name
 from reelmood.functions.scores import margin_confidence, margin_prediction
 from reelmood.functions.text import token_preview
+from reelmood.functions.vectors import SparseBatch
+from reelmood.operators.frames import compute_once
 from reelmood.operators.linear import LinearModel, margins
 from reelmood.operators.preprocessing import WordLists, preprocess
 from reelmood.operators.scoring import ModelSet
@@ -24,53 +28,73 @@ class Analyzer:
     def __init__(self, word_lists: WordLists, classifier: ModelSet, top_terms: int = TOP_TERMS):
         match classifier.models:
             case [LinearModel(members=(plane,)) as model] if model.feature_set == TFIDF:
-                self._coefficients = plane.coefficients
+                self._plane = plane
             case _:
                 raise ValueError("Explanations need a single linear classifier on term weights")
         self._word_lists = word_lists
         self._vocabulary = classifier.vocabulary
-        self._margin = margins(self._vocabulary.spark, F.col(TFIDF), [plane])[0]
-        self._impacts = self._top_impacts(F.col(TFIDF), top_terms)
+        self._top_terms = top_terms
+
+    def classify(self, texts: DataFrame) -> DataFrame:
+        """Add ``margin``, ``prediction``, ``sentiment`` and ``confidence`` to rows with a ``text``.
+
+        A text without known terms is scored by the intercept alone.
+        """
+        return _with_verdict(preprocess(texts, self._word_lists).withColumn("margin", self._margin))
 
     def analyze(self, texts: DataFrame) -> DataFrame:
-        """Add the ``ANALYSIS_COLUMNS`` to rows with a ``text``; columns that nobody selects cost nothing.
+        """Like ``classify``, but add all ``ANALYSIS_COLUMNS``, and also ``tokens``, ``known_terms`` and ``impacts``.
 
-        Also added are ``tokens``, ``margin``, the number of different ``known_terms``, and ``impacts``:
-        the ``rank``, ``term`` and ``impact`` of the known terms with the largest absolute coefficients.
-        A text without known terms is scored by the intercept, and gets a preview of its tokens instead.
+        ``impacts`` lists ``rank``, ``term`` and ``impact`` of the known terms with the largest absolute
+        coefficients. A text without known terms gets a preview of its tokens instead of top terms.
         """
-        margin, explained = F.col("margin"), F.col("known_terms") > 0
-        featured = self._vocabulary.transform(preprocess(texts, self._word_lists))
-        scored = featured.withColumns(
-            {"margin": self._margin, "impacts": self._impacts, "known_terms": F.size(F.col(TFIDF)["indices"])}
-        )
-        return scored.withColumns(
+        tokenized = compute_once(preprocess(texts, self._word_lists), "tokens")
+        explained = compute_once(tokenized.withColumn("explanation", self._explanation), "explanation")
+        has_terms = F.col("known_terms") > 0
+        return _with_verdict(explained.select(*tokenized.columns, "explanation.*")).withColumns(
             {
-                "prediction": margin_prediction(margin),
-                "sentiment": sentiment_name(margin_prediction(margin)),
-                "confidence": margin_confidence(margin),
-                "confidence_text": percent_text(margin_confidence(margin)),
-                "top_terms": F.when(explained, F.array_join("impacts.term", ", ")),
-                "token_preview": F.when(~explained, token_preview(F.col("tokens"))),
+                "confidence_text": percent_text(F.col("confidence")),
+                "top_terms": F.when(has_terms, F.array_join("impacts.term", ", ")),
+                "token_preview": F.when(~has_terms, token_preview(F.col("tokens"))),
             }
         )
 
-    def _top_impacts(self, features: Column, count: int) -> Column:
-        table = pa.table({"term": self._vocabulary.terms, "strength": np.abs(self._coefficients)})
-        strongest_first = pc.sort_indices(table, [("strength", "descending"), ("term", "ascending")]).to_numpy()
-        shared = self._vocabulary.spark.sparkContext.broadcast(
-            (np.argsort(strongest_first), self._vocabulary.terms.take(strongest_first), self._coefficients[strongest_first])
-        )
+    @cached_property
+    def _margin(self) -> Column:
+        return margins(self._vocabulary.spark, self._vocabulary.weights(F.col("tokens")), [self._plane])[0]
+
+    @cached_property
+    def _explanation(self) -> Column:
+        intercept, count = self._plane.intercept, self._top_terms
+        strengths = pa.table({"term": self._vocabulary.terms, "strength": np.abs(self._plane.coefficients)})
+        order = pc.sort_indices(strengths, [("strength", "descending"), ("term", "ascending")]).to_numpy()
+        context = self._vocabulary.spark.sparkContext
+        shared = context.broadcast((self._vocabulary.terms, self._plane.coefficients, order, np.argsort(order)))
 
-        @F.arrow_udf("array<struct<rank: int, term: string, impact: double>>")
-        def top_impacts(vectors: pa.Array) -> pa.Array:
-            place_of_term, terms, impacts = shared.value
-            indices = vectors.field("indices")
-            rows = row_numbers(indices)
-            places = np.sort(rows * len(terms) + place_of_term[indices.flatten().to_numpy()]) % len(terms)
-            ranks = (np.arange(len(rows)) - np.searchsorted(rows, rows) + 1).astype(np.int32)
+        @F.arrow_udf("margin double, known_terms int, impacts array<struct<rank: int, term: string, impact: double>>")
+        def explain(vectors: pa.Array) -> pa.Array:
+            terms, coefficients, strongest_first, place_of_term = shared.value
+            batch = SparseBatch(vectors, len(terms))
+            places = np.sort(batch.rows * batch.width + place_of_term[batch.columns]) % batch.width
+            ranks = (np.arange(len(places)) - np.searchsorted(batch.rows, batch.rows) + 1).astype(np.int32)
             top = ranks <= count
-            fields = [ranks[top], terms.take(places[top]), impacts[places[top]]]
-            return group_into_lists(pa.StructArray.from_arrays(fields, ["rank", "term", "impact"]), rows[top], len(vectors))
+            chosen = strongest_first[places[top]]
+            impacts = pa.StructArray.from_arrays(
+                [ranks[top], terms.take(chosen), coefficients[chosen]], ["rank", "term", "impact"]
+            )
+            fields = {
+                "margin": float(intercept) + batch.dot(coefficients),
+                "known_terms": vectors.field("indices").value_lengths(),
+                "impacts": group_into_lists(impacts, batch.rows[top], batch.height),
+            }
+            return pa.record_batch(fields).to_struct_array()
+
+        return explain(self._vocabulary.weights(F.col("tokens")))
+
 
-        return top_impacts(features)
+def _with_verdict(rows: DataFrame) -> DataFrame:
+    margin = F.col("margin")
+    prediction = margin_prediction(margin)
+    return rows.withColumns(
+        {"prediction": prediction, "sentiment": sentiment_name(prediction), "confidence": margin_confidence(margin)}
+    )

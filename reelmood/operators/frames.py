@@ -11,10 +11,18 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table.combine_chunks() if table.num_rows <= max_rows else None
 
 
+def compute_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a UDF's ``column`` evaluated a single time however many later steps read it.
+
+    Spark copies a UDF into every UDF and filter that uses its result, but never out of a generator.
+    """
+    return rows.withColumn(column, F.array(column)).withColumn(column, F.explode_outer(column))
+
+
 def unnest(rows: DataFrame, structs: Column, *keep: str) -> DataFrame:
     """One row per element of an array of structs: its fields and the columns ``keep``."""
     # Before an inner explode, Spark tests for empty arrays, and for that computes a costly array twice.
-    exploded = rows.select(*keep, F.explode_outer(structs).alias("element"))
+    exploded = rows.select(*keep, structs.alias("element")).withColumn("element", F.explode_outer("element"))
     return exploded.where(F.col("element").isNotNull()).select(*keep, "element.*")
 
 

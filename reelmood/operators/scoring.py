@@ -7,9 +7,10 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import TFIDF, W2V
+from reelmood.functions.labels import TFIDF
 from reelmood.functions.scores import confidence, predict
 from reelmood.operators.forest import ForestModel
+from reelmood.operators.frames import compute_once
 from reelmood.operators.linear import LinearModel, linear_probabilities
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.word_vectors import WordVectors
@@ -59,7 +60,8 @@ class ModelSet:
 
     def with_probabilities(self, tokenized: DataFrame) -> DataFrame:
         """Add ``probabilities``: an array with each model's probability of the positive class."""
-        rows, probabilities = tokenized, {}
+        rows = compute_once(tokenized, "tokens") if len(self.features) > 1 else tokenized
+        probabilities = {}
         for features in self.features:
             rows = features.transform(rows)
             own = [model for model in self.models if model.feature_set == features.feature_set]

@@ -1,6 +1,7 @@
 """Representing a text by the mean vector of its known words."""
 
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,20 +47,23 @@ class WordVectors:
     def _pool_by_lookup(self, tokenized: DataFrame) -> DataFrame:
         shared = self._broadcast
 
-        @F.arrow_udf("known_tokens int, mean array<double>")
+        @F.arrow_udf("array<double>")
         def pool_vectors(token_lists: pa.Array) -> pa.Array:
             words, matrix = shared.value
             rows, codes, counts = count_codes(pc.index_in(token_lists.flatten(), words), row_numbers(token_lists))
-            known = np.bincount(rows, counts, len(token_lists)).astype(np.int32)
+            shares = counts / np.bincount(rows, counts)[rows]
             starts = np.searchsorted(rows, np.arange(len(token_lists) + 1))
             means = np.zeros((len(token_lists), matrix.shape[1]))
-            for row in np.flatnonzero(known):
-                span = slice(starts[row], starts[row + 1])
-                means[row] = counts[span] @ matrix[codes[span]] / known[row]
-            return pa.StructArray.from_arrays([known, matrix_to_lists(means)], ["known_tokens", "mean"])
+            for row, (start, end) in enumerate(pairwise(starts)):
+                means[row] = shares[start:end] @ matrix[codes[start:end]]
+            return matrix_to_lists(means)
 
-        pooled = pool_vectors("tokens")
-        return tokenized.withColumns({"known_tokens": pooled["known_tokens"], W2V: pooled["mean"]})
+        @F.arrow_udf("int")
+        def count_known(token_lists: pa.Array) -> pa.Array:
+            known = pc.is_in(token_lists.flatten(), shared.value[0]).to_numpy(zero_copy_only=False)
+            return pa.array(np.bincount(row_numbers(token_lists)[known], minlength=len(token_lists)), pa.int32())
+
+        return tokenized.withColumns({"known_tokens": count_known("tokens"), W2V: pool_vectors("tokens")})
 
     def _pool_by_join(self, tokenized: DataFrame) -> DataFrame:
         keyed = with_row_keys(tokenized)

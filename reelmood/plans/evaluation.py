@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators.comparison import count_outcomes, evaluate
+from reelmood.operators.frames import compute_once
 from reelmood.operators.metrics import class_report, confusion_counts, confusion_matrix
 from reelmood.operators.ranking import top_per_group
 from reelmood.operators.scoring import ModelSet
@@ -41,8 +42,8 @@ def class_reports(spark: SparkSession, data_dir: str, model_dir: str | None = No
 def film_confusion_matrices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count actual against predicted class for each film, to find films that the default model misjudges."""
     reviews = labelled_reviews(spark, data_dir).where(F.col("film_id").isNotNull())
-    analyzed = load_analyzer(spark, data_dir, model_dir).analyze(reviews)
-    return confusion_matrix(confusion_counts(analyzed, "film_id"), "film_id")
+    classified = load_analyzer(spark, data_dir, model_dir).classify(reviews)
+    return confusion_matrix(confusion_counts(classified, "film_id"), "film_id")
 
 
 def confidence_reliability(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -60,20 +61,18 @@ def confidence_reliability(spark: SparkSession, data_dir: str, model_dir: str |
 def confident_mistakes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List each class's 100 reviews that the default model gets most confidently wrong, with the terms behind it."""
     analyzed = load_analyzer(spark, data_dir, model_dir).analyze(labelled_reviews(spark, data_dir))
-    # Correct verdicts rank last and are dropped afterwards. Spark would move an earlier filter in front
-    # of the scoring, and so score each mistake twice.
-    error = F.when(F.col("prediction") != F.col("label"), F.round(F.abs("margin"), 6))
-    verdicts = analyzed.select("label", "review_id", "confidence", "top_terms", error.alias("error"))
-    worst = top_per_group(verdicts, ["label"], F.col("error"), "review_id", MISTAKES_PER_CLASS)
-    return worst.where(F.col("error").isNotNull()).select("label", "rank", "review_id", "confidence", "top_terms")
+    mistakes = analyzed.where(F.col("prediction") != F.col("label"))
+    worst = top_per_group(mistakes, ["label"], F.round(F.abs("margin"), 6), "review_id", MISTAKES_PER_CLASS)
+    return worst.select("label", "rank", "review_id", "confidence", "top_terms")
 
 
 def accuracy_by_length(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how each saved model's accuracy depends on a review's token count, in powers of two."""
     token_count = F.size("tokens")
     power_of_two = F.when(token_count == 0, 0).otherwise(F.pow(2, F.length(F.bin(token_count)) - 1).cast("int"))
-    reviews = tokenized(labelled_reviews(spark, data_dir), data_dir).withColumn("min_tokens", power_of_two)
-    scored = load_models(spark, model_dir or data_dir).score(reviews, "label", "min_tokens")
+    reviews = compute_once(tokenized(labelled_reviews(spark, data_dir), data_dir), "tokens")
+    model_set = load_models(spark, model_dir or data_dir)
+    scored = model_set.score(reviews.withColumn("min_tokens", power_of_two), "label", "min_tokens")
     correct = F.count_if(F.col("prediction") == F.col("label"))
     return scored.groupBy("model", "min_tokens").agg(
         F.count("*").alias("review_count"), correct.alias("correct"), (correct / F.count("*")).alias("accuracy")

@@ -55,14 +55,16 @@ def preprocessing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_words": F.coalesce(raw_word_count(F.col("text")), F.lit(0)),
         "cleaned_words": F.size("words"),
         "dropped_short": F.size(F.filter("words", lambda word: F.length(word) < MIN_WORD_LENGTH)),
-        "tokens": F.size("tokens"),
+        "kept_words": F.size("kept"),
         "changed_tokens": F.size(F.filter("kept", lambda word, at: word != F.col("tokens")[at])),
         "empty_reviews": (F.size("tokens") == 0).cast("int"),
     }
-    totals = reviews.groupBy(sentiment_name(F.col("label"), UNLABELLED).alias("sentiment")).agg(
-        F.count("*").alias("review_count"), *(F.sum(count).alias(name) for name, count in per_review.items())
+    totals = (
+        reviews.withColumns(per_review)
+        .groupBy(sentiment_name(F.col("label"), UNLABELLED).alias("sentiment"))
+        .agg(F.count("*").alias("review_count"), *(F.sum(name).alias(name) for name in per_review))
     )
-    dropped_stop = F.col("cleaned_words") - F.col("dropped_short") - F.col("tokens")
+    dropped_stop = F.col("cleaned_words") - F.col("dropped_short") - F.col("kept_words")
     return totals.select(
         "sentiment",
         "review_count",
@@ -70,7 +72,7 @@ def preprocessing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         "cleaned_words",
         "dropped_short",
         dropped_stop.alias("dropped_stop"),
-        "tokens",
+        F.col("kept_words").alias("tokens"),
         "changed_tokens",
         "empty_reviews",
     )

@@ -89,7 +89,8 @@ def model_agreement(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def film_audience_reaction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Gauge the reaction to each film from the predicted sentiment of the texts sent in about it."""
-    verdicts = once_each(_analyze_film_texts(spark, data_dir, model_dir), "film_id", "prediction", "confidence")
+    classified = load_analyzer(spark, data_dir, model_dir).classify(_film_texts(spark, data_dir))
+    verdicts = once_each(classified, "film_id", "prediction", "confidence")
     positive = F.count_if(F.col("prediction") == POSITIVE)
     return verdicts.groupBy("film_id").agg(
         F.count("*").alias("submission_count"),
@@ -102,7 +103,8 @@ def film_audience_reaction(spark: SparkSession, data_dir: str, model_dir: str |
 
 def film_key_terms(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Find the ten terms that most often speak for each film in its texts' explanations, and the ten against."""
-    explanations = once_each(_analyze_film_texts(spark, data_dir, model_dir), "film_id", "impacts")
+    analyzed = load_analyzer(spark, data_dir, model_dir).analyze(_film_texts(spark, data_dir))
+    explanations = once_each(analyzed, "film_id", "impacts")
     direction = sentiment_name(margin_prediction(F.col("impact")))
     mentions = (
         unnest(explanations, F.col("impacts"), "film_id")
@@ -119,6 +121,5 @@ def _score_once_each(model_set: ModelSet, deliveries: DataFrame) -> DataFrame:
     return model_set.verdicts(scored, "submission_id").drop("model_order")
 
 
-def _analyze_film_texts(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    about_a_film = accepted_deliveries(spark, data_dir).where(F.col("film_id").isNotNull())
-    return load_analyzer(spark, data_dir, model_dir).analyze(about_a_film)
+def _film_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted_deliveries(spark, data_dir).where(F.col("film_id").isNotNull())

@@ -29,7 +29,7 @@ def stream_film_sentiment_hourly(arrivals: DataFrame, target: StreamTarget, anal
     """Keep each film's reaction per hour of submission current, however late a text arrives."""
     placed = reject_blank(arrivals).dropna(subset=["film_id", "submitted_at"])
     hourly = (
-        once_each(analyzer.analyze(placed), "film_id", "submitted_at", "prediction", "confidence")
+        once_each(analyzer.classify(placed), "film_id", "submitted_at", "prediction", "confidence")
         .groupBy("film_id", F.window("submitted_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("submission_count"),
@@ -42,10 +42,10 @@ def stream_film_sentiment_hourly(arrivals: DataFrame, target: StreamTarget, anal
 
 def stream_session_verdicts(arrivals: DataFrame, target: StreamTarget, analyzer: Analyzer) -> DataFrame:
     """Keep the verdict on each session's latest text. A maximum ignores repeats, so no ids are remembered."""
-    analyzed = analyzer.analyze(reject_blank(arrivals).dropna(subset=["session_id"]))
+    classified = analyzer.classify(reject_blank(arrivals).dropna(subset=["session_id"]))
     sent_at = F.coalesce("submitted_at", "received_at").alias("sent_at")
     latest = F.max(F.struct(sent_at, "submission_id", "prediction", "confidence")).alias("latest")
-    verdicts = analyzed.groupBy("session_id").agg(latest).select("session_id", "latest.*").drop("sent_at")
+    verdicts = classified.groupBy("session_id").agg(latest).select("session_id", "latest.*").drop("sent_at")
     return target.upsert(verdicts, "session_id")
 
 
