@@ -25,7 +25,7 @@ def strip_html(text: Column) -> Column:
     """Delete every ``<...>`` span, leaving no gap."""
     # The second branch puts an unclosed tail back in one match. Without it, every further '<' in
     # that tail would search to the end of the text again.
-    return F.regexp_replace(text, r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)", "$1$2")
+    return F.regexp_replace(text, r"<(?!>)(?:[^>]++>|(?<=(<))([^>]*+)\z)", "$1$2")
 
 
 def strip_urls(text: Column) -> Column:

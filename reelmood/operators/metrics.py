@@ -1,14 +1,14 @@
 """Classifier quality. One aggregation gives four counts per model, and every score follows from those."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import NEGATIVE, POSITIVE
-from reelmood.functions.scores import predict, ratio, round_score
+from reelmood.functions.scores import ratio, round_score
 
 # The cells of a confusion matrix by (label, prediction).
 CELLS = {"tn": (NEGATIVE, NEGATIVE), "fp": (NEGATIVE, POSITIVE), "fn": (POSITIVE, NEGATIVE), "tp": (POSITIVE, POSITIVE)}
@@ -16,6 +16,9 @@ SCORES = ("accuracy", "weighted_precision", "weighted_recall", "f1_score")
 MODEL_KEYS = ("model", "model_order")
 REPORT_ROWS = ("0", "1", "accuracy", "macro avg", "weighted avg")
 
+# With one degree of freedom, chance exceeds this value one time in twenty.
+CHI_SQUARED_95 = 3.841
+
 
 class ReportRow(NamedTuple):
     """One line of a class report."""
@@ -26,13 +29,13 @@ class ReportRow(NamedTuple):
     support: Column
 
 
-def confusion_counts(scored: DataFrame, *keys: str) -> DataFrame:
-    """The ``CELLS`` for each value of ``keys``, from rows with ``label`` and ``prediction``."""
-    cells = (
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(cell)
-        for cell, (label, prediction) in CELLS.items()
-    )
-    return scored.groupBy(*keys).agg(*cells)
+def confusion_counts(scored: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
+    """The ``CELLS`` for each value of ``keys``. A row of ``label`` and ``prediction`` counts ``weight`` times."""
+
+    def count(label: int, prediction: int) -> Column:
+        return F.sum(F.when((F.col("label") == label) & (F.col("prediction") == prediction), weight).otherwise(0))
+
+    return scored.groupBy(*keys).agg(*(count(*outcome).alias(cell) for cell, outcome in CELLS.items()))
 
 
 def fill_counts(counts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -100,27 +103,48 @@ def mark_best(scores: DataFrame) -> DataFrame:
     return scores.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1_score"), "model_order")) == 1)
 
 
-def agreement(verdicts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """How often each pair of models agrees, from rows whose array ``probabilities`` follows ``names``."""
-    votes = {name: predict(F.col("probabilities")[position]) for position, name in enumerate(names)}
-    outcomes = {
-        "both_positive": (POSITIVE, POSITIVE),
-        "both_negative": (NEGATIVE, NEGATIVE),
-        "only_a_positive": (POSITIVE, NEGATIVE),
-        "only_b_positive": (NEGATIVE, POSITIVE),
-    }
+def pair_counts(rows: DataFrame, flags: dict[str, Column], outcomes: Sequence[str]) -> DataFrame:
+    """One row per pair of models, from a single aggregation of one flag per model.
+
+    ``outcomes`` names the counts of rows in which both flags hold, neither, only the first and only the second.
+    """
 
     def tally(first: str, second: str) -> Column:
-        counts = (F.count_if((votes[first] == a) & (votes[second] == b)) for a, b in outcomes.values())
-        return F.struct(F.lit(first), F.lit(second), *counts)
+        a, b = flags[first], flags[second]
+        return F.struct(F.lit(first), F.lit(second), *map(F.count_if, (a & b, ~(a | b), a > b, a < b)))
 
     fields = ", ".join(["model_a: string", "model_b: string", *(f"{outcome}: bigint" for outcome in outcomes)])
-    tallies = F.array(*(tally(*pair) for pair in combinations(names, 2))).cast(f"array<struct<{fields}>>")
-    pairs = verdicts.agg(tallies.alias("tallies")).select(F.inline("tallies"))
+    tallies = F.array(*starmap(tally, combinations(flags, 2))).cast(f"array<struct<{fields}>>")
+    return rows.agg(tallies.alias("tallies")).select(F.inline("tallies"))
+
+
+def agreement(rows: DataFrame, predictions: dict[str, Column]) -> DataFrame:
+    """How often each pair of models gives the same verdict; the share is null without rows."""
+    outcomes = ("both_positive", "both_negative", "only_a_positive", "only_b_positive")
+    pairs = pair_counts(rows, {name: prediction == POSITIVE for name, prediction in predictions.items()}, outcomes)
     agreeing = F.col("both_positive") + F.col("both_negative")
     return pairs.withColumn("agreement", F.try_divide(agreeing, sum(map(F.col, outcomes))))
 
 
+def significance(rows: DataFrame, predictions: dict[str, Column]) -> DataFrame:
+    """McNemar's test, with continuity correction, of whether each pair of models differs in accuracy."""
+    flags = {name: prediction == F.col("label") for name, prediction in predictions.items()}
+    pairs = pair_counts(rows, flags, ("both_correct", "both_wrong", "only_a_correct", "only_b_correct"))
+    only_a, only_b = F.col("only_a_correct"), F.col("only_b_correct")
+    statistic = ratio(F.greatest(F.abs(only_a - only_b) - 1, F.lit(0)) ** 2, only_a + only_b)
+    return pairs.withColumns({"chi_squared": statistic, "significant": statistic > CHI_SQUARED_95})
+
+
+def counts_by_threshold(scored: DataFrame, step: int) -> DataFrame:
+    """Each model's ``CELLS`` if it called a review positive above ``threshold`` percent, for multiples of ``step``."""
+    band_to = (F.ceil(F.col("probability") * (100 / step)) * step).alias("band_to")
+    bands = scored.groupBy("model", "label", band_to).count()
+    replayed = bands.withColumn("threshold", F.explode(F.lit(list(range(step, 100, step))))).withColumn(
+        "prediction", (F.col("band_to") > F.col("threshold")).cast("int")
+    )
+    return confusion_counts(replayed, "model", "threshold", weight=F.col("count"))
+
+
 def _class_row(hits: Column, false_alarms: Column, misses: Column) -> ReportRow:
     predicted, support = hits + false_alarms, hits + misses
     return ReportRow(ratio(hits, predicted), ratio(hits, support), ratio(2 * hits, predicted + support), support)

@@ -1,6 +1,6 @@
 """Parsing stored evaluation and profile reports, and shaping them into the tables that a dashboard shows.
 
-Every view works within a run's row, so none of them shuffles.
+All but the leaderboard work within a run's row, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from reelmood.functions.labels import (
     short_model_name,
 )
 from reelmood.operators.frames import unnest
-from reelmood.operators.metrics import REPORT_ROWS, ReportRow, report_lines
+from reelmood.operators.metrics import CELLS, REPORT_ROWS, SCORES, ReportRow, report_lines, scored_rows, weighted_scores
 from reelmood.operators.profile import CLASS_SIZES, MEAN_LENGTHS, WORD_SECTIONS
 
 OK, BROKEN, MISSING = "ok", "broken", "missing"
@@ -49,6 +49,9 @@ METRICS = (
 MATRIX_MODELS = (DEFAULT_MODEL, model_name(TFIDF, NAIVE_BAYES))
 CHART_WORDS = 20
 
+# Two correct roundings of an exact half can differ by one in the fourth decimal.
+ROUNDING_GAP = 0.00015
+
 
 def report_status(report: Column) -> Column:
     """``ok`` if the whole text is one complete JSON object, ``missing`` for null, else ``broken``.
@@ -174,11 +177,48 @@ def word_views(parsed: DataFrame) -> DataFrame:
     )
 
 
+def class_chart(parsed: DataFrame) -> DataFrame:
+    """The two bars of each usable profile's class chart, each count also as text with thousands separators."""
+    bars = [F.col(f"{name}_reviews").alias(name.capitalize()) for name in CLASS_NAMES.values()]
+    counts = corpus_summary(parsed).unpivot("run_id", bars, "sentiment", "review_count")
+    return counts.withColumn("count_text", F.format_number("review_count", 0))
+
+
+def score_audit(parsed: DataFrame) -> DataFrame:
+    """For each stored confusion matrix, the largest gap between a stored score and the one that it implies."""
+    matrix = F.col("scores.confusion_matrix")
+    cells = {cell: F.get(F.get(matrix, label), prediction) for cell, (label, prediction) in CELLS.items()}
+    implied = weighted_scores(_models(parsed).where(matrix.isNotNull()).withColumns(cells))
+    gaps = (F.abs(F.col("scores")[key] - F.col(score)) for (key, _, _), score in zip(METRICS, SCORES))
+    audited = implied.select("run_id", "model", scored_rows().alias("test_rows"), F.greatest(*gaps).alias("largest_gap"))
+    return audited.withColumn("consistent", F.col("largest_gap") < ROUNDING_GAP)
+
+
+def leaderboard(parsed: DataFrame) -> DataFrame:
+    """For each model name: the runs in which it has an F1, how many of them it won, and its F1 across them."""
+    f1_score = F.col("scores.f1_score")
+    entries = unnest(parsed.withColumn("winner", _winning_position()), F.col("models"), "winner")
+    return (
+        entries.where(f1_score.isNotNull())
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(F.col("model_order") == F.col("winner")).alias("wins"),
+            F.min(f1_score).alias("lowest_f1"),
+            F.avg(f1_score).alias("mean_f1"),
+            F.max(f1_score).alias("highest_f1"),
+        )
+    )
+
+
 def _models(parsed: DataFrame) -> DataFrame:
     return unnest(parsed, F.col("models"), "run_id")
 
 
 def _winners(parsed: DataFrame) -> DataFrame:
+    return unnest(parsed, F.slice("models", _winning_position(), 1), "run_id")
+
+
+def _winning_position() -> Column:
     f1_scores = F.col("models.scores.f1_score")
-    first_best = F.array_position(f1_scores, F.array_max(f1_scores)).cast("int")
-    return unnest(parsed, F.slice("models", first_best, 1), "run_id")
+    return F.array_position(f1_scores, F.array_max(f1_scores)).cast("int")

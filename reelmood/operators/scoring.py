@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ class ModelSet:
         return spark.range(1, numPartitions=1).select(F.inline(identities))
 
     def score(self, tokenized: DataFrame, *keep: str) -> DataFrame:
-        """One row per text and model: ``model``, ``model_order``, ``prediction``, ``confidence`` and ``keep``."""
+        """One row per text and model, with ``probability``, ``prediction``, ``confidence`` and the columns ``keep``."""
         return self.verdicts(self.with_probabilities(tokenized), *keep)
 
     def with_probabilities(self, tokenized: DataFrame) -> DataFrame:
@@ -74,16 +73,19 @@ class ModelSet:
         in_order = F.array(*(probabilities[model] for model in self.models))
         return rows.select(*tokenized.columns, in_order.alias("probabilities"))
 
+    def predictions(self) -> dict[str, Column]:
+        """Each model's prediction by name, as an expression over ``probabilities``."""
+        return {model.name: predict(F.col("probabilities")[number]) for number, model in enumerate(self.models)}
+
     def verdicts(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Turn rows with ``probabilities`` into those of ``score``."""
-
-        def verdict(number: int, model: Model) -> Column:
-            probability = F.col("probabilities")[number]
-            return F.struct(
-                *_identity(model), predict(probability).alias("prediction"), confidence(probability).alias("confidence")
-            )
-
-        return rows.select(*keep, F.inline(F.array(*starmap(verdict, enumerate(self.models)))))
+        entries = (
+            F.struct(*_identity(model), F.col("probabilities")[number].alias("probability"))
+            for number, model in enumerate(self.models)
+        )
+        probability = F.col("probability")
+        by_model = rows.select(*keep, F.inline(F.array(*entries)))
+        return by_model.withColumns({"prediction": predict(probability), "confidence": confidence(probability)})
 
 
 def _identity(model: Model) -> tuple[Column, Column]:

@@ -3,19 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.functions.labels import DEFAULT_MODEL, TFIDF, sentiment_name
+from reelmood.functions.scores import margin_prediction
 from reelmood.operators.comparison import count_outcomes, evaluate
 from reelmood.operators.frames import compute_once
-from reelmood.operators.metrics import class_report, confusion_counts, confusion_matrix
+from reelmood.operators.metrics import (
+    CELLS,
+    accuracy,
+    class_report,
+    confusion_counts,
+    confusion_matrix,
+    counts_by_threshold,
+    report_rows,
+    significance,
+)
 from reelmood.operators.ranking import top_per_group
 from reelmood.operators.scoring import ModelSet
 from reelmood.plans.inputs import labelled_reviews, load_analyzer, tokenized
 from reelmood.sources.folders import new_version
 from reelmood.sources.json_reports import write_evaluation
-from reelmood.sources.model_store import load_models
+from reelmood.sources.model_store import load_features, load_models, read_coefficients
 from reelmood.sources.scratch import output_folder
 
 BAND_WIDTH = 5
 MISTAKES_PER_CLASS = 100
+TERMS_PER_DIRECTION = 50
 
 
 def evaluate_saved_models(
@@ -77,3 +89,44 @@ def accuracy_by_length(spark: SparkSession, data_dir: str, model_dir: str | None
     return scored.groupBy("model", "min_tokens").agg(
         F.count("*").alias("review_count"), correct.alias("correct"), (correct / F.count("*")).alias("accuracy")
     )
+
+
+def decision_thresholds(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show each saved model's trade of precision against recall as the cut-off for 'positive' moves from 5% to 95%."""
+    model_set = load_models(spark, model_dir or data_dir)
+    scored = model_set.score(tokenized(labelled_reviews(spark, data_dir), data_dir), "label")
+    positive = report_rows()["1"]
+    return counts_by_threshold(scored, BAND_WIDTH).select(
+        "model",
+        "threshold",
+        *CELLS,
+        positive.precision_score.alias("precision_score"),
+        positive.recall_score.alias("recall_score"),
+        accuracy().alias("accuracy"),
+    )
+
+
+def model_significance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test for each pair of saved models whether the gap in their accuracy is more than chance."""
+    model_set = load_models(spark, model_dir or data_dir)
+    scored = model_set.with_probabilities(tokenized(labelled_reviews(spark, data_dir), data_dir))
+    return significance(scored, model_set.predictions())
+
+
+def influential_terms(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Find the 50 terms that pull the default model's margins most towards each class, over the whole corpus.
+
+    ``positive_share`` is that of the reviews which hold the term, and shows whether the labels bear the model out.
+    """
+    vocabulary = load_features(spark, model_dir or data_dir, TFIDF)
+    weights = vocabulary.term_weights(tokenized(labelled_reviews(spark, data_dir), data_dir), "label")
+    usage = weights.groupBy("term").agg(
+        F.count("*").alias("review_count"), F.avg("label").alias("positive_share"), F.sum("weight").alias("weight")
+    )
+    coefficient = F.col("coefficient")
+    coefficients = read_coefficients(spark, model_dir or data_dir).where(F.col("model") == DEFAULT_MODEL)
+    pulls = usage.join(coefficients.where(coefficient != 0), "term").withColumns(
+        {"direction": sentiment_name(margin_prediction(coefficient)), "total_pull": F.col("weight") * coefficient}
+    )
+    ranked = top_per_group(pulls, ["direction"], F.round(F.abs("total_pull"), 6), "term", TERMS_PER_DIRECTION)
+    return ranked.select("direction", "rank", "term", "coefficient", "total_pull", "review_count", "positive_share")

@@ -62,3 +62,47 @@ ACCURACY_BY_LENGTH = over_tokens(
            avg((label = prediction)::INT) AS accuracy
     FROM verdicts JOIN tokenized USING (id, label) GROUP BY ALL""",
 )
+
+DECISION_THRESHOLDS = over_tokens(
+    LABELLED_REVIEWS,
+    SAVED_MODEL_VERDICTS,
+    """calls AS (
+        SELECT model, label, threshold::INT AS threshold, 100 * probability > threshold AS called
+        FROM (SELECT *, unnest(range(5, 100, 5)) AS threshold FROM verdicts)
+    )""",
+    select="""
+    SELECT model, threshold,
+           count(*) FILTER (label = 0 AND NOT called) AS tn, count(*) FILTER (label = 0 AND called) AS fp,
+           count(*) FILTER (label = 1 AND NOT called) AS fn, count(*) FILTER (label = 1 AND called) AS tp,
+           tp / greatest(tp + fp, 1) AS precision_score, tp / greatest(tp + fn, 1) AS recall_score,
+           (tn + tp) / count(*) AS accuracy
+    FROM calls GROUP BY model, threshold""",
+)
+
+MODEL_SIGNIFICANCE = over_tokens(
+    LABELLED_REVIEWS,
+    SAVED_MODEL_VERDICTS,
+    "hits AS (SELECT id, model, model_order, prediction = label AS hit FROM verdicts)",
+    select="""
+    SELECT a.model AS model_a, b.model AS model_b,
+           count(*) FILTER (a.hit AND b.hit) AS both_correct, count(*) FILTER (NOT a.hit AND NOT b.hit) AS both_wrong,
+           count(*) FILTER (a.hit > b.hit) AS only_a_correct, count(*) FILTER (a.hit < b.hit) AS only_b_correct,
+           greatest(abs(only_a_correct - only_b_correct) - 1, 0) ** 2
+               / greatest(only_a_correct + only_b_correct, 1) AS chi_squared,
+           chi_squared > 3.841 AS significant
+    FROM hits AS a JOIN hits AS b ON a.id = b.id AND a.model_order < b.model_order GROUP BY a.model, b.model""",
+)
+
+INFLUENTIAL_TERMS = over_tokens(
+    LABELLED_REVIEWS,
+    DEFAULT_MODEL_ANALYSES,
+    """pulls AS (
+        SELECT term, impact AS coefficient, sum(weight * impact) AS total_pull,
+               count(*) AS review_count, avg(label) AS positive_share
+        FROM impacts JOIN texts USING (id) WHERE impact <> 0 GROUP BY ALL
+    )""",
+    select="""
+    SELECT if(coefficient > 0, 'positive', 'negative') AS direction,
+           row_number() OVER (PARTITION BY direction ORDER BY round(abs(total_pull), 6) DESC, term)::INT AS rank, *
+    FROM pulls QUALIFY rank <= 50""",
+)

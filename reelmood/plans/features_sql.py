@@ -64,3 +64,12 @@ REVIEW_VECTORS = over_tokens(
            if(count(axis) = 0, list_resize([0.0::DOUBLE], 200, 0), list(component ORDER BY axis)) AS vector
     FROM texts LEFT JOIN mean_vectors USING (id) GROUP BY review_id""",
 )
+
+UNKNOWN_WORDS = over_tokens(
+    ACCEPTED_SUBMISSIONS,
+    select="""
+    SELECT row_number() OVER (ORDER BY count(*) DESC, term)::INT AS rank, term AS word, count(*) AS submission_count,
+           min(received_at AT TIME ZONE 'UTC')::DATE AS first_day, max(received_at AT TIME ZONE 'UTC')::DATE AS last_day
+    FROM terms JOIN texts USING (id) ANTI JOIN saved_terms USING (term)
+    WHERE term NOT LIKE '% %' GROUP BY term QUALIFY rank <= 100""",
+)

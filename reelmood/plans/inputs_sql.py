@@ -130,7 +130,7 @@ margins AS (
     GROUP BY ALL
 ),
 verdicts AS (
-    SELECT texts.* EXCLUDE (text), model, model_order,
+    SELECT texts.* EXCLUDE (text), model, model_order, probability,
            (probability > 0.5)::INT AS prediction, greatest(probability, 1 - probability) AS confidence
     FROM texts JOIN (
         SELECT id, model, model_order,

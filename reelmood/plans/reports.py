@@ -1,6 +1,7 @@
 """Jobs that turn the stored reports of earlier training runs into dashboard tables.
 
-A report that is missing or is not one complete JSON object gives no rows and stops nothing.
+They read the table ``run_reports``, or the ``reports`` folder of training runs if that is given as
+``reports_dir``. A report that is missing or is not one complete JSON object gives no rows and stops nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.operators import report_views as views
 from reelmood.operators.concurrency import map_concurrently
 from reelmood.sources.folders import new_version
+from reelmood.sources.json_reports import read_run_reports
 from reelmood.sources.scratch import materialize, output_folder
 from reelmood.sources.tables import read_table, table_path
 
@@ -24,9 +26,11 @@ PUBLISHED_VIEWS = {
 }
 
 
-def publish_report_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every run's reports, replace all tables in ``<output_dir>/views`` at once, and return the runs' statuses."""
-    parsed = materialize(_parsed_reports(spark, data_dir), "reports")
+def publish_report_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports_dir: str | None = None
+) -> DataFrame:
+    """Check every run's reports, and replace all dashboard tables in ``<output_dir>/views`` at once."""
+    parsed = materialize(_parsed_reports(spark, data_dir, reports_dir), "reports")
     with new_version(spark, f"{output_folder(spark, output_dir)}/views") as folder:
         map_concurrently(
             spark, lambda name: PUBLISHED_VIEWS[name](parsed).write.parquet(table_path(folder, name)), PUBLISHED_VIEWS
@@ -34,40 +38,56 @@ def publish_report_views(spark: SparkSession, data_dir: str, output_dir: str | N
     return spark.read.parquet(table_path(folder, "runs"))
 
 
-def report_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_metrics_table(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """List each run's models with their file slugs and their four scores, formatted for display."""
-    return views.metrics_table(_parsed_reports(spark, data_dir))
+    return views.metrics_table(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_metrics_long(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Give one row per run, model and metric, for the comparison chart."""
-    return views.metrics_long(_parsed_reports(spark, data_dir))
+    return views.metrics_long(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_best_model(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Pick each run's winning model."""
-    return views.best_model(_parsed_reports(spark, data_dir))
+    return views.best_model(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_best_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_best_class_scores(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Show the class report of each run's winning model as a flat table."""
-    return views.best_class_scores(_parsed_reports(spark, data_dir))
+    return views.best_class_scores(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_confusion_matrices(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Look up each run's confusion matrices for logistic regression and Naive Bayes on term weights."""
-    return views.confusion_matrices(_parsed_reports(spark, data_dir))
+    return views.confusion_matrices(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_corpus_summary(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Read class sizes and mean lengths from each run's profile, without touching any corpus."""
-    return views.corpus_summary(_parsed_reports(spark, data_dir))
+    return views.corpus_summary(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def report_word_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_word_views(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Turn each run's word counts into the two weighted class clouds and the chart of its top 20 words."""
-    return views.word_views(_parsed_reports(spark, data_dir))
+    return views.word_views(_parsed_reports(spark, data_dir, reports_dir))
 
 
-def _parsed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.parse_reports(read_table(spark, data_dir, "run_reports"))
+def report_class_distribution(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Give the bars of each run's chart of positive and negative reviews."""
+    return views.class_chart(_parsed_reports(spark, data_dir, reports_dir))
+
+
+def report_score_audit(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Check each run's stored scores against its stored confusion matrices, to catch edited or mixed-up reports."""
+    return views.score_audit(_parsed_reports(spark, data_dir, reports_dir))
+
+
+def report_model_leaderboard(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
+    """Compare the models across all runs: how often each won, and how its F1 varied."""
+    return views.leaderboard(_parsed_reports(spark, data_dir, reports_dir))
+
+
+def _parsed_reports(spark: SparkSession, data_dir: str, reports_dir: str | None) -> DataFrame:
+    reports = read_run_reports(spark, reports_dir) if reports_dir else read_table(spark, data_dir, "run_reports")
+    return views.parse_reports(reports)

@@ -91,3 +91,40 @@ REPORT_WORD_VIEWS = f"""{PARSED_REPORTS},
         FROM lists
     )
     WHERE scope <> 'all' OR rank <= 20"""
+
+REPORT_CLASS_DISTRIBUTION = f"""
+    SELECT *, format('{{:,}}', review_count) AS count_text
+    FROM (
+        SELECT run_id, unnest(['Positive', 'Negative']) AS sentiment,
+               unnest([positive_reviews, negative_reviews]) AS review_count
+        FROM ({REPORT_CORPUS_SUMMARY})
+    )"""
+
+REPORT_SCORE_AUDIT = f"""{PARSED_REPORTS},
+    matrices AS (
+        SELECT run_id, model, (scores ->> ['accuracy', 'precision', 'recall', 'f1_score'])::DOUBLE[] AS stored,
+               flatten((scores -> 'confusion_matrix')::BIGINT[][]) AS cells,
+               cells[1] AS tn, cells[2] AS fp, cells[3] AS fn, cells[4] AS tp, tn + fp + fn + tp AS test_rows,
+               [
+                   tn + tp,
+                   (tn + fp) * tn / greatest(tn + fn, 1) + (fn + tp) * tp / greatest(tp + fp, 1),
+                   tn + tp,
+                   (tn + fp) * 2 * tn / greatest(2 * tn + fp + fn, 1)
+                       + (fn + tp) * 2 * tp / greatest(2 * tp + fp + fn, 1)
+               ] AS totals
+        FROM models WHERE cells IS NOT NULL
+    )
+    SELECT run_id, model, test_rows,
+           list_max([
+               abs(stored[i] - round_even(round(1e4 * totals[i] / greatest(test_rows, 1), 8), 0) / 1e4)
+               FOR i IN [1, 2, 3, 4]
+           ]) AS largest_gap,
+           largest_gap < 0.00015 AS consistent
+    FROM matrices"""
+
+REPORT_MODEL_LEADERBOARD = f"""{PARSED_REPORTS}
+    SELECT model, count(*) AS run_count, count(best_f1) AS wins,
+           min(f1) AS lowest_f1, avg(f1) AS mean_f1, max(f1) AS highest_f1
+    FROM (SELECT run_id, model, (scores ->> 'f1_score')::DOUBLE AS f1 FROM models)
+    LEFT JOIN winners USING (run_id, model)
+    WHERE f1 IS NOT NULL GROUP BY model"""

@@ -84,7 +84,7 @@ def model_agreement(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Compare the saved models without labels, by how often each pair gives the same verdict."""
     model_set = load_models(spark, model_dir or data_dir)
     scored = model_set.with_probabilities(tokenized(accepted_deliveries(spark, data_dir), data_dir))
-    return agreement(once_each(scored, "probabilities"), [model.name for model in model_set.models])
+    return agreement(once_each(scored, "probabilities"), model_set.predictions())
 
 
 def film_audience_reaction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def film_key_terms(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def _score_once_each(model_set: ModelSet, deliveries: DataFrame) -> DataFrame:
     scored = once_each(model_set.with_probabilities(deliveries), "probabilities")
-    return model_set.verdicts(scored, "submission_id").drop("model_order")
+    return model_set.verdicts(scored, "submission_id").select("submission_id", "model", "prediction", "confidence")
 
 
 def _film_texts(spark: SparkSession, data_dir: str) -> DataFrame:

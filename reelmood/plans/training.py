@@ -154,4 +154,4 @@ def _classify_held_out(
 ) -> DataFrame:
     training, test = training_and_test_reviews(spark, data_dir)
     classifier = _fit_and_save(training, _model_path(spark, output_dir), fit, word_vectors)
-    return classifier.score(test, "review_id", "label").drop(*MODEL_KEYS)
+    return classifier.score(test, "review_id", "label").select("review_id", "label", "prediction", "confidence")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmood.operators.metrics import report_rows
 from reelmood.operators.profile import CLASS_SIZES, MEAN_LENGTHS, WORD_SECTIONS
 from reelmood.operators.report_views import CLASS_SCORE_KEYS, PROFILE_SCHEMA
+from reelmood.sources.folders import VERSION_PREFIX, complete_versions, require_version
 
 EVALUATION, BEST_MODEL, PROFILE = "evaluation.json", "best_model.json", "profile.json"
 SCORES_TABLE = "scores.parquet"
@@ -33,9 +34,17 @@ def write_profile(profile: DataFrame, folder: str) -> None:
     _write_report(profile, F.struct(*profile.columns), f"{folder}/{PROFILE}")
 
 
-def read_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
-    """A report's text as the column ``value`` of one row."""
-    return spark.read.text(f"{folder}/{report}", wholetext=True)
+def read_run_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of every finished run at ``path`` in the layout of the table ``run_reports``; null if absent."""
+    require_version(spark, path)
+    runs = list(complete_versions(spark, path))
+    files = spark.read.text(runs, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
+    run_and_report = rf"/{VERSION_PREFIX}(\d+)/([^/]+)/[^/]+$"
+    run_id, report = (F.regexp_extract("_metadata.file_path", run_and_report, group) for group in (1, 2))
+    return files.groupBy(run_id.cast("bigint").alias("run_id")).agg(
+        F.max(F.when(report == EVALUATION, F.col("value"))).alias("evaluation_json"),
+        F.max(F.when(report == PROFILE, F.col("value"))).alias("profile_json"),
+    )
 
 
 def read_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +59,8 @@ def read_profile(spark: SparkSession, folder: str) -> DataFrame:
         return F.transform(F.map_entries(profile[section]), lambda word, at: line(section, word.key, at + 1, word.value))
 
     summary = F.array(*(line("summary", F.lit(name), F.lit(None), profile[name]) for name in (*CLASS_SIZES, *MEAN_LENGTHS)))
-    parsed = read_report(spark, folder, PROFILE).select(F.from_json("value", PROFILE_SCHEMA).alias("profile"))
+    report = spark.read.text(f"{folder}/{PROFILE}", wholetext=True)
+    parsed = report.select(F.from_json("value", PROFILE_SCHEMA).alias("profile"))
     return parsed.select(F.inline(F.concat(summary, *map(word_lines, WORD_SECTIONS))))
 
 

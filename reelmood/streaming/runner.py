@@ -10,6 +10,8 @@ from reelmood.sources.folders import publish_table, read_published
 from reelmood.sources.tables import SCHEMAS
 from reelmood.sources.upserts import UpsertTable
 
+FILES_PER_BATCH = 1000
+
 # No row is ever too late, so state cannot be dropped by a watermark. RocksDB keeps it on disk, and
 # checkpoints only each batch's changes. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -20,7 +22,7 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the schema of an input table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
