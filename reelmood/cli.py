@@ -60,13 +60,13 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     for module in BATCH_MODULES:
-        for job in _jobs_of(module):
+        for job in jobs_of(module):
             _, *parameters = inspect.signature(job).parameters.values()
             required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
             optional = [parameter.name for parameter in parameters] + ["output_dir"]
             add_command(job, required, optional).set_defaults(run=run_batch)
     for table, module in STREAM_MODULES.items():
-        for job in _jobs_of(module):
+        for job in jobs_of(module):
             command = add_command(job, ["data_dir", "inbox", "output_dir"], ["model_dir", "interval"])
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
             command.set_defaults(run=run_stream, table=table)
@@ -103,7 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(create_session(), options).show(options.show, truncate=60)
 
 
-def _jobs_of(module: ModuleType) -> list[Callable]:
+def jobs_of(module: ModuleType) -> list[Callable]:
     """A module's own public functions that start from a stream, or from a session and folders."""
 
     def is_job(function: Callable) -> bool:

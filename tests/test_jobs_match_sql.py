@@ -4,16 +4,16 @@ import importlib
 
 import pytest
 
-from reelmood.cli import BATCH_MODULES
+from reelmood.cli import BATCH_MODULES, jobs_of
 from reelmood.plans import evaluation, increments, profiling, reports, scoring
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, rows_of
 
 JOBS_WITH_SQL = [
-    pytest.param(getattr(module, name.lower()), sql, id=name.lower())
+    pytest.param(job, sql, id=job.__name__)
     for module in BATCH_MODULES
-    for name, sql in vars(importlib.import_module(f"{module.__name__}_sql")).items()
-    if name.isupper() and getattr(getattr(module, name.lower(), None), "__module__", None) == module.__name__
+    for job in jobs_of(module)
+    if (sql := getattr(importlib.import_module(f"{module.__name__}_sql"), job.__name__.upper(), None))
 ]
 
 
