@@ -69,6 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         for job in jobs_of(module):
             command = add_command(job, ["data_dir", "inbox", "output_dir"], ["model_dir", "interval"])
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+            command.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
             command.set_defaults(run=run_stream, table=table)
     return parser
 
@@ -76,7 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a batch job. With an output folder, its result is stored there under ``results/<job>``."""
     parameters = inspect.signature(options.job).parameters
-    result = options.job(spark, **{name: value for name, value in vars(options).items() if name in parameters and value})
+    given = {name: value for name, value in vars(options).items() if name in parameters and value}
+    result = options.job(spark, **given)
     if options.output_dir:
         return publish_table(result, f"{options.output_dir}/results/{options.job.__name__}")
     return result
@@ -87,7 +89,7 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model_dir = options.model_dir or options.data_dir
     loaders = {
         "arrivals": lambda: read_arrivals(spark, options.inbox, options.table, options.files_per_batch),
-        "target": lambda: StreamTarget(options.output_dir, options.interval),
+        "target": lambda: StreamTarget(options.output_dir, options.interval, options.state_partitions),
         "word_lists": lambda: WordLists.read(spark, options.data_dir),
         "analyzer": lambda: load_analyzer(spark, options.data_dir, model_dir),
         "model_set": lambda: load_models(spark, model_dir),

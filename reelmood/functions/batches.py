@@ -20,6 +20,11 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(row_count + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    """One struct per row, from a column for each field."""
+    return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+
 def count_codes(codes: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, code and count of each different code of each row, sorted in that order. Null codes are skipped."""
     numbers = codes.fill_null(-1).to_numpy()

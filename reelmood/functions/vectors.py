@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import row_numbers
+from reelmood.functions.batches import row_numbers, structs
 from reelmood.functions.labels import TFIDF
 
 SPARSE_VECTOR = "indices array<int>, values array<double>"
@@ -32,7 +32,7 @@ def ml_vector(feature_set: str, width: int) -> Column:
     @F.arrow_udf(VectorUDT())
     def as_sparse_vector(vectors: pa.Array) -> pa.Array:
         sparse_type, size = np.zeros(len(vectors), np.int8), np.full(len(vectors), width, np.int32)
-        return pa.StructArray.from_arrays([sparse_type, size, *vectors.flatten()], ["type", "size", "indices", "values"])
+        return structs(type=sparse_type, size=size, indices=vectors.field("indices"), values=vectors.field("values"))
 
     return as_sparse_vector(feature_set)
 

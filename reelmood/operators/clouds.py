@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.labels import is_labelled
 from reelmood.operators.ranking import cloud_weights, top_per_group
+from reelmood.operators.word_joins import HOT_WORDS
 from reelmood.sources.scratch import materialize
 
 COLLOCATION_THRESHOLD = 30
@@ -20,18 +21,22 @@ def folded_counts(tokenized: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     A pair has its first word in ``first``, which is null for a single word. Spellings of the last word
     that differ by a plural 's' share a ``stem``, and so one group; ``last`` is the shorter that occurs.
     """
-    tokens, listed = F.col("tokens"), sorted(stop_words)
-    neighbours = F.arrays_zip(F.array_prepend(tokens, F.lit(None)).alias("previous"), tokens.alias("last"))
-    alone = F.array(F.lit(None).cast("string"))
-    firsts = F.when(~F.col("previous").isin(listed) & F.col("previous").isNotNull(), F.array_append(alone, F.col("previous")))
+    tokens, previous, last = map(F.col, ("tokens", "previous", "last"))
+    listed, no_word = sorted(stop_words), F.lit(None).cast("string")
+
+    def is_shown(word: Column) -> Column:
+        return word.isNotNull() & ~word.isin(listed)
+
+    neighbours = F.arrays_zip(F.array_prepend(tokens, no_word).alias("previous"), tokens.alias("last"))
+    firsts = F.when(is_shown(previous), F.array(no_word, previous)).otherwise(F.array(no_word))
     spellings = (
         tokenized.where(is_labelled(F.col("label")))
         .select("label", F.inline(neighbours))
-        .where(F.col("last").isNotNull() & ~F.col("last").isin(listed))
-        .select("label", F.explode(firsts.otherwise(alone)).alias("first"), "last")
-        .withColumn("stem", _stem(F.col("last")))
+        .where(is_shown(last))
+        .withColumn("stem", _stem(last))
+        .withColumn("first", F.explode(firsts))
     )
-    only_plural = F.bool_and(F.col("last") != F.col("stem"))
+    only_plural = F.bool_and(last != F.col("stem"))
     folded = spellings.groupBy("label", "first", "stem").agg(
         F.concat("stem", F.when(only_plural, "s").otherwise("")).alias("last"), F.count("*").alias("occurrences")
     )
@@ -39,10 +44,7 @@ def folded_counts(tokenized: DataFrame, stop_words: Iterable[str]) -> DataFrame:
 
 
 def collocations(counts: DataFrame, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
-    """The pairs of ``folded_counts`` whose log-likelihood ratio (Dunning, 1993) exceeds ``threshold``.
-
-    The joins see each different pair once, so a frequent word weighs no more than its number of partners.
-    """
+    """The pairs of ``folded_counts`` whose log-likelihood ratio (Dunning, 1993) exceeds ``threshold``."""
     words = counts.where(F.col("first").isNull())
     class_totals = words.groupBy("label").agg(F.sum("occurrences").alias("total"))
     pairs = counts.where(F.col("first").isNotNull()).select(
@@ -53,8 +55,7 @@ def collocations(counts: DataFrame, threshold: float = COLLOCATION_THRESHOLD) ->
         F.col("stem").alias("second_stem"),
     )
     for side in ("first", "second"):
-        word_counts = words.select("label", F.col("stem").alias(f"{side}_stem"), F.col("occurrences").alias(side))
-        pairs = pairs.join(word_counts, ["label", f"{side}_stem"])
+        pairs = _with_word_count(pairs, words, side)
     together, first, second, total = map(F.col, ("occurrences", "first", "second", "total"))
     gain = _likelihood(together, first) + _likelihood(second - together, total - first) - _likelihood(second, total)
     score = F.when((first == total) | (second == total), 0.0).otherwise(2 * gain)
@@ -72,7 +73,8 @@ def cloud_terms(counts: DataFrame, size: int = CLOUD_SIZE, threshold: float = CO
         return F.struct(F.col(key).alias("key"), term.alias("term"), change.alias("change"))
 
     occurrences, unnamed = F.col("occurrences"), F.lit(None).cast("string")
-    words = counts.where(F.col("first").isNull()).select("label", F.inline(F.array(entry("stem", F.col("last"), occurrences))))
+    own_count = F.array(entry("stem", F.col("last"), occurrences))
+    words = counts.where(F.col("first").isNull()).select("label", F.inline(own_count))
     transfer = F.array(
         entry("pair", F.col("pair"), occurrences),
         entry("first_stem", unnamed, -occurrences),
@@ -88,6 +90,23 @@ def cloud_terms(counts: DataFrame, size: int = CLOUD_SIZE, threshold: float = CO
     return cloud_weights(leading.select("label", "rank", "term", "occurrences"), ["label"])
 
 
+def _with_word_count(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
+    """Add the count of each pair's first or second word, as the column ``side``.
+
+    A frequent word can stand in a large share of all pairs. Its count is broadcast instead, and its pairs
+    pass through the shuffle under their own text, which matches no word.
+    """
+    occurrences = F.col("occurrences")
+    hot = words.orderBy(occurrences.desc(), "label", "stem").limit(HOT_WORDS)
+    return (
+        pairs.withColumn("stem", F.col(f"{side}_stem"))
+        .join(F.broadcast(hot.select("label", "stem", occurrences.alias("if_hot"))), ["label", "stem"], "left")
+        .withColumn("stem", F.nvl2("if_hot", "pair", "stem"))
+        .join(words.select("label", "stem", occurrences.alias("if_rare")), ["label", "stem"], "left")
+        .select(*pairs.columns, F.coalesce("if_hot", "if_rare").alias(side))
+    )
+
+
 def _stem(word: Column) -> Column:
     is_plural = word.endswith("s") & ~word.endswith("ss")
     return F.when(is_plural, F.left(word, F.length(word) - 1)).otherwise(word)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import group_into_lists
+from reelmood.functions.batches import group_into_lists, structs
 from reelmood.functions.labels import TFIDF, percent_text, sentiment_name
 from reelmood.functions.scores import margin_confidence, margin_prediction
 from reelmood.functions.text import token_preview
@@ -79,15 +79,12 @@ class Analyzer:
             ranks = (np.arange(len(places)) - np.searchsorted(batch.rows, batch.rows) + 1).astype(np.int32)
             top = ranks <= count
             chosen = strongest_first[places[top]]
-            impacts = pa.StructArray.from_arrays(
-                [ranks[top], terms.take(chosen), coefficients[chosen]], ["rank", "term", "impact"]
+            impacts = structs(rank=ranks[top], term=terms.take(chosen), impact=coefficients[chosen])
+            return structs(
+                margin=float(intercept) + batch.dot(coefficients),
+                known_terms=vectors.field("indices").value_lengths(),
+                impacts=group_into_lists(impacts, batch.rows[top], batch.height),
             )
-            fields = {
-                "margin": float(intercept) + batch.dot(coefficients),
-                "known_terms": vectors.field("indices").value_lengths(),
-                "impacts": group_into_lists(impacts, batch.rows[top], batch.height),
-            }
-            return pa.record_batch(fields).to_struct_array()
 
         return explain(self._vocabulary.weights(F.col("tokens")))
 

@@ -64,7 +64,9 @@ def margins(spark: SparkSession, features: Column, hyperplanes: Sequence[Hyperpl
     return linear_margins(features)
 
 
-def linear_probabilities(spark: SparkSession, features: Column, models: Sequence[LinearModel]) -> dict[LinearModel, Column]:
+def linear_probabilities(
+    spark: SparkSession, features: Column, models: Sequence[LinearModel]
+) -> dict[LinearModel, Column]:
     """Each model's probability of the positive class; all their margins come from one look at the features."""
     planes = [member for model in models for member in model.members]
     all_margins = margins(spark, features, planes)

@@ -72,7 +72,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     )
     models = F.transform(
         F.map_entries(F.from_json("evaluation_json", EVALUATION_SCHEMA)),
-        lambda entry, at: F.struct(entry.key.alias("model"), (at + 1).alias("model_order"), entry.value.alias("scores")),
+        lambda item, at: F.struct(item.key.alias("model"), (at + 1).alias("model_order"), item.value.alias("scores")),
     )
     return checked.select(
         "run_id",
@@ -129,7 +129,8 @@ def best_class_scores(parsed: DataFrame) -> DataFrame:
         *scores, support = (report[name][key] for key in CLASS_SCORE_KEYS)
         return ReportRow(*scores, support.try_cast("bigint"))
 
-    lines = _winners(parsed).select("run_id", "model", F.inline(report_lines({name: stored_row(name) for name in REPORT_ROWS})))
+    stored = report_lines({name: stored_row(name) for name in REPORT_ROWS})
+    lines = _winners(parsed).select("run_id", "model", F.inline(stored))
     return lines.select("run_id", "row_name", "model", *ReportRow._fields)
 
 
@@ -189,8 +190,8 @@ def score_audit(parsed: DataFrame) -> DataFrame:
     matrix = F.col("scores.confusion_matrix")
     cells = {cell: F.get(F.get(matrix, label), prediction) for cell, (label, prediction) in CELLS.items()}
     implied = weighted_scores(_models(parsed).where(matrix.isNotNull()).withColumns(cells))
-    gaps = (F.abs(F.col("scores")[key] - F.col(score)) for (key, _, _), score in zip(METRICS, SCORES))
-    audited = implied.select("run_id", "model", scored_rows().alias("test_rows"), F.greatest(*gaps).alias("largest_gap"))
+    gap = F.greatest(*(F.abs(F.col("scores")[key] - F.col(score)) for (key, _, _), score in zip(METRICS, SCORES)))
+    audited = implied.select("run_id", "model", scored_rows().alias("test_rows"), gap.alias("largest_gap"))
     return audited.withColumn("consistent", F.col("largest_gap") < ROUNDING_GAP)
 
 

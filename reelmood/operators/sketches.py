@@ -1,12 +1,15 @@
 """Corpus statistics from summaries of fixed size, for corpora whose full count tables cost too much."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import CLASS_NAMES, UNLABELLED, sentiment_name
-from reelmood.functions.terms import term_words
+from reelmood.functions.terms import batch_terms, term_words
 from reelmood.operators.profile import MEAN_LENGTHS
 from reelmood.operators.ranking import top_per_group
 from reelmood.operators.vocabulary import (
@@ -14,18 +17,14 @@ from reelmood.operators.vocabulary import (
     MIN_DF,
     choose_terms,
     partial_statistics,
-    term_statistics,
     total_statistics,
     with_terms,
 )
-from reelmood.sources.scratch import materialize
 
 TERM_KINDS = (1, 2)
 
-# Terms are hashed into shards, so that many tasks share the merging of sketches. A count is off by at most
-# 3.5 / 16,384 of its shard's occurrences, about 0.000013 of all.
-SHARDS = 16
-TRACKED_TERMS_PER_SHARD = 12_288
+# The most that a term's estimated count may fall short, as a share of all occurrences of its kind.
+COUNT_ERROR = 0.0001
 
 # 2 ** 14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -37,28 +36,29 @@ CANDIDATE_COUNTERS_PER_TERM = 4
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 
-def frequent_terms(tokenized: DataFrame, k: int = 50, tracked: int = TRACKED_TERMS_PER_SHARD) -> DataFrame:
+def frequent_terms(tokenized: DataFrame, k: int = 50, error: float = COUNT_ERROR) -> DataFrame:
     """The ``k`` most frequent words and the ``k`` most frequent pairs, each with a count ``estimate``.
 
-    A sketch reports only terms that stand out from its own error. If fewer than ``k`` do, as in a tiny
-    corpus or one without frequent terms, they are counted exactly instead.
+    Each batch of texts is summarised by its ``1 / error`` most frequent terms of each kind. A term that is
+    left out has less than ``error`` of that batch's occurrences, so the summed summaries keep the same bound.
+    Unlike ``approx_top_k``, this also fills the list when no term stands out.
     """
-
-    def leading(estimates: DataFrame) -> DataFrame:
-        ranked = top_per_group(estimates, ["term_words"], F.col("estimate"), "term", k)
-        return ranked.select("term_words", "rank", "term", "estimate")
-
-    sketched = (
-        _term_occurrences(tokenized)
-        .groupBy("term_words", F.pmod(F.hash("term"), F.lit(SHARDS)))
-        .agg(F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(tracked)).alias("top"))
-        .select("term_words", F.inline_outer("top").alias("term", "estimate"))
+    summary_size = max(k, math.ceil(1 / error))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, _ = batch_terms(batch["tokens"])
+            counts = pa.record_batch(terms.value_counts().flatten(), ["term", "count"])
+            is_pair = pc.match_substring(counts["term"], " ")
+            for kind in (counts.filter(pc.invert(is_pair)), counts.filter(is_pair)):
+                yield kind.sort_by([("count", "descending")])[:summary_size]
+
+    summaries = tokenized.select("tokens").mapInArrow(summarize, "term string, count bigint")
+    estimates = summaries.groupBy(term_words(F.col("term")).alias("term_words"), "term").agg(
+        F.sum("count").alias("estimate")
     )
-    found = materialize(leading(sketched.where(F.col("term").isNotNull())), "frequent-terms")
-    if found.count() == k * len(TERM_KINDS):
-        return found
-    exact = term_statistics(tokenized)
-    return leading(exact.withColumns({"term_words": term_words(F.col("term")), "estimate": F.col("cf")}))
+    ranked = top_per_group(estimates, ["term_words"], F.col("estimate"), "term", k)
+    return ranked.select("term_words", "rank", "term", "estimate")
 
 
 def sketch_vocabulary(tokenized: DataFrame, max_terms: int = MAX_TERMS, min_df: int = MIN_DF) -> DataFrame:
@@ -83,9 +83,10 @@ def sketch_vocabulary(tokenized: DataFrame, max_terms: int = MAX_TERMS, min_df:
 def distinct_terms(tokenized: DataFrame) -> DataFrame:
     """Per class and overall, for words and for pairs: exact ``occurrences`` and a ``distinct_estimate``."""
     sketches = (
-        _term_occurrences(tokenized, sentiment_name(F.col("label")).alias("sentiment"))
-        .groupBy("sentiment", "term_words")
-        .agg(F.count("*").alias("occurrences"), F.hll_sketch_agg("term", HLL_PRECISION).alias("sketch"))
+        with_terms(tokenized)
+        .select(sentiment_name(F.col("label")).alias("sentiment"), F.explode_outer("terms").alias("term"))
+        .groupBy("sentiment", term_words(F.col("term")).alias("term_words"))
+        .agg(F.count("term").alias("occurrences"), F.hll_sketch_agg("term", HLL_PRECISION).alias("sketch"))
     )
 
     def line(scope: str, kind: int) -> Column:
@@ -114,8 +115,3 @@ def length_quantiles(measured: DataFrame, percentiles: Sequence[int] = PERCENTIL
         .select("sentiment", "measure", "review_count", F.inline(F.arrays_zip("percentile", "estimate")))
         .select("sentiment", "measure", "percentile", "review_count", "estimate")
     )
-
-
-def _term_occurrences(tokenized: DataFrame, *keep: Column) -> DataFrame:
-    terms = with_terms(tokenized).select(*keep, F.explode_outer("terms").alias("term"))
-    return terms.where(F.col("term").isNotNull()).withColumn("term_words", term_words(F.col("term")))

@@ -1,5 +1,9 @@
 """Deciding which submitted texts are scored. Rows with the same ``submission_id`` are copies."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,4 +38,14 @@ def once_each(deliveries: DataFrame, *columns: str | Column) -> DataFrame:
 
     Copies get equal results, so this is best applied after scoring, when the shuffle carries no text.
     """
-    return deliveries.select("submission_id", *columns).dropDuplicates(["submission_id"])
+    rows = deliveries.select("submission_id", *columns)
+    if rows.isStreaming:
+        rows = rows.mapInArrow(_first_of_each_id, rows.schema)
+    return rows.dropDuplicates(["submission_id"])
+
+
+def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, Spark does not thin out copies before the shuffle, so a flood of one id would meet in one task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["submission_id"], return_index=True)
+        yield batch.take(first_rows)

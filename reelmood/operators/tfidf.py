@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import count_codes, group_into_lists
+from reelmood.functions.batches import count_codes, group_into_lists, structs
 from reelmood.functions.labels import TFIDF
 from reelmood.functions.terms import batch_terms
 from reelmood.functions.vectors import SPARSE_VECTOR, sparse_entries
@@ -16,7 +16,7 @@ from reelmood.operators.frames import collect_if_small
 from reelmood.operators.vocabulary import fit_terms
 
 # A vocabulary's size is a setting and does not grow with the corpus. This is the largest that is accepted.
-MAX_VOCABULARY_SIZE = 5_000_000
+MAX_VOCABULARY_SIZE = 2_000_000
 
 
 class Vocabulary:
@@ -45,7 +45,7 @@ class Vocabulary:
     @cached_property
     def table(self) -> DataFrame:
         """The rows that the vocabulary was made from."""
-        return self.spark.createDataFrame(self._table).coalesce(1)
+        return self.spark.createDataFrame(self._table)
 
     @cached_property
     def _broadcast(self):
@@ -63,8 +63,10 @@ class Vocabulary:
             rows, indices, tf = count_codes(pc.index_in(terms, known_terms), term_rows)
             raw = (1 + np.log(tf)) * idf[indices]
             values = raw / np.sqrt(np.bincount(rows, raw * raw))[rows]
-            fields = [group_into_lists(pa.array(part), rows, len(token_lists)) for part in (np.int32(indices), values)]
-            return pa.StructArray.from_arrays(fields, ["indices", "values"])
+            return structs(
+                indices=group_into_lists(pa.array(indices, pa.int32()), rows, len(token_lists)),
+                values=group_into_lists(pa.array(values), rows, len(token_lists)),
+            )
 
         return weigh_terms(tokens)
 
@@ -76,8 +78,8 @@ class Vocabulary:
         def count_known(token_lists: pa.Array) -> pa.Array:
             terms, rows = batch_terms(token_lists)
             known = pc.is_in(terms, shared.value[0]).to_numpy(zero_copy_only=False)
-            counts = [np.bincount(counted, minlength=len(token_lists)) for counted in (rows, rows[known])]
-            return pa.StructArray.from_arrays(counts, ["terms", "known"])
+            texts = len(token_lists)
+            return structs(terms=np.bincount(rows, minlength=texts), known=np.bincount(rows[known], minlength=texts))
 
         return count_known(tokens)
 

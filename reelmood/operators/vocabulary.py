@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.batches import count_codes, group_into_lists
+from reelmood.functions.batches import count_codes, group_into_lists, structs
 from reelmood.functions.terms import batch_terms, ngrams, term_tokens
 from reelmood.operators.frames import unnest
 
@@ -34,8 +34,7 @@ def term_counts(tokenized: DataFrame, *keep: str) -> DataFrame:
         terms, term_rows = batch_terms(token_lists)
         coded = terms.dictionary_encode()
         rows, codes, tf = count_codes(coded.indices, term_rows)
-        counts = pa.StructArray.from_arrays([coded.dictionary.take(codes), tf], ["term", "tf"])
-        return group_into_lists(counts, rows, len(token_lists))
+        return group_into_lists(structs(term=coded.dictionary.take(codes), tf=tf), rows, len(token_lists))
 
     return unnest(tokenized, count_terms("tokens"), *keep)
 
@@ -48,7 +47,8 @@ def partial_statistics(tokenized: DataFrame) -> DataFrame:
             terms, term_rows = batch_terms(batch["tokens"])
             coded = terms.dictionary_encode()
             _, codes, _ = count_codes(coded.indices, term_rows)
-            yield pa.record_batch({"term": coded.dictionary, "cf": np.bincount(coded.indices), "df": np.bincount(codes)})
+            cf, df = np.bincount(coded.indices), np.bincount(codes)
+            yield pa.record_batch({"term": coded.dictionary, "cf": cf, "df": df})
 
     return tokenized.select("tokens").mapInArrow(summarize, "term string, cf bigint, df bigint")
 

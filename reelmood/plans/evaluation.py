@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import DEFAULT_MODEL, TFIDF, sentiment_name
+from reelmood.functions.labels import DEFAULT_MODEL, sentiment_name
 from reelmood.functions.scores import margin_prediction
 from reelmood.operators.comparison import count_outcomes, evaluate
 from reelmood.operators.frames import compute_once
@@ -22,7 +22,7 @@ from reelmood.operators.scoring import ModelSet
 from reelmood.plans.inputs import labelled_reviews, load_analyzer, tokenized
 from reelmood.sources.folders import new_version
 from reelmood.sources.json_reports import write_evaluation
-from reelmood.sources.model_store import load_features, load_models, read_coefficients
+from reelmood.sources.model_store import load_models, read_coefficients
 from reelmood.sources.scratch import output_folder
 
 BAND_WIDTH = 5
@@ -118,7 +118,7 @@ def influential_terms(spark: SparkSession, data_dir: str, model_dir: str | None
 
     ``positive_share`` is that of the reviews which hold the term, and shows whether the labels bear the model out.
     """
-    vocabulary = load_features(spark, model_dir or data_dir, TFIDF)
+    vocabulary = load_models(spark, model_dir or data_dir, DEFAULT_MODEL).vocabulary
     weights = vocabulary.term_weights(tokenized(labelled_reviews(spark, data_dir), data_dir), "label")
     usage = weights.groupBy("term").agg(
         F.count("*").alias("review_count"), F.avg("label").alias("positive_share"), F.sum("weight").alias("weight")

@@ -51,7 +51,9 @@ VOCABULARY_CHANGES = over_tokens(
     "holders AS (SELECT term, count(*) AS n FROM terms JOIN texts USING (id) WHERE split = 'train' GROUP BY term)",
     select="""
     SELECT term,
-           CASE WHEN saved.idf IS NULL THEN 'added' WHEN vocabulary.idf IS NULL THEN 'dropped' ELSE 'kept' END AS status,
+           CASE WHEN saved.idf IS NULL THEN 'added'
+                WHEN vocabulary.idf IS NULL THEN 'dropped'
+                ELSE 'kept' END AS status,
            saved.idf AS old_idf, vocabulary.idf AS new_idf, coalesce(n, 0) AS train_df
     FROM saved_terms AS saved FULL JOIN vocabulary USING (term) LEFT JOIN holders USING (term)""",
 )

@@ -26,14 +26,19 @@ def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_texts(spark, data_dir, "reviews").where(is_labelled(F.col("label")))
 
 
+def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews as ``review_id``, ``label``, ``split`` and ``tokens``."""
+    reviews = spread(stratified_split(read_table(spark, data_dir, "reviews")))
+    return tokenized(reviews, data_dir).select("review_id", "label", "split", "tokens")
+
+
 def training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokenized training reviews, for a job that passes over them once."""
-    return _split_reviews(spark, data_dir).where(F.col("split") == TRAIN)
+    return split_reviews(spark, data_dir).where(F.col("split") == TRAIN)
 
 
 def training_and_test_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Both sides of the split, tokenized once and stored for any number of passes."""
-    stored = materialize(_split_reviews(spark, data_dir), "tokens")
+    stored = materialize(split_reviews(spark, data_dir), "tokens")
     return stored.where(F.col("split") == TRAIN), stored.where(F.col("split") == TEST)
 
 
@@ -45,8 +50,3 @@ def accepted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_analyzer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Analyzer:
     """The saved default model, ready to score and explain raw texts."""
     return Analyzer(WordLists.read(spark, data_dir), load_models(spark, model_dir or data_dir, DEFAULT_MODEL))
-
-
-def _split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = spread(stratified_split(read_table(spark, data_dir, "reviews")))
-    return tokenized(reviews, data_dir).select("review_id", "label", "split", "tokens")

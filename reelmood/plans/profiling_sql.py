@@ -36,7 +36,8 @@ PROFILE_CORPUS = over_tokens(
 CLASS_DISTRIBUTION = f"""
     SELECT sentiment, count(review_id) AS review_count,
            count(review_id) / greatest((SELECT count(*) FROM reviews), 1) AS share
-    FROM (SELECT unnest(['negative', 'positive', 'unlabelled']) AS sentiment) LEFT JOIN reviews ON sentiment = {SENTIMENT}
+    FROM (SELECT unnest(['negative', 'positive', 'unlabelled']) AS sentiment)
+    LEFT JOIN reviews ON sentiment = {SENTIMENT}
     GROUP BY sentiment"""
 
 WORD_COUNTS = over_tokens(ALL_REVIEWS, COUNTED_WORDS, select="SELECT * FROM counted")
@@ -62,7 +63,8 @@ folded AS (
     SELECT plural.label, plural.spelling, coalesce(singular.spelling, plural.spelling) AS term,
            sum(plural.n) OVER (PARTITION BY plural.label, term)::BIGINT AS n
     FROM spellings AS plural LEFT JOIN spellings AS singular
-      ON plural.label = singular.label AND plural.spelling = singular.spelling || 's' AND singular.spelling NOT LIKE '%s'
+      ON plural.label = singular.label AND plural.spelling = singular.spelling || 's'
+     AND singular.spelling NOT LIKE '%s'
 ),
 collocations AS (
     SELECT pair.label, pair.term AS pair, pair.n AS occurrences, a.term AS first_word, b.term AS second_word,

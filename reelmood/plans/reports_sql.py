@@ -2,7 +2,7 @@
 
 
 def _status(report: str) -> str:
-    return f"CASE WHEN {report} IS NULL THEN 'missing' WHEN try(json_type({report})) = 'OBJECT' THEN 'ok' ELSE 'broken' END"
+    return f"if({report} IS NULL, 'missing', if(try(json_type({report})) = 'OBJECT', 'ok', 'broken'))"
 
 
 PARSED_REPORTS = f"""WITH runs AS (
@@ -52,7 +52,8 @@ REPORT_BEST_CLASS_SCORES = f"""{PARSED_REPORTS},
         FROM winners
     )
     SELECT run_id, row_name, model,
-           if(row_name = 'accuracy', report ->> row_name, (report -> row_name) ->> 'precision')::DOUBLE AS precision_score,
+           if(row_name = 'accuracy', report ->> row_name, (report -> row_name) ->> 'precision')::DOUBLE
+               AS precision_score,
            if(row_name = 'accuracy', report ->> row_name, (report -> row_name) ->> 'recall')::DOUBLE AS recall_score,
            if(row_name = 'accuracy', report ->> row_name, (report -> row_name) ->> 'f1-score')::DOUBLE AS f1_score,
            ((report -> replace(row_name, 'accuracy', 'weighted avg')) ->> 'support')::DOUBLE::BIGINT AS support

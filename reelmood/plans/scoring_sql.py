@@ -29,7 +29,8 @@ SCORE_WITH_SAVED_MODELS = over_tokens(
 )
 
 SCORE_WITH_BEST_MODEL = f"""
-    SELECT * FROM ({SCORE_WITH_SAVED_MODELS}) WHERE model = (SELECT model FROM ({EVALUATE_SAVED_MODELS}) WHERE is_best)"""
+    SELECT * FROM ({SCORE_WITH_SAVED_MODELS})
+    WHERE model = (SELECT model FROM ({EVALUATE_SAVED_MODELS}) WHERE is_best)"""
 
 SVM_MARGIN_CONFIDENCE = over_tokens(
     ACCEPTED_SUBMISSIONS,

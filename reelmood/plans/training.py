@@ -24,7 +24,7 @@ from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
 from reelmood.operators.word_vectors import WordVectors
 from reelmood.plans.corpus import ingest_corpus, store_sample
-from reelmood.plans.inputs import accepted_deliveries, load_analyzer, training_and_test_reviews
+from reelmood.plans.inputs import accepted_deliveries, load_analyzer, training_and_test_reviews, training_reviews
 from reelmood.sources.folders import new_version
 from reelmood.sources.json_reports import write_evaluation, write_profile
 from reelmood.sources.model_store import load_features, read_coefficients, save_models
@@ -60,7 +60,7 @@ def train_and_compare_models(
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit Naive Bayes on term weights, and list each class's prior and term probabilities."""
-    training, _ = training_and_test_reviews(spark, data_dir)
+    training = materialize(training_reviews(spark, data_dir), "tokens")
     vocabulary = Vocabulary.fit(training)
     sums = ClassSums.of(TrainingSet.of(training, vocabulary))
     save_models(ModelSet([sums.model()], [vocabulary]), _model_path(spark, output_dir))
@@ -143,7 +143,7 @@ def _fit_and_save(training: DataFrame, path: str, fit: Fit, word_vectors: WordVe
 
 
 def _fit_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None, fit: Fit) -> DataFrame:
-    training, _ = training_and_test_reviews(spark, data_dir)
+    training = materialize(training_reviews(spark, data_dir), "tokens")
     path = _model_path(spark, output_dir)
     _fit_and_save(training, path, fit)
     return read_coefficients(spark, path).select("term", "coefficient")

@@ -18,7 +18,7 @@ from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
 from reelmood.operators.vocabulary import MIN_DF, choose_terms, term_statistics
-from reelmood.plans.inputs import training_and_test_reviews
+from reelmood.plans.inputs import training_and_test_reviews, training_reviews
 from reelmood.sources.model_store import load_models, save_models
 from reelmood.sources.scratch import materialize, output_folder
 
@@ -66,8 +66,7 @@ def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> Da
 
     Each fold gets a vocabulary of its own, so nothing leaks from the reviews that it is judged on.
     """
-    training, _ = training_and_test_reviews(spark, data_dir)
-    dealt = materialize(deal_folds(training), "folds")
+    dealt = materialize(deal_folds(training_reviews(spark, data_dir)), "folds")
 
     def try_fold(fold: int) -> DataFrame:
         others, own = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)

@@ -25,22 +25,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
-    """The sorted names of the folders in ``path`` that start with ``prefix``; hidden ones are skipped."""
-    file_system, location = hadoop_path(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
-    return sorted(name for name in names if name.startswith(prefix) and not name.startswith(("_", ".")))
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> Iterator[str]:
+    """The names of the visible folders in ``path`` that start with ``prefix``, in descending order.
+
+    They are fetched from the JVM one at a time, so finding the newest of many versions stays cheap.
+    """
+    file_system, pattern = hadoop_path(spark, f"{path}/{prefix}*")
+    for entry in reversed(file_system.globStatus(pattern) or []):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and not name.startswith(("_", ".")):
+            yield name
 
 
 def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
     """The folders of the finished writes to ``path``, newest first."""
-    for name in reversed(list_names(spark, path, VERSION_PREFIX)):
+    for name in subfolders(spark, path, VERSION_PREFIX):
         if exists(spark, f"{path}/{name}/{COMPLETE_MARKER}"):
             yield f"{path}/{name}"
 
 
+def last_version_number(spark: SparkSession, path: str) -> int:
+    """The number of the newest write to ``path``, finished or not; 0 if there was none."""
+    return int(next(subfolders(spark, path, VERSION_PREFIX), "0").removeprefix(VERSION_PREFIX))
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest finished write to ``path``, if there is one."""
     return next(complete_versions(spark, path), None)
@@ -57,9 +65,7 @@ def require_version(spark: SparkSession, path: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to; it becomes the current version if the block ends without an error."""
-    earlier = list_names(spark, path, VERSION_PREFIX)
-    number = int(earlier[-1].removeprefix(VERSION_PREFIX)) + 1 if earlier else 1
-    folder = f"{path}/{VERSION_PREFIX}{number:08d}"
+    folder = f"{path}/{VERSION_PREFIX}{last_version_number(spark, path) + 1:08d}"
     yield folder
     file_system, marker = hadoop_path(spark, f"{folder}/{COMPLETE_MARKER}")
     file_system.create(marker, False).close()

@@ -56,12 +56,13 @@ def read_profile(spark: SparkSession, folder: str) -> DataFrame:
         return F.struct(F.lit(section), name, rank, value).cast(fields)
 
     def word_lines(section: str) -> Column:
-        return F.transform(F.map_entries(profile[section]), lambda word, at: line(section, word.key, at + 1, word.value))
+        words = F.map_entries(profile[section])
+        return F.transform(words, lambda word, at: line(section, word.key, at + 1, word.value))
 
-    summary = F.array(*(line("summary", F.lit(name), F.lit(None), profile[name]) for name in (*CLASS_SIZES, *MEAN_LENGTHS)))
+    summary = [line("summary", F.lit(name), F.lit(None), profile[name]) for name in (*CLASS_SIZES, *MEAN_LENGTHS)]
     report = spark.read.text(f"{folder}/{PROFILE}", wholetext=True)
     parsed = report.select(F.from_json("value", PROFILE_SCHEMA).alias("profile"))
-    return parsed.select(F.inline(F.concat(summary, *map(word_lines, WORD_SECTIONS))))
+    return parsed.select(F.inline(F.concat(F.array(*summary), *map(word_lines, WORD_SECTIONS))))
 
 
 def _model_report() -> Column:

@@ -21,7 +21,7 @@ from reelmood.operators.linear import Hyperplane, LinearModel
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.word_vectors import WordVectors
-from reelmood.sources.folders import VERSION_PREFIX, exists, list_names, new_version, require_version
+from reelmood.sources.folders import exists, last_version_number, new_version, require_version
 from reelmood.sources.tables import SCHEMAS, read_table, table_path
 
 FEATURE_TABLES = {TFIDF: "saved_terms", W2V: "saved_word_vectors"}
@@ -88,7 +88,7 @@ def read_coefficients(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _current_folder(spark: SparkSession, path: str) -> str:
-    return require_version(spark, path) if list_names(spark, path, VERSION_PREFIX) else path
+    return require_version(spark, path) if last_version_number(spark, path) else path
 
 
 def _save_linear(spark: SparkSession, models: Sequence[LinearModel], folder: str) -> None:

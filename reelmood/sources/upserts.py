@@ -48,7 +48,8 @@ class UpsertTable:
         return parts
 
     def _merge(self, parts: list[str]) -> DataFrame:
-        aged = (self.spark.read.schema(self.schema).parquet(part).withColumn("age", F.lit(age)) for age, part in enumerate(parts))
+        reader = self.spark.read.schema(self.schema)
+        aged = (reader.parquet(part).withColumn("age", F.lit(age)) for age, part in enumerate(parts))
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
         newest = reduce(DataFrame.unionByName, aged).groupBy(*self.keys).agg(F.min_by(values, "age").alias("newest"))
         return newest.select(*self.keys, "newest.*").select(self.schema.names)

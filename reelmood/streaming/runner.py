@@ -1,6 +1,7 @@
 """Reading arriving files, and running a stream against its checkpoint."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,12 @@ class StreamTarget:
     """Where a stream job keeps its table and its checkpoint. Started again there, it resumes.
 
     Without an ``interval`` such as ``"1 minute"``, the job works off what has arrived and returns.
+    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
     """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     @property
     def table_path(self) -> str:
@@ -68,16 +71,28 @@ class StreamTarget:
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        try:
-            # A query copies the session's settings when it starts.
-            for key, value in defaults.items():
-                spark.conf.set(key, value)
+        settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _session_settings(spark, settings):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings only while a query starts, which is when it copies them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -51,7 +51,8 @@ def term_dataset(data_dir: str, held_out_fold: int | None = None) -> Dataset:
 
 def vector_dataset(data_dir: str) -> Dataset:
     ids, labels, folds = _split(data_dir, SPLIT_REVIEWS)
-    vectors = {row["review_id"]: row["vector"] for row in query_tables(features_sql.REVIEW_VECTORS, data_dir).to_pylist()}
+    pooled = query_tables(features_sql.REVIEW_VECTORS, data_dir).to_pylist()
+    vectors = {row["review_id"]: row["vector"] for row in pooled}
     return Dataset(ids, labels, folds, np.array([[*vectors[key], 1] for key in ids]), [])
 
 

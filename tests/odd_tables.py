@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "",
     "   ",
     "\x1f\x85",
-    "　 \xa0",
-    "​",
+    "\u3000 \xa0",
+    "\u200b",
     "NA",
     "null",
     "\\N",
@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "see HTTP://x.example/a?b=1 and www.y.example, http and awww...cute",
     '  "So, so,"\r\nthey said \\',
     "lone\rreturn\n\nand blank lines\n",
-    "İstanbul Kelvin café naïve ﬁlm 🍿 жулма",
+    "İstanbul Kelvin café naïve \ufb01lm 🍿 жулма",
     "I cannot say, gonna wanna GOTTA gimme lemme cannotx",
     "superb xes moving sss others filmsss messeses womens leaves",
     "n" + "o" * 3000 + " film" + "s" * 300,
@@ -123,7 +123,8 @@ def _submissions(rng: random.Random) -> list[tuple]:
     for number, text in enumerate([*ODD_TEXTS, *(_prose(rng, number % 2) for number in range(50))]):
         received = sunday_night + timedelta(minutes=rng.choice([0, 30, 59, 60, 61, 3000]))
         submitted = rng.choice([None, received, received - timedelta(days=3), received + timedelta(hours=2)])
-        rows.append((number, rng.choice([1, 1, 2, 3, 100 + number, None]), rng.choice([1, 1, 2, None]), submitted, received, text))
+        session, film = rng.choice([1, 1, 2, 3, 100 + number, None]), rng.choice([1, 1, 2, None])
+        rows.append((number, session, film, submitted, received, text))
     rows += [rows[0], rows[1], rows[30]] + [rows[40]] * 40
     rng.shuffle(rows)
     return rows
@@ -135,8 +136,9 @@ def _saved_models(rng: random.Random, term_count: int) -> list[tuple]:
         coefficients = rng.choices([-2.0, -0.5, 0.0, 0.5, 2.0], k=term_count if on_terms else 200)
         return name, fold, order, "tfidf" if on_terms else "w2v", rng.uniform(-0.3, 0.3), coefficients, slope, offset
 
+    calibrations = [(2.0, 0.1), (None, -0.2), (1.5, None)]
     return [
-        *(row("Word2Vec + SVM", fold, 5, *sigmoid) for fold, sigmoid in enumerate([(2.0, 0.1), (None, -0.2), (1.5, None)])),
+        *(row("Word2Vec + SVM", fold, 5, *sigmoid) for fold, sigmoid in enumerate(calibrations)),
         row("TF-IDF + Naive Bayes", 0, 1),
         row("TF-IDF + Logistic Regression", 0, 2),
         *(row("TF-IDF + SVM", fold, 3, 2.0 + fold, 0.1 * fold) for fold in (2, 0, 1)),

@@ -14,12 +14,12 @@ from reelmood.operators.word2vec import learn_word_vectors
 from reelmood.operators.word_joins import join_words
 from reelmood.operators.word_vectors import WordVectors
 from reelmood.plans import features, inputs, training
-from reelmood.sources.tables import read_table
+from reelmood.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_rows, rows_of
 
 
 def token_lists(spark, texts):
-    return spark.createDataFrame([(key, value.split()) for key, value in enumerate(texts)], "id int, tokens array<string>")
+    return spark.createDataFrame(list(enumerate(map(str.split, texts))), "id int, tokens array<string>")
 
 
 def test_weights_of_a_worked_example(spark):
@@ -28,18 +28,23 @@ def test_weights_of_a_worked_example(spark):
     fitted = dict(Vocabulary.fit(texts, min_df=2).table.select("term", "idf").collect())
     assert fitted == pytest.approx(idf | {"bad film": 1.510826}, abs=1e-6)
 
-    words = spark.createDataFrame([(term, at, idf[term]) for at, term in enumerate(idf)], "term string, term_idx int, idf double")
+    words = spark.createDataFrame([(term, at, idf[term]) for at, term in enumerate(idf)], SCHEMAS["saved_terms"])
     vectors = [row[0] for row in Vocabulary(words).transform(texts).select(ml_vector("tfidf", 4)).collect()]
     assert all(isinstance(vector, SparseVector) for vector in vectors)
-    expected = [[0, 0.431378, 0.902172, 0], [0, 0, 0.707107, 0.707107], [0.777221, 0.629228, 0, 0], [0.613667, 0.496816, 0, 0.613667]]
+    expected = [
+        [0, 0.431378, 0.902172, 0],
+        [0, 0, 0.707107, 0.707107],
+        [0.777221, 0.629228, 0, 0],
+        [0.613667, 0.496816, 0, 0.613667],
+    ]
     np.testing.assert_allclose([vector.toArray() for vector in vectors], expected, atol=1e-5)
 
 
 def test_vocabulary_limits_are_inclusive_and_ties_go_to_the_first_term(spark):
     holders = {"everywhere": 20, "nearly": 19, "five": 5, "also": 5, "tied": 5, "four": 4}
     texts = [" ".join(f"{word} gap{key}" for word, count in holders.items() if key < count) for key in range(20)]
-    vocabulary = Vocabulary.fit(token_lists(spark, texts), max_terms=3)
-    assert rows_of(vocabulary.table.select("term", "term_idx", "df")) == [("also", 0, 5), ("five", 1, 5), ("nearly", 2, 19)]
+    chosen = Vocabulary.fit(token_lists(spark, texts), max_terms=3).table.select("term", "term_idx", "df")
+    assert rows_of(chosen) == [("also", 0, 5), ("five", 1, 5), ("nearly", 2, 19)]
 
 
 def test_a_vocabulary_without_terms_is_refused(spark):
@@ -81,7 +86,8 @@ def test_words_of_one_topic_get_similar_vectors(spark, max_skip_gram_words):
     rng = random.Random(4)
     texts = [" ".join(f"{topic}{rng.randrange(5)}" for _ in range(12)) for topic in "ab" * 150]
     texts += ["a1 a2 arare a3", "b1 brare b2", "alone"] * 3 + ["twice twice", ""]
-    learned = learn_word_vectors(token_lists(spark, texts), 16, epochs=3, max_skip_gram_words=max_skip_gram_words).collect()
+    sentences = token_lists(spark, texts)
+    learned = learn_word_vectors(sentences, dimensions=16, epochs=3, max_skip_gram_words=max_skip_gram_words).collect()
 
     counts = Counter(" ".join(texts).split())
     assert sorted(row[:2] for row in learned) == sorted((word, n) for word, n in counts.items() if n >= 3)

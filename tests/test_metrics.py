@@ -32,7 +32,8 @@ def ranked(spark, *counts):
 
 def test_weighted_scores(spark):
     scores = ranked(spark, *(counts for counts, _ in KNOWN_SCORES)).orderBy("model_order").collect()
-    assert [(row.accuracy, row.weighted_precision, row.f1_score) for row in scores] == [known for _, known in KNOWN_SCORES]
+    found = [(row.accuracy, row.weighted_precision, row.f1_score) for row in scores]
+    assert found == [known for _, known in KNOWN_SCORES]
     assert all(row.weighted_recall == row.accuracy for row in scores)
     assert [row.model_order for row in scores if row.is_best] == [2]
 

@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, read_json, rows_of
 def test_a_report_is_ok_exactly_if_it_is_one_json_object(spark):
     # Made-up reports, cut at every length and followed by stray characters.
     whole = json.dumps({"a + b": {"f1_score": 0.5, "matrix": [[1, 2], []], "odd \"}]": {}}, "n": None}, indent=2)
-    texts = [whole[:length] + tail for length in range(len(whole) + 1) for tail in ("", "]", "}", ",", " x", ", {}", "\n")]
+    tails = ("", "]", "}", ",", " x", ", {}", "\n")
+    texts = [whole[:length] + tail for length in range(len(whole) + 1) for tail in tails]
     texts += ["[]", "[{}]", "1", "null", '"{}"', "{'a': 1}", "{}{}", "{}]]", "{} // note", '{"a": 1,}']
 
     def is_object(text: str) -> bool:
@@ -27,7 +28,7 @@ def test_a_report_is_ok_exactly_if_it_is_one_json_object(spark):
         except ValueError:
             return False
 
-    statuses = spark.createDataFrame([(text,) for text in texts], "text string").select("text", report_status(F.col("text")))
+    statuses = spark.createDataFrame(list(zip(texts)), "text string").select("text", report_status(F.col("text")))
     assert dict(statuses.collect()) == {text: "ok" if is_object(text) else "broken" for text in texts}
 
 
@@ -45,10 +46,8 @@ def test_published_views_hold_the_rows_of_their_jobs(spark, odd_dir, tmp_path):
 
 
 def test_evaluations_replace_each_other_and_feed_the_dashboard(spark, odd_dir, data_dir, tmp_path):
-    winners = [
-        evaluation.evaluate_saved_models(spark, folder, tmp_path).where("is_best").select("model", "f1_score", "accuracy").first()
-        for folder in (odd_dir, data_dir)
-    ]
+    runs = [evaluation.evaluate_saved_models(spark, folder, tmp_path) for folder in (odd_dir, data_dir)]
+    winners = [scores.where("is_best").select("model", "f1_score", "accuracy").first() for scores in runs]
     assert tuple(read_json(require_version(spark, tmp_path / "evaluation"), BEST_MODEL).values()) == winners[1]
     history = reports.report_best_model(spark, odd_dir, reports_dir=tmp_path / "evaluation")
     assert rows_of(history) == [(1, *winners[0]), (2, *winners[1])]
@@ -66,7 +65,8 @@ def test_profile_report_lists_words_in_rank_order(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("job", [scoring.validate_submissions, scoring.analyze_submissions])
 def test_refused_submissions_are_set_aside_with_the_reason(spark, odd_dir, tmp_path, job):
     job(spark, odd_dir, tmp_path)
-    expected = f"SELECT * RENAME (status AS reason) FROM ({scoring_sql.VALIDATE_SUBMISSIONS}) WHERE status <> 'accepted'"
+    statuses = scoring_sql.VALIDATE_SUBMISSIONS
+    expected = f"SELECT * RENAME (status AS reason) FROM ({statuses}) WHERE status <> 'accepted'"
     assert_matches_sql(read_published(spark, tmp_path / "refused"), expected, odd_dir)
 
 

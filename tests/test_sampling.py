@@ -52,7 +52,8 @@ def test_a_small_table_is_sampled_whole(spark):
 def test_exported_sample_holds_the_reviews_unchanged(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     reviews = {row.review_id: row for row in read_table(spark, folder, "reviews").collect()}
-    clean = {row["review_id"]: row["clean_text"] for row in query_tables(preprocessing_sql.PREPROCESS_CORPUS, folder).to_pylist()}
+    processed = query_tables(preprocessing_sql.PREPROCESS_CORPUS, folder).to_pylist()
+    clean = {row["review_id"]: row["clean_text"] for row in processed}
     sample = corpus.export_review_sample(spark, folder, tmp_path).collect()
     assert len(sample) == min(500, len(reviews))
     for row in sample:

@@ -26,29 +26,29 @@ def exact_term_counts(folder: str) -> dict[tuple[str, int], Counter]:
     return counts
 
 
-def assert_leading_terms(estimates, counts):
+def assert_leading_terms(estimates, counts, error=0.0001):
     rows = estimates.orderBy("rank").collect()
     for kind in (1, 2):
         true, top = counts["all", kind], [row for row in rows if row.term_words == kind]
         assert [row.rank for row in top] == list(range(1, min(50, len(true)) + 1))
         assert top == sorted(top, key=lambda row: (-row.estimate, row.term))
-        assert all(abs(row.estimate - true[row.term]) <= 0.0001 * true.total() for row in top)
+        assert all(abs(row.estimate - true[row.term]) <= error * true.total() for row in top)
         omitted = max((true[term] for term in set(true) - {row.term for row in top}), default=0)
-        assert omitted - min(true[row.term] for row in top) <= 0.0002 * true.total()
+        assert omitted - min(true[row.term] for row in top) <= 2 * error * true.total()
 
 
 def test_top_terms(spark, tables):
     assert_leading_terms(profiling.approx_top_terms(spark, tables), exact_term_counts(tables))
 
 
-def test_top_terms_from_sketches_that_overflow(spark, data_dir):
-    estimates = frequent_terms(inputs.tokenized_reviews(spark, data_dir), tracked=1536)
-    assert_leading_terms(estimates, exact_term_counts(data_dir))
+def test_top_terms_keep_their_bound_when_summaries_are_tiny(spark, data_dir):
+    estimates = frequent_terms(inputs.tokenized_reviews(spark, data_dir), error=0.005)
+    assert_leading_terms(estimates, exact_term_counts(data_dir), error=0.005)
 
 
 def test_a_corpus_without_frequent_terms_still_fills_the_list(spark):
-    unique = spark.range(5000).select(F.array(F.md5(F.col("id").cast("string"))).alias("tokens"))
-    assert [row.estimate for row in frequent_terms(unique, k=5, tracked=6).collect()] == [1] * 5
+    unique = spark.range(100_000).select(F.array(F.md5(F.col("id").cast("string"))).alias("tokens"))
+    assert [row.estimate for row in frequent_terms(unique).collect()] == [1] * 50
 
 
 def test_distinct_terms(spark, tables):
@@ -79,4 +79,5 @@ def test_sketched_vocabulary_with_far_more_terms_than_counters(spark, data_dir):
     exact = query_tables(f"FROM ({features_sql.FIT_VOCABULARY}) ORDER BY cf DESC, term LIMIT 200", data_dir)
     sketched = sketch_vocabulary(inputs.training_reviews(spark, data_dir), max_terms=200).collect()
     assert len(sketched) == 200
-    assert len({(row.term, row.df) for row in sketched} & {(row["term"], row["df"]) for row in exact.to_pylist()}) >= 190
+    true_df = {row["term"]: row["df"] for row in exact.to_pylist()}
+    assert sum(row.df == true_df.get(row.term) for row in sketched) >= 190

@@ -41,7 +41,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 def test_csv_keeps_every_text(spark, tmp_path):
     # Made-up strings of the characters that CSV parsers trip over.
     rng = random.Random(3)
-    noise = ["".join(rng.choices('"\\,\n\r \t#aé\0﻿\'', k=rng.randint(1, 8))) for _ in range(5000)]
+    noise = ["".join(rng.choices('"\\,\n\r \t#aé\0\ufeff\'', k=rng.randint(1, 8))) for _ in range(5000)]
     rows = [(key, value, value) for key, value in enumerate([*ODD_TEXTS, *noise, "review_id,text,again"])]
     schema = "review_id bigint, text string, again string"
     write_csv(spark.createDataFrame(rows, schema), tmp_path)
@@ -93,7 +93,8 @@ def test_reloaded_models_score_the_same(spark, odd_dir, word_lists, tmp_path):
     original = load_models(spark, odd_dir)
     save_models(original, tmp_path)
     reviews = preprocess(read_table(spark, odd_dir, "reviews"), word_lists)
-    assert rows_of(load_models(spark, tmp_path).score(reviews, "review_id")) == rows_of(original.score(reviews, "review_id"))
+    reloaded = load_models(spark, tmp_path)
+    assert rows_of(reloaded.score(reviews, "review_id")) == rows_of(original.score(reviews, "review_id"))
 
 
 def test_a_save_that_stops_midway_leaves_the_earlier_models_usable(spark, odd_dir, tmp_path, monkeypatch):

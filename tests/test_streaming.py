@@ -59,9 +59,15 @@ def test_hours_hold_early_and_late_texts_once(spark, tmp_path, odd_dir, analyzer
     for row in analyses:
         if row["film_id"] and row["submitted_at"]:
             hours[row["film_id"], row["submitted_at"].replace(minute=0)].append(row)
-    result = run_with_restart(spark, tmp_path, odd_dir, "submissions", submissions.stream_film_sentiment_hourly, analyzer)
+    job = submissions.stream_film_sentiment_hourly
+    result = run_with_restart(spark, tmp_path, odd_dir, "submissions", job, analyzer)
     assert rows_of(result) == [
-        (*key, len(rows), sum(row["prediction"] for row in rows), pytest.approx(mean(row["confidence"] for row in rows)))
+        (
+            *key,
+            len(rows),
+            sum(row["prediction"] for row in rows),
+            pytest.approx(mean(row["confidence"] for row in rows)),
+        )
         for key, rows in sorted(hours.items())
     ]
 
@@ -136,9 +142,10 @@ def test_increments_survive_partial_stopped_and_repeated_runs(spark, tmp_path, o
         patch.setattr(increments, "_sum_by_day", stop)
         increments.score_in_increments(spark, odd_dir, tmp_path)
 
-    assert_matches_sql(increments.score_in_increments(spark, odd_dir, tmp_path), increments_sql.SCORE_IN_INCREMENTS, odd_dir)
+    totals = increments.score_in_increments(spark, odd_dir, tmp_path)
+    assert_matches_sql(totals, increments_sql.SCORE_IN_INCREMENTS, odd_dir)
     files = sorted(tmp_path.rglob("*"))
-    assert_matches_sql(increments.score_in_increments(spark, odd_dir, tmp_path), increments_sql.SCORE_IN_INCREMENTS, odd_dir)
+    assert rows_of(increments.score_in_increments(spark, odd_dir, tmp_path)) == rows_of(totals)
     assert sorted(tmp_path.rglob("*")) == files
     stored = increments.stored_results(spark, store).drop("submitted_day", "received_day")
     assert_matches_sql(stored, scoring_sql.ANALYZE_SUBMISSIONS, odd_dir)

@@ -124,7 +124,8 @@ def test_texts_without_known_terms_train_only_the_intercept(spark, odd_dir, fit,
 
 
 def test_cross_validation_refits_everything_for_each_fold(spark, odd_dir):
-    results = {(row.setting, row.fold): row for row in tuning.cross_validate_logistic_regression(spark, odd_dir).collect()}
+    rows = tuning.cross_validate_logistic_regression(spark, odd_dir).collect()
+    results = {(row.setting, row.fold): row for row in rows}
     assert len(results) == 9
     for fold in range(3):
         data = brute_force.term_dataset(odd_dir, held_out_fold=fold)
@@ -155,7 +156,8 @@ def test_analysis_after_training_uses_the_saved_files(spark, odd_dir, tmp_path):
     write_odd_tables(tmp_path, **tables)
     expected = query_tables(scoring_sql.ANALYZE_SUBMISSIONS, tmp_path).sort_by("submission_id").to_pylist()
     assert [(row.submission_id, row.prediction, row.confidence, row.top_terms) for row in analyses] == [
-        (row["submission_id"], row["prediction"], pytest.approx(row["confidence"]), row["top_terms"]) for row in expected
+        (row["submission_id"], row["prediction"], pytest.approx(row["confidence"]), row["top_terms"])
+        for row in expected
     ]
     assert all(min(row.known_terms, 10) == len(row.top_terms.split(", ") if row.top_terms else []) for row in analyses)
 
