@@ -60,6 +60,12 @@ class SparseBatch:
         self.columns = vectors.field("indices").flatten().to_numpy().astype(np.intp)
         self.values = vectors.field("values").flatten().to_numpy()
 
+    @property
+    def matrix(self) -> np.ndarray:
+        dense = np.zeros((self.height, self.width))
+        dense[self.rows, self.columns] = self.values
+        return dense
+
     def dot(self, coefficients: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * coefficients[self.columns], self.height)
 

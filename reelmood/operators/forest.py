@@ -1,76 +1,131 @@
-"""Random forests."""
+"""Random forests: grown by MLlib, then kept as a table of nodes.
+
+MLlib's own model is a graph of objects that every task must deserialise, which takes several seconds
+for a forest of this size. The table is broadcast as a few flat arrays instead.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import POSITIVE, RANDOM_FOREST, TFIDF, W2V, model_name
-from reelmood.functions.vectors import ml_vector
+from reelmood.functions.labels import NEGATIVE, POSITIVE, RANDOM_FOREST, TFIDF, W2V, model_name
+from reelmood.functions.vectors import as_matrix
 from reelmood.operators.concurrency import map_concurrently
+from reelmood.operators.frames import collect_if_small
 from reelmood.operators.sampling import SEED
 from reelmood.operators.training_set import TrainingSet
-from reelmood.sources.scratch import materialize
+from reelmood.sources.scratch import materialize, scratch_folder
+
+TREES = 200
 
 # MLlib's deepest tree.
 MAX_DEPTH = 30
 
 # Candidate thresholds are quantiles. A term is absent from nearly all texts, so its only useful one is presence.
-BINS = {TFIDF: 2, W2V: 32}
+BINS = {TFIDF: 2, W2V: 16}
 
 # Trees would otherwise grow with the corpus. Up to this many training rows, a leaf may hold a single one.
 MAX_LEAVES_PER_TREE = 50_000
+MAX_BROADCAST_NODES = TREES * 2 * MAX_LEAVES_PER_TREE
 
-MAX_GROVES = 4
+MAX_CONCURRENT_FITS = 4
+DENSE_CELLS_PER_STEP = 1_000_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ForestModel:
-    """A named forest, held as groups of trees that were grown side by side. ``order`` is its place in reports."""
+    """A named forest over ``width`` features. ``order`` is its place in reports.
+
+    ``nodes`` numbers each ``tree``'s ``node`` from 0 at the root. A row goes ``left`` if its ``feature``
+    is at most the ``threshold``, else ``right``. A leaf has feature -1 and gives its ``positive_share``.
+    """
 
     name: str
     feature_set: str
-    groves: tuple[RandomForestClassificationModel, ...]
+    width: int
+    nodes: DataFrame
     order: int = 1
 
-    @property
-    def width(self) -> int:
-        return self.groves[0].numFeatures
+    def probability(self, features: Column) -> Column:
+        """The mean, over all trees, of the positive share in the row's leaf."""
+        shared, width = self._broadcast, self.width
 
-    def with_probability(self, featured: DataFrame, column: str) -> DataFrame:
-        """Add ``column``: the mean, over all trees, of the positive share in the row's leaf."""
-        trees = sum(grove.getNumTrees for grove in self.groves)
-        rows = featured.withColumns({"features": ml_vector(self.feature_set, self.width), column: F.lit(0.0)})
-        for grove in self.groves:
-            votes = vector_to_array(F.col(grove.getProbabilityCol()))[POSITIVE] * grove.getNumTrees
-            rows = grove.transform(rows).withColumn(column, F.col(column) + votes).select(rows.columns)
-        return rows.select(*featured.columns, (F.col(column) / trees).alias(column))
+        @F.arrow_udf("double")
+        def forest_probability(vectors: pa.Array) -> pa.Array:
+            step = max(1, DENSE_CELLS_PER_STEP // width)
+            chunks = (as_matrix(vectors[start : start + step], width) for start in range(0, len(vectors), step))
+            return pa.array(np.concatenate([_mean_leaf_share(chunk.matrix, shared.value) for chunk in chunks]))
+
+        return forest_probability(features)
+
+    @cached_property
+    def _broadcast(self):
+        table = collect_if_small(self.nodes, MAX_BROADCAST_NODES)
+        if table is None:
+            raise ValueError(f"Forest '{self.name}' has more than {MAX_BROADCAST_NODES} nodes; fit fewer trees")
+        table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
+        nodes = {name: table[name].to_numpy() for name in ("feature", "threshold", "positive_share")}
+        own_root = np.arange(table.num_rows, dtype=np.int32) - table["node"].to_numpy()
+        nodes |= {side: own_root + table[side].to_numpy() for side in ("left", "right")}
+        return self.nodes.sparkSession.sparkContext.broadcast(nodes | {"roots": np.unique(own_root)})
 
 
 def fit_random_forest(
-    training: TrainingSet, trees: int = 200, max_depth: int = MAX_DEPTH, seed: int = SEED
+    training: TrainingSet, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> ForestModel:
     """Grow each tree on a bootstrap sample of all rows, by Gini impurity among the square root of the features.
 
-    When the rows are too few to occupy the cluster, the trees are shared among concurrent fits instead.
+    When the rows are too few to occupy the cluster, the trees are shared among concurrent fits.
     """
     spark = training.rows.sparkSession
     rows = materialize(training.for_mllib(), "forest-input").coalesce(training.useful_tasks)
-    groves = max(1, min(spark.sparkContext.defaultParallelism // training.useful_tasks, MAX_GROVES, trees))
+    fits = max(1, min(spark.sparkContext.defaultParallelism // training.useful_tasks, MAX_CONCURRENT_FITS, trees))
 
-    def grow(grove: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            numTrees=len(range(grove, trees, groves)),
+    def grow(share: int) -> DataFrame:
+        estimator = RandomForestClassifier(
+            numTrees=len(range(share, trees, fits)),
             maxDepth=max_depth,
             impurity="gini",
             featureSubsetStrategy="sqrt",
             maxBins=BINS[training.feature_set],
             minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
             cacheNodeIds=True,
-            seed=seed + grove,
-        ).fit(rows)
-
-    grown = map_concurrently(spark, grow, range(groves))
-    return ForestModel(model_name(training.feature_set, RANDOM_FOREST), training.feature_set, tuple(grown))
+            seed=seed + share,
+        )
+        return node_table(spark, estimator.fit(rows)).withColumn("tree", F.col("tree") * fits + share)
+
+    nodes = reduce(DataFrame.unionByName, map_concurrently(spark, grow, range(fits)))
+    return ForestModel(model_name(training.feature_set, RANDOM_FOREST), training.feature_set, training.width, nodes)
+
+
+def node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+    """The nodes of an MLlib forest, read from the Parquet files that it is saved as."""
+    folder = f"{scratch_folder(spark, 'forest')}/model"
+    forest.save(folder)
+    class_weights = F.col("nodeData.impurityStats")
+    return spark.read.parquet(f"{folder}/data").select(
+        F.col("treeID").alias("tree"),
+        F.col("nodeData.id").alias("node"),
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("nodeData.leftChild").alias("left"),
+        F.col("nodeData.rightChild").alias("right"),
+        (class_weights[POSITIVE] / (class_weights[NEGATIVE] + class_weights[POSITIVE])).alias("positive_share"),
+    )
+
+
+def _mean_leaf_share(matrix: np.ndarray, nodes: dict[str, np.ndarray]) -> np.ndarray:
+    """Walk every row down every tree, a level at a time."""
+    trees = len(nodes["roots"])
+    reached = np.tile(nodes["roots"], len(matrix))
+    walking = np.arange(len(reached))
+    while len(walking := walking[nodes["feature"][reached[walking]] >= 0]):
+        at = reached[walking]
+        goes_left = matrix[walking // trees, nodes["feature"][at]] <= nodes["threshold"][at]
+        reached[walking] = np.where(goes_left, nodes["left"][at], nodes["right"][at])
+    return nodes["positive_share"][reached].reshape(-1, trees).mean(axis=1)

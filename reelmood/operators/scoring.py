@@ -62,14 +62,11 @@ class ModelSet:
         rows = compute_once(tokenized, "tokens") if len(self.features) > 1 else tokenized
         probabilities = {}
         for features in self.features:
-            rows = features.transform(rows)
             own = [model for model in self.models if model.feature_set == features.feature_set]
+            rows, vectors = features.transform(rows), F.col(features.feature_set)
             if linear := [model for model in own if isinstance(model, LinearModel)]:
-                probabilities |= linear_probabilities(rows.sparkSession, F.col(features.feature_set), linear)
-        for number, model in enumerate(self.models):
-            if isinstance(model, ForestModel):
-                rows = model.with_probability(rows, f"forest_{number}")
-                probabilities[model] = F.col(f"forest_{number}")
+                probabilities |= linear_probabilities(rows.sparkSession, vectors, linear)
+            probabilities |= {model: model.probability(vectors) for model in own if isinstance(model, ForestModel)}
         in_order = F.array(*(probabilities[model] for model in self.models))
         return rows.select(*tokenized.columns, in_order.alias("probabilities"))
 

@@ -1,20 +1,20 @@
 """Saving and loading model sets.
 
-A model set is a folder with the tables ``saved_terms``, ``saved_word_vectors`` and ``saved_models``
-(the linear classifiers, in one subfolder per slug), and MLlib's files under ``forests/<slug>``, listed
-in ``saved_forests``. It is published as one version, so a classifier never meets another's vocabulary.
+A model set is a folder of tables: ``saved_terms`` and ``saved_word_vectors`` for the features,
+``saved_models`` for linear classifiers, and ``saved_forests`` with ``saved_trees`` for forests. Each
+classifier lies in a subfolder named by its slug. The set is published as one version, so a classifier
+never meets another's vocabulary.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import TFIDF, W2V, model_slug
-from reelmood.operators.concurrency import map_concurrently
 from reelmood.operators.forest import ForestModel
 from reelmood.operators.frames import collect_if_small
 from reelmood.operators.linear import Hyperplane, LinearModel
@@ -103,21 +103,18 @@ def _save_linear(spark: SparkSession, models: Sequence[LinearModel], folder: str
         for model in models
         for member in model.members
     ]
-    table = spark.createDataFrame(rows, SCHEMAS["saved_models"]).withColumn("slug", model_slug(F.col("model")))
-    table.write.partitionBy("slug").parquet(table_path(folder, "saved_models"))
+    _write_by_slug(spark.createDataFrame(rows, SCHEMAS["saved_models"]), folder, "saved_models")
 
 
 def _save_forests(spark: SparkSession, models: Sequence[ForestModel], folder: str) -> None:
-    rows = [(model.name, model.order, model.feature_set, len(model.groves), None) for model in models]
-    table = spark.createDataFrame(rows, SCHEMAS["saved_forests"]).withColumn("slug", model_slug(F.col("model")))
-    table.write.parquet(table_path(folder, "saved_forests"))
-    slugs = dict(table.select("model", "slug").collect())
-    groves = {
-        _grove_path(folder, slugs[model.name], number): grove
-        for model in models
-        for number, grove in enumerate(model.groves)
-    }
-    map_concurrently(spark, lambda path: groves[path].save(path), groves)
+    rows = [(model.name, model.order, model.feature_set, model.width) for model in models]
+    _write_by_slug(spark.createDataFrame(rows, SCHEMAS["saved_forests"]), folder, "saved_forests")
+    nodes = (model.nodes.withColumn("model", F.lit(model.name)) for model in models)
+    _write_by_slug(reduce(DataFrame.unionByName, nodes), folder, "saved_trees")
+
+
+def _write_by_slug(rows: DataFrame, folder: str, table: str) -> None:
+    rows.withColumn("slug", model_slug(F.col("model"))).write.partitionBy("slug").parquet(table_path(folder, table))
 
 
 def _load_linear(spark: SparkSession, folder: str, names: Sequence[str]) -> list[LinearModel]:
@@ -133,12 +130,13 @@ def _load_linear(spark: SparkSession, folder: str, names: Sequence[str]) -> list
 
 
 def _load_forests(spark: SparkSession, folder: str, names: Sequence[str]) -> list[ForestModel]:
-    forests = []
-    for row in _read_rows(spark, folder, "saved_forests", names):
-        paths = [_grove_path(folder, row["slug"], number) for number in range(row["groves"])]
-        groves = map_concurrently(spark, RandomForestClassificationModel.load, paths)
-        forests.append(ForestModel(row["model"], row["feature_set"], tuple(groves), row["model_order"]))
-    return forests
+    def nodes_of(name: str) -> DataFrame:
+        return read_table(spark, folder, "saved_trees").where(F.col("model") == name).drop("model", "slug")
+
+    return [
+        ForestModel(row["model"], row["feature_set"], row["width"], nodes_of(row["model"]), row["model_order"])
+        for row in _read_rows(spark, folder, "saved_forests", names)
+    ]
 
 
 def _read_rows(spark: SparkSession, folder: str, table: str, names: Sequence[str]) -> list[dict]:
@@ -149,7 +147,3 @@ def _read_rows(spark: SparkSession, folder: str, table: str, names: Sequence[str
     if rows is None:
         raise ValueError(f"{table} in {folder} has more than {MAX_MODEL_ROWS} rows; name the models to load")
     return rows.to_pylist()
-
-
-def _grove_path(folder: str, slug: str, number: int) -> str:
-    return f"{folder}/forests/{slug}/grove-{number}"

@@ -31,15 +31,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else fresh_folder(spark, "output")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared one, to be removed when the application ends."""
+    folder = fresh_folder(spark, purpose)
+    file_system, location = hadoop_path(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a Parquet table that is removed when the application ends.
+    """Compute ``rows`` once, into a Parquet table in a scratch folder.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage, and lets each
     reader skip the columns that it does not need.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, purpose)
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = f"{scratch_folder(spark, purpose)}/table"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)

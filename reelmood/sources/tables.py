@@ -18,7 +18,10 @@ SCHEMAS = {
         "model string, fold int, model_order int, feature_set string, intercept double, "
         "coefficients array<double>, sigmoid_slope double, sigmoid_offset double"
     ),
-    "saved_forests": "model string, model_order int, feature_set string, groves int, slug string",
+    "saved_forests": "model string, model_order int, feature_set string, width int",
+    "saved_trees": (
+        "model string, tree int, node int, feature int, threshold double, left int, right int, positive_share double"
+    ),
 }
 
 

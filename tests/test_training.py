@@ -5,9 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
+from reelmood.functions.vectors import ml_vector
 from reelmood.operators import squared_hinge
 from reelmood.operators.comparison import evaluate
+from reelmood.operators.forest import ForestModel, node_table
 from reelmood.operators.logistic import fit_logistic_regression
 from reelmood.operators.svm import fit_calibrated_svm, fit_linear_svm
 from reelmood.operators.tfidf import Vocabulary
@@ -16,7 +20,7 @@ from reelmood.plans import inputs, scoring_sql, training, training_sql, tuning
 from reelmood.sources.corpus_files import SAMPLE_SCHEMA, read_csv
 from reelmood.sources.folders import require_version
 from reelmood.sources.json_reports import BEST_MODEL, EVALUATION, PROFILE
-from reelmood.sources.model_store import load_models
+from reelmood.sources.model_store import load_features, load_models
 from reelmood.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import write_odd_tables
@@ -101,11 +105,21 @@ def test_forest_is_accurate_and_scores_the_same_after_reloading(spark, data_dir,
     assert all(0.5 <= confidence <= 1 for *_, confidence in verdicts)
 
     reloaded = load_models(spark, tmp_path / "models")
-    assert sum(grove.getNumTrees for grove in reloaded.models[0].groves) == 200
+    assert reloaded.models[0].nodes.select("tree").distinct().count() == 200
     _, test = inputs.training_and_test_reviews(spark, data_dir)
     assert rows_of(reloaded.score(test, "review_id", "label").drop("model", "model_order", "probability")) == verdicts
 
 
+@pytest.mark.parametrize("feature_set", ["tfidf", "w2v"])
+def test_a_node_table_scores_like_the_mllib_forest_it_came_from(spark, odd_dir, feature_set):
+    reviews = inputs.tokenized(inputs.labelled_reviews(spark, odd_dir), odd_dir)
+    data = TrainingSet.of(reviews, load_features(spark, odd_dir, feature_set)).stored()
+    grown = RandomForestClassifier(numTrees=7, maxDepth=6).fit(data.for_mllib())
+    ours = ForestModel("forest", feature_set, data.width, node_table(spark, grown)).probability(F.col(feature_set))
+    both = grown.transform(data.rows.withColumns({"features": ml_vector(feature_set, data.width), "ours": ours}))
+    assert all(row.ours == pytest.approx(row.probability[1]) for row in both.collect())
+
+
 def test_training_refuses_too_few_reviews_of_a_class(spark, odd_dir):
     reviews, _ = inputs.training_and_test_reviews(spark, odd_dir)
     vocabulary = Vocabulary.fit(reviews)
@@ -181,6 +195,6 @@ def test_the_whole_run_saves_seven_models_and_all_reports(spark, odd_dir, tmp_pa
     assert read_csv(spark, tmp_path / "sample", SAMPLE_SCHEMA).count() == reviews.count()
 
     folders = {path.name for path in Path(require_version(spark, tmp_path / "models")).glob("*/*")}
-    assert {"slug=tfidf_naive_bayes", "slug=w2v_svm", "w2v_random_forest"} <= folders
+    assert {"slug=tfidf_naive_bayes", "slug=w2v_svm", "slug=w2v_random_forest"} <= folders
     _, test = inputs.training_and_test_reviews(spark, odd_dir)
     assert rows_of(evaluate(load_models(spark, tmp_path / "models"), test)) == rows_of(result.drop("test_rows"))
