@@ -1,6 +1,7 @@
 """Cleaning, splitting and measuring text with Spark's built-in string functions."""
 
 from collections.abc import Iterable
+from functools import reduce
 from string import ascii_lowercase
 
 from pyspark.sql import Column
@@ -41,12 +42,17 @@ def letters_only(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, rf"[{WHITE_SPACE}]+", " "))
+    # A lone space before a letter is already right, and skipping it spares a match for nearly every word.
+    return F.trim(F.regexp_replace(text, rf"(?! ?[a-z])[{WHITE_SPACE}]+", " "))
+
+
+# The steps that delete characters, in the order in which they apply after lower-casing.
+DELETIONS = (strip_html, strip_urls, letters_only)
 
 
 def bare_letters(text: Column) -> Column:
     """Lower-case words without markup, links, digits or punctuation; white space is left as it is."""
-    return letters_only(strip_urls(strip_html(lowercase(text))))
+    return reduce(lambda remaining, delete: delete(remaining), DELETIONS, lowercase(text))
 
 
 def clean(text: Column) -> Column:

@@ -20,12 +20,12 @@ SPLIT_REVIEWS = """texts AS (
 )"""
 
 TOKENS = r"""cleaned AS (
-    SELECT id, coalesce(text, '').lower()
-        .regexp_replace('<[^>]+>', '', 'g')
-        .regexp_replace('(http|www\.)[^\t-\r\x1c-\x20\x85\pZ]+', '', 'g')
-        .regexp_replace('[^a-z\t-\r\x1c-\x20\x85\pZ]', '', 'g')
-        .regexp_replace('[^a-z]+', ' ', 'g')
-        .trim() AS cleaned
+    -- Unicode lower-cases the dotted capital I to two characters, DuckDB to one.
+    SELECT id, lower(replace(coalesce(text, ''), chr(304), 'i' || chr(775))) AS lowered,
+           regexp_replace(lowered, '<[^>]+>', '', 'g') AS unmarked,
+           regexp_replace(unmarked, '(http|www\.)[^\t-\r\x1c-\x20\x85\pZ]+', '', 'g') AS unlinked,
+           regexp_replace(unlinked, '[^a-z\t-\r\x1c-\x20\x85\pZ]', '', 'g') AS letters,
+           trim(regexp_replace(letters, '[^a-z]+', ' ', 'g')) AS cleaned
     FROM texts
 ),
 words AS (

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import UNLABELLED, sentiment_name
-from reelmood.functions.text import MIN_WORD_LENGTH, bare_letters, clean, raw_word_count, remove_stopwords, tokenize
+from reelmood.functions.text import (
+    DELETIONS,
+    MIN_WORD_LENGTH,
+    bare_letters,
+    clean,
+    lowercase,
+    raw_word_count,
+    remove_stopwords,
+    squeeze_spaces,
+    tokenize,
+)
 from reelmood.operators.lemmas import lemmatize
 from reelmood.operators.preprocessing import WordLists, kept_words, preprocess, text_lengths
 from reelmood.plans.inputs import tokenized_reviews
@@ -47,6 +57,25 @@ def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("review_id", "char_count", "raw_word_count", "clean_word_count")
 
 
+def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reviews that each cleaning step shortens, and the characters it removes in all and at most.
+
+    A large single loss points to a stray '<' that swallowed real text.
+    """
+    steps = (*DELETIONS, squeeze_spaces)
+    reviews = read_texts(spark, data_dir, "reviews").select(lowercase(F.col("text")).alias("before"))
+    for step in steps:
+        reviews = reviews.withColumn("after", step(F.col("before"))).withColumns(
+            {step.__name__: F.length("before") - F.length("after"), "before": F.col("after")}
+        )
+    losses = reviews.unpivot([], [step.__name__ for step in steps], "step", "removed")
+    return losses.groupBy("step").agg(
+        F.count_if(F.col("removed") > 0).alias("reviews_shortened"),
+        F.sum("removed").alias("characters_removed"),
+        F.max("removed").alias("largest_loss"),
+    )
+
+
 def preprocessing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per class the words that each step removes or changes, and the reviews that end up empty."""
     word_lists = WordLists.read(spark, data_dir)

@@ -45,3 +45,17 @@ PREPROCESSING_LOSSES = over_tokens(
            count(*) FILTER (token_list = []) AS empty_reviews
     FROM tokenized LEFT JOIN fates USING (id) GROUP BY sentiment""",
 )
+
+CLEANING_EFFECTS = over_tokens(
+    ALL_REVIEWS,
+    """losses AS (
+        SELECT unnest(['strip_html', 'strip_urls', 'letters_only', 'squeeze_spaces']) AS step,
+               length(unnest([lowered, unmarked, unlinked, letters]))
+                   - length(unnest([unmarked, unlinked, letters, cleaned])) AS removed
+        FROM cleaned
+    )""",
+    select="""
+    SELECT step, count(*) FILTER (removed > 0) AS reviews_shortened, sum(removed)::BIGINT AS characters_removed,
+           max(removed)::INT AS largest_loss
+    FROM losses GROUP BY step""",
+)
