@@ -20,7 +20,7 @@ def compute_once(rows: DataFrame, column: str) -> DataFrame:
 
 
 def unnest(rows: DataFrame, structs: Column, *keep: str) -> DataFrame:
-    """One row per element of an array of structs: its fields and the columns ``keep``."""
+    """One row per non-null element of an array of structs: its fields and the columns ``keep``."""
     # Before an inner explode, Spark tests for empty arrays, and for that computes a costly array twice.
     exploded = rows.select(*keep, structs.alias("element")).withColumn("element", F.explode_outer("element"))
     return exploded.where(F.col("element").isNotNull()).select(*keep, "element.*")

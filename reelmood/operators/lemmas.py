@@ -44,12 +44,12 @@ def lemmatize(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> Da
     """Add ``lemma`` to rows with a ``word``, no two of them equal, by joining a dictionary of any size."""
     longest_noun = lexicon.agg(F.max(F.length("lemma"))).first()[0] or 0
     word = F.col("word")
-    rounds = F.when(F.col("bases").isNotNull(), F.array(F.array_prepend("bases", word))).otherwise(
-        _candidate_rounds(word, longest_noun)
+    attempts = F.when(F.col("bases").isNotNull(), F.array(F.array_prepend("bases", word))).otherwise(
+        _regular_attempts(word, longest_noun)
     )
     candidates = (
         words.join(exceptions.withColumnRenamed("form", "word"), "word", "left")
-        .select(*words.columns, F.posexplode(rounds).alias("attempt", "candidates"))
+        .select(*words.columns, F.posexplode(attempts).alias("attempt", "candidates"))
         .select(*words.columns, "attempt", F.posexplode_outer("candidates").alias("position", "candidate"))
     )
     preference = F.when(F.col("lemma").isNotNull(), F.struct("attempt", F.length("lemma"), "position"))
@@ -60,7 +60,7 @@ def lemmatize(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> Da
     )
 
 
-def _candidate_rounds(word: Column, longest_noun: int) -> Column:
+def _regular_attempts(word: Column, longest_noun: int) -> Column:
     """The candidates of a regular word, one array for each application of the rules.
 
     Only the first two rules leave a result that a rule fits again, and both merely shorten the word.

@@ -150,8 +150,7 @@ def confusion_matrices(parsed: DataFrame, models: tuple[str, ...] = MATRIX_MODEL
 
 def corpus_summary(parsed: DataFrame) -> DataFrame:
     """The class sizes and mean lengths of each usable profile."""
-    fields = (F.col("profile")[name].alias(name) for name in (*CLASS_SIZES, *MEAN_LENGTHS))
-    return parsed.where(F.col("profile_status") == OK).select("run_id", *fields)
+    return unnest(parsed, F.array("profile"), "run_id").select("run_id", *CLASS_SIZES, *MEAN_LENGTHS)
 
 
 def word_views(parsed: DataFrame) -> DataFrame:

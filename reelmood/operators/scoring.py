@@ -55,12 +55,13 @@ class ModelSet:
 
     def score(self, tokenized: DataFrame, *keep: str) -> DataFrame:
         """One row per text and model, with ``probability``, ``prediction``, ``confidence`` and the columns ``keep``."""
-        return self.verdicts(self.with_probabilities(tokenized), *keep)
+        return self.verdicts(self.with_probabilities(tokenized, *keep), *keep)
 
-    def with_probabilities(self, tokenized: DataFrame) -> DataFrame:
-        """Add ``probabilities``: an array with each model's probability of the positive class."""
-        rows = compute_once(tokenized, "tokens") if len(self.features) > 1 else tokenized
-        probabilities = {}
+    def with_probabilities(self, tokenized: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep``, and ``probabilities``: an array with each model's probability of the positive class."""
+        rows, probabilities = tokenized.select(*keep, "tokens"), {}
+        if len(self.features) > 1:
+            rows = compute_once(rows, "tokens")
         for features in self.features:
             own = [model for model in self.models if model.feature_set == features.feature_set]
             rows, vectors = features.transform(rows), F.col(features.feature_set)
@@ -68,7 +69,7 @@ class ModelSet:
                 probabilities |= linear_probabilities(rows.sparkSession, vectors, linear)
             probabilities |= {model: model.probability(vectors) for model in own if isinstance(model, ForestModel)}
         in_order = F.array(*(probabilities[model] for model in self.models))
-        return rows.select(*tokenized.columns, in_order.alias("probabilities"))
+        return rows.select(*keep, in_order.alias("probabilities"))
 
     def predictions(self) -> dict[str, Column]:
         """Each model's prediction by name, as an expression over ``probabilities``."""

@@ -109,7 +109,7 @@ def decision_thresholds(spark: SparkSession, data_dir: str, model_dir: str | Non
 def model_significance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test for each pair of saved models whether the gap in their accuracy is more than chance."""
     model_set = load_models(spark, model_dir or data_dir)
-    scored = model_set.with_probabilities(tokenized(labelled_reviews(spark, data_dir), data_dir))
+    scored = model_set.with_probabilities(tokenized(labelled_reviews(spark, data_dir), data_dir), "label")
     return significance(scored, model_set.predictions())
 
 

@@ -83,7 +83,7 @@ def top_term_impacts(spark: SparkSession, data_dir: str, model_dir: str | None =
 def model_agreement(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare the saved models without labels, by how often each pair gives the same verdict."""
     model_set = load_models(spark, model_dir or data_dir)
-    scored = model_set.with_probabilities(tokenized(accepted_deliveries(spark, data_dir), data_dir))
+    scored = model_set.with_probabilities(tokenized(accepted_deliveries(spark, data_dir), data_dir), "submission_id")
     return agreement(once_each(scored, "probabilities"), model_set.predictions())
 
 
@@ -117,7 +117,7 @@ def film_key_terms(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 
 def _score_once_each(model_set: ModelSet, deliveries: DataFrame) -> DataFrame:
-    scored = once_each(model_set.with_probabilities(deliveries), "probabilities")
+    scored = once_each(model_set.with_probabilities(deliveries, "submission_id"), "probabilities")
     return model_set.verdicts(scored, "submission_id").select("submission_id", "model", "prediction", "confidence")
 
 

@@ -9,11 +9,13 @@ from pyspark.ml.linalg import SparseVector
 
 from reelmood.functions.vectors import ml_vector
 from reelmood.operators.preprocessing import preprocess
+from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.word2vec import learn_word_vectors
 from reelmood.operators.word_joins import join_words
 from reelmood.operators.word_vectors import WordVectors
 from reelmood.plans import features, inputs, training
+from reelmood.sources.model_store import load_models, read_features
 from reelmood.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_rows, rows_of
 
@@ -75,6 +77,12 @@ def test_joined_vectors_equal_broadcast_ones(spark, odd_dir, word_lists):
     assert_same_rows(WordVectors(table, 0).transform(texts).toArrow(), WordVectors(table).transform(texts).toArrow())
 
 
+def test_models_score_the_same_with_joined_vectors(spark, odd_dir):
+    models, reviews = load_models(spark, odd_dir), inputs.tokenized_reviews(spark, odd_dir)
+    joined = ModelSet(models.models, [models.vocabulary, WordVectors(read_features(spark, odd_dir, "w2v"), 0)])
+    assert_same_rows(joined.score(reviews, "review_id").toArrow(), models.score(reviews, "review_id").toArrow())
+
+
 def test_splitting_off_hot_words_changes_no_join_result(spark):
     occurrences = spark.createDataFrame(list(zip("aaaaaabbbcdez", range(13))), "word string, position int")
     table = spark.createDataFrame(list(zip("acdey", range(5))), "word string, value int")

@@ -1,11 +1,23 @@
 """Every job whose result SQL can state returns exactly that, on realistic, odd and empty tables."""
 
 import importlib
+from datetime import UTC, datetime
 
 import pytest
 
 from reelmood.cli import BATCH_MODULES, jobs_of
-from reelmood.plans import evaluation, increments, profiling, reports, scoring
+from reelmood.operators import clouds
+from reelmood.plans import (
+    evaluation,
+    features,
+    features_sql,
+    increments,
+    profiling,
+    profiling_sql,
+    reports,
+    scoring,
+    scoring_sql,
+)
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, rows_of
 
@@ -24,6 +36,14 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def wordless_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("wordless")
+    submission = (1, None, None, None, datetime(2025, 3, 1, tzinfo=UTC), "9/10")
+    write_odd_tables(folder, reviews=[(1, None, "train", None, 1), (2, None, "test", "?", 0)], submissions=[submission])
+    return str(folder)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
 @pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL)
 def test_job_matches_its_sql(spark, request, job, sql, tables):
@@ -61,3 +81,24 @@ def test_agreement_is_undefined_without_submissions(spark, empty_dir):
 )
 def test_empty_input_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (scoring.analyze_submissions, scoring_sql.ANALYZE_SUBMISSIONS),
+        (scoring.score_with_saved_models, scoring_sql.SCORE_WITH_SAVED_MODELS),
+        (features.review_vectors, features_sql.REVIEW_VECTORS),
+        (features.review_term_counts, features_sql.REVIEW_TERM_COUNTS),
+        (features.vocabulary_coverage_by_day, features_sql.VOCABULARY_COVERAGE_BY_DAY),
+        (profiling.approx_top_terms, "SELECT 1 AS term_words, 1 AS rank, '' AS term, 1 AS estimate WHERE false"),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_texts_without_a_single_word(spark, wordless_dir, job, sql):
+    assert_matches_sql(job(spark, wordless_dir), sql, wordless_dir)
+
+
+def test_collocations_are_the_same_when_most_word_counts_are_shuffled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(clouds, "HOT_WORDS", 5)
+    assert_matches_sql(profiling.class_collocations(spark, data_dir), profiling_sql.CLASS_COLLOCATIONS, data_dir)
