@@ -54,8 +54,10 @@ def collocations(counts: DataFrame, threshold: float = COLLOCATION_THRESHOLD) ->
         _stem(F.col("first")).alias("first_stem"),
         F.col("stem").alias("second_stem"),
     )
+    # Fewer than HOT_WORDS words of a class can each make up more than one in HOT_WORDS of it.
+    hot = words.join(F.broadcast(class_totals), "label").where(F.col("occurrences") > F.col("total") / HOT_WORDS)
     for side in ("first", "second"):
-        pairs = _with_word_count(pairs, words, side)
+        pairs = _with_word_count(pairs, words, hot, side)
     together, first, second, total = map(F.col, ("occurrences", "first", "second", "total"))
     gain = _likelihood(together, first) + _likelihood(second - together, total - first) - _likelihood(second, total)
     score = F.when((first == total) | (second == total), 0.0).otherwise(2 * gain)
@@ -90,14 +92,13 @@ def cloud_terms(counts: DataFrame, size: int = CLOUD_SIZE, threshold: float = CO
     return cloud_weights(leading.select("label", "rank", "term", "occurrences"), ["label"])
 
 
-def _with_word_count(pairs: DataFrame, words: DataFrame, side: str) -> DataFrame:
+def _with_word_count(pairs: DataFrame, words: DataFrame, hot: DataFrame, side: str) -> DataFrame:
     """Add the count of each pair's first or second word, as the column ``side``.
 
     A frequent word can stand in a large share of all pairs. Its count is broadcast instead, and its pairs
     pass through the shuffle under their own text, which matches no word.
     """
     occurrences = F.col("occurrences")
-    hot = words.orderBy(occurrences.desc(), "label", "stem").limit(HOT_WORDS)
     return (
         pairs.withColumn("stem", F.col(f"{side}_stem"))
         .join(F.broadcast(hot.select("label", "stem", occurrences.alias("if_hot"))), ["label", "stem"], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import NEGATIVE, POSITIVE, RANDOM_FOREST, TFIDF, W2V, model_name
+from reelmood.functions.scores import ratio
 from reelmood.functions.vectors import as_matrix
 from reelmood.operators.concurrency import map_concurrently
 from reelmood.operators.frames import collect_if_small
@@ -115,7 +116,7 @@ def node_table(spark: SparkSession, forest: RandomForestClassificationModel) ->
         F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
-        (class_weights[POSITIVE] / (class_weights[NEGATIVE] + class_weights[POSITIVE])).alias("positive_share"),
+        ratio(class_weights[POSITIVE], class_weights[NEGATIVE] + class_weights[POSITIVE]).alias("positive_share"),
     )
 
 

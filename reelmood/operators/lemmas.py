@@ -50,7 +50,7 @@ def lemmatize(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> Da
     candidates = (
         words.join(exceptions.withColumnRenamed("form", "word"), "word", "left")
         .select(*words.columns, F.posexplode(attempts).alias("attempt", "candidates"))
-        .select(*words.columns, "attempt", F.posexplode_outer("candidates").alias("position", "candidate"))
+        .select(*words.columns, "attempt", F.posexplode("candidates").alias("position", "candidate"))
     )
     preference = F.when(F.col("lemma").isNotNull(), F.struct("attempt", F.length("lemma"), "position"))
     return (

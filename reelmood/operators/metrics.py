@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from itertools import combinations, starmap
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import NEGATIVE, POSITIVE
 from reelmood.functions.scores import ratio, round_score
+from reelmood.operators.ranking import number_rows
 
 # The cells of a confusion matrix by (label, prediction).
 CELLS = {"tn": (NEGATIVE, NEGATIVE), "fp": (NEGATIVE, POSITIVE), "fn": (POSITIVE, NEGATIVE), "tp": (POSITIVE, POSITIVE)}
@@ -100,7 +101,8 @@ def weighted_scores(counts: DataFrame) -> DataFrame:
 
 def mark_best(scores: DataFrame) -> DataFrame:
     """Add ``is_best`` to a table with one row per model: the highest ``f1_score``, then the lowest ``model_order``."""
-    return scores.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1_score"), "model_order")) == 1)
+    ranked = number_rows(scores, -F.col("f1_score"), F.col("model_order"))
+    return ranked.withColumn("is_best", F.col("position") == 0).drop("position")
 
 
 def pair_counts(rows: DataFrame, flags: dict[str, Column], outcomes: Sequence[str]) -> DataFrame:

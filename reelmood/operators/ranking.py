@@ -22,6 +22,13 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], score: Column, key: st
     return rows
 
 
+def number_rows(bounded: DataFrame, *order: Column) -> DataFrame:
+    """Add ``position``, from 0 in ascending ``order``, to a table of bounded size such as a top-k report."""
+    entry = F.struct(F.struct(*order).alias("key"), F.struct(*bounded.columns).alias("row"))
+    ordered = bounded.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return ordered.select(F.posexplode("entries.row").alias("position", "row")).select("row.*", "position")
+
+
 def cloud_weights(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add ``weight`` to a top-k report: a row's occurrences relative to the largest of its group."""
     largest = F.max("occurrences").over(Window.partitionBy(*groups))

@@ -1,5 +1,7 @@
 """Repeatable splits, folds and samples. They depend on ids alone, never on row order or file layout."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ TEST_SHARE = 0.2
 FOLDS = 3
 TRAIN, TEST = "train", "test"
 
-# A class is ranked in up to 16 ** 4 ranges of its digests, which also bounds the table of their offsets.
-RANGE_DIGITS = 4
+# A class is ranked in ranges of digests that share their leading digits. Four digits give 65,536 ranges,
+# which bounds the table of their offsets.
+MIN_RANGE_DIGITS, MAX_RANGE_DIGITS = 2, 4
+ROWS_PER_RANGE = 100_000
 
 
 def stratified_split(reviews: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -22,17 +26,14 @@ def stratified_split(reviews: DataFrame, test_share: float = TEST_SHARE, seed: i
     """
     labelled = reviews.where(is_labelled(F.col("label")))
     quota = F.round(F.col("class_size") * test_share)
-    border_ranges = _digest_ranges(labelled, seed).where(
+    ids = _with_digests(labelled.select("review_id", "label"), seed)
+    border_ranges = _range_offsets(ids).where(
         (F.col("range_start") < quota) & (quota <= F.col("range_start") + F.col("range_size"))
     )
-    last_test_reviews = (
-        _with_positions(labelled.select("review_id", "label"), border_ranges, seed)
-        .where(F.col("position") == quota - 1)
-        .select("label", "digest", "review_id")
-    )
+    last_test_reviews = _with_positions(ids, border_ranges).where(F.col("position") == quota - 1)
     place = F.struct(_digest(seed), "review_id")
     held_out = F.lit(False)
-    for label, digest, review_id in last_test_reviews.collect():
+    for label, digest, review_id in last_test_reviews.select("label", "digest", "review_id").collect():
         border = F.struct(F.lit(digest), F.lit(review_id).cast("bigint").alias("review_id"))
         held_out |= (F.col("label") == label) & (place <= border)
     return labelled.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
@@ -40,7 +41,8 @@ def stratified_split(reviews: DataFrame, test_share: float = TEST_SHARE, seed: i
 
 def deal_folds(training: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``fold``: each class's reviews are dealt out in turn, in digest order."""
-    numbered = _with_positions(training, _digest_ranges(training, seed), seed)
+    rows = _with_digests(training, seed)
+    numbered = _with_positions(rows, _range_offsets(rows))
     return numbered.select(*training.columns, (F.col("position") % folds).cast("int").alias("fold"))
 
 
@@ -59,11 +61,16 @@ def _digest(seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("review_id").cast("string")))
 
 
-def _digest_ranges(rows: DataFrame, seed: int) -> DataFrame:
-    """For each class and digest range: its size, the number of reviews before it, and the class's size."""
-    sizes = rows.groupBy("label", F.substring(_digest(seed), 1, RANGE_DIGITS).alias("range")).agg(
-        F.count("*").alias("range_size")
-    )
+def _with_digests(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each review's ``digest`` and the ``range`` that it lies in; more rows get narrower ranges."""
+    digits = math.ceil(math.log(1 + rows.count() / ROWS_PER_RANGE, 16))
+    leading = F.substring("digest", 1, min(max(digits, MIN_RANGE_DIGITS), MAX_RANGE_DIGITS))
+    return rows.withColumn("digest", _digest(seed)).withColumn("range", leading)
+
+
+def _range_offsets(rows: DataFrame) -> DataFrame:
+    """For each class and range: its size, the number of reviews before it, and the class's size."""
+    sizes = rows.groupBy("label", "range").agg(F.count("*").alias("range_size"))
     whole_class = Window.partitionBy("label")
     return sizes.withColumns(
         {
@@ -73,12 +80,8 @@ def _digest_ranges(rows: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _with_positions(rows: DataFrame, ranges: DataFrame, seed: int) -> DataFrame:
+def _with_positions(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows that lie in ``ranges``, each with its ``position`` in its class, counted from 0."""
     within_range = Window.partitionBy("label", "range").orderBy("digest", "review_id")
-    return (
-        rows.withColumn("digest", _digest(seed))
-        .withColumn("range", F.substring("digest", 1, RANGE_DIGITS))
-        .join(F.broadcast(ranges), ["label", "range"])
-        .withColumn("position", F.col("range_start") + F.row_number().over(within_range) - 1)
-    )
+    position = F.col("range_start") + F.row_number().over(within_range) - 1
+    return rows.join(F.broadcast(ranges), ["label", "range"]).withColumn("position", position)

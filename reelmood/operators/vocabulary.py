@@ -5,12 +5,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import count_codes, group_into_lists, structs
 from reelmood.functions.terms import batch_terms, ngrams, term_tokens
 from reelmood.operators.frames import unnest
+from reelmood.operators.ranking import number_rows
 
 MAX_TERMS = 10_000
 MIN_DF = 5
@@ -81,8 +82,9 @@ def choose_terms(
     """
     max_df = int(Fraction(str(max_df_share)) * text_count)
     chosen = statistics.where(F.col("df").between(min_df, max_df)).orderBy(F.desc("cf"), "term").limit(max_terms)
-    term_idx = F.row_number().over(Window.orderBy("term")) - 1
-    return chosen.select("term", term_idx.alias("term_idx"), "cf", "df", idf(F.col("df"), text_count).alias("idf"))
+    return number_rows(chosen, F.col("term")).select(
+        "term", F.col("position").alias("term_idx"), "cf", "df", idf(F.col("df"), text_count).alias("idf")
+    )
 
 
 def fit_terms(tokenized: DataFrame, **limits) -> DataFrame:

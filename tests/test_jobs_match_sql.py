@@ -100,5 +100,5 @@ def test_texts_without_a_single_word(spark, wordless_dir, job, sql):
 
 
 def test_collocations_are_the_same_when_most_word_counts_are_shuffled(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(clouds, "HOT_WORDS", 5)
+    monkeypatch.setattr(clouds, "HOT_WORDS", 100)
     assert_matches_sql(profiling.class_collocations(spark, data_dir), profiling_sql.CLASS_COLLOCATIONS, data_dir)

@@ -19,7 +19,7 @@ def reviews_of(spark, labels):
 
 @pytest.mark.parametrize(("negatives", "positives", "range_digits"), [(0, 2, 4), (3, 7, 4), (8, 1, 4), (333, 1502, 1)])
 def test_split_and_folds_follow_digest_order(spark, monkeypatch, negatives, positives, range_digits):
-    monkeypatch.setattr(sampling, "RANGE_DIGITS", range_digits)
+    monkeypatch.setattr(sampling, "MIN_RANGE_DIGITS", range_digits)
     labels = [0] * negatives + [1] * positives + [None, -1]
     test_ids, folds = set(), {}
     for label in (0, 1):
