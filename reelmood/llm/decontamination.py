@@ -105,7 +105,7 @@ def _fingerprints(rows: DataFrame, stride: Column, max_size: int, *keep: str) ->
 def _keyed(fingerprints: DataFrame, keys: Column) -> DataFrame:
     """One row per key. The window size becomes part of it, so that only windows of one size meet."""
     exploded = fingerprints.withColumn("key", F.explode(keys))
-    return exploded.withColumn("key", F.col("key").bitwiseOR(F.shiftleft(F.col("size").cast("long"), 40))).drop("size")
+    return exploded.withColumn("key", F.col("key").bitwiseOR(F.shiftleft(F.col("size").cast("long"), 40)))
 
 
 def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -115,8 +115,10 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int) -> DataF
 
     item_features = items.select("item", "n_words", "size", features)
     item_windows = _fingerprints(item_features, F.lit(1), max(sizes), "item", "n_words")
-    index = _keyed(item_windows, index_keys(F.col("fingerprint"), radius))
-    index = lookup_table(index.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"}), "hamming-index")
+    item_windows = lookup_table(item_windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"}), "windows")
+    # Narrow rows in key order lie side by side in memory, where a probe can run through them quickly.
+    index = _keyed(item_windows.select("size", "wanted").distinct(), index_keys(F.col("wanted"), radius))
+    index = lookup_table(index.select("key", "wanted").repartition("key").sortWithinPartitions("key"), "hamming-index")
 
     classes = F.array(*(F.struct(F.lit(size).alias("size"), F.lit(_stride(size)).alias("stride")) for size in sizes))
     featured = docs.select(document_key(docs), _words()).select("document", features).select("*", F.inline(classes))
@@ -124,7 +126,8 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int) -> DataF
     probes = _keyed(windows, probe_keys(F.col("fingerprint"), radius))
 
     near = probes.join(index, "key").where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
-    return near.select("document", "item", "n_words", (F.col("start") - F.col("offset")).alias("first_word"))
+    first_word = (F.col("start") - F.col("offset")).alias("first_word")
+    return near.join(item_windows, ["size", "wanted"]).select("document", "item", "n_words", first_word)
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
