@@ -7,9 +7,10 @@ the columns that they were given. An empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.llm.decontamination import drop_contaminated
-from reelmood.llm.jobs import encode_and_check, fit_languages, pseudonym_key
+from reelmood.llm.jobs import fit_languages, pseudonym_key
 from reelmood.llm.near_duplicates import drop_near_duplicates
 from reelmood.llm.piece_model import PieceModel
+from reelmood.llm.pieces import encode_documents
 from reelmood.llm.pseudonyms import pseudonymize
 from reelmood.llm.tables import read_corpus_table
 from reelmood.sources.scratch import materialize
@@ -37,7 +38,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids and their best alternatives: none for an empty text, null for a null one."""
-    return encode_and_check(docs, PieceModel.load(spark))
+    return encode_documents(docs, PieceModel.load(spark))
 
 
 STAGES = [
