@@ -13,7 +13,7 @@ from reelmood.llm.licenses import find_licenses, license_words
 from reelmood.llm.main_text import extract_main_text
 from reelmood.llm.near_duplicates import near_duplicate_classes
 from reelmood.llm.piece_model import PieceModel
-from reelmood.llm.pieces import decode, encode
+from reelmood.llm.pieces import encode_documents
 from reelmood.llm.pseudonyms import pseudonyms
 from reelmood.llm.resharding import Shards, reshard, row_size
 from reelmood.llm.secret_scan import BASE_RULES, find_secrets
@@ -91,7 +91,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_documents(spark: SparkSession, data_dir: str, n_best: int = 4, model_file: str | None = None) -> DataFrame:
     """Encode every document as its best sequences of SentencePiece ids, and check that decoding restores it."""
-    return encode_and_check(read_corpus_table(spark, data_dir, "documents"), PieceModel.load(spark, model_file), n_best)
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), PieceModel.load(spark, model_file), n_best)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,15 +149,6 @@ def fit_languages(docs: DataFrame) -> LanguageProfiles:
     return LanguageProfiles.fit(docs.where(~_is_held_out()))
 
 
-def encode_and_check(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, the fields of ``encode``, and whether decoding gives the text back."""
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    encoded = hashed.select("doc_id", "text_hash", F.inline(F.array(encode(F.col("text"), model, n_best))))
-    round_trip = F.xxhash64(decode(F.col("ids"), model)) == F.col("text_hash")
-    n_tokens = F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "ids", "score", "alternatives", round_trip.alias("round_trip"))
-
-
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key in the session's ``KEY_SETTING``, or else, with a warning, one that everybody knows."""
     key = spark.conf.get(KEY_SETTING, None)

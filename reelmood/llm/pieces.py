@@ -20,12 +20,12 @@ from reelmood.llm.chunks import chunk_ranges, expand_ranges, map_text_chunks, of
 from reelmood.llm.piece_lattice import Lattices
 from reelmood.llm.piece_model import SCORE_UNIT, PieceMatcher, PieceModel
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_IDS = 1 << 19
 IDS = pa.list_(pa.int32())
 EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": IDS})
 ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(EDIT)}))
-ENCODING = pa.struct({"ids": IDS, "score": pa.float64(), "alternatives": ALTERNATIVES})
+ENCODING = pa.struct({"ids": IDS, "score": pa.float64(), "alternatives": ALTERNATIVES, "round_trip": pa.bool_()})
 
 
 def encode(text: Column, model: PieceModel, n_best: int = 4) -> Column:
@@ -34,11 +34,16 @@ def encode(text: Column, model: PieceModel, n_best: int = 4) -> Column:
     There are ``n_best - 1`` alternatives, or all if there are fewer. Each has a ``score`` and the ``edits`` that
     make it from the best: the ids from ``start`` to before ``end`` give way to other ``ids``. Equal scores come
     in a fixed order. The text gets the usual leading space and is not normalised, so ``decode`` restores it
-    exactly. An empty text has no ids, and for a null text ids and score are null.
+    exactly; ``round_trip`` says that this was tried and held. An empty text has no ids, and for a null text
+    ids and score are null.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    encode_chunk = partial(_encode_chunk, matcher=PieceMatcher(model), scores=model.scores, n_best=n_best)
+    matcher, scores, spellings = PieceMatcher(model), model.scores, _spellings(model)
+
+    def encode_chunk(texts: pa.Array) -> pa.Array:
+        fields = _encode_chunk(texts, matcher, scores, n_best)
+        return structs(**fields, round_trip=pc.equal(_decode_chunk(fields["ids"], spellings), texts).fill_null(True))
 
     @F.arrow_udf(from_arrow_type(ENCODING))
     def encode_pieces(texts: pa.Array) -> pa.Array:
@@ -52,13 +57,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Control pieces and null or unknown ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = pa.array([*model.spellings, b""], pa.binary())
-
-    def decode_chunk(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        parts = spellings.take(np.where((numbers >= 0) & (numbers < len(spellings)), numbers, len(spellings) - 1))
-        joined = pc.binary_join(_lists(offsets_of(lists.value_lengths().fill_null(0)), parts, lists), b"").to_pylist()
-        return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
+    decode_chunk = partial(_decode_chunk, spellings=_spellings(model))
 
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:
@@ -68,8 +67,9 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
-    """For every row, repeated or not, its ``doc_id`` and the fields of ``encode``. Other columns are ignored."""
-    return docs.select("doc_id", F.inline(F.array(encode(F.col("text"), model, n_best))))
+    """For every row, repeated or not: ``doc_id``, the fields of ``encode``, and ``n_tokens``. Other columns go."""
+    encoded = docs.select("doc_id", F.inline(F.array(encode(F.col("text"), model, n_best))))
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"))
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
@@ -96,6 +96,18 @@ def _lists(offsets: np.ndarray, values: pa.Array | np.ndarray, rows: pa.Array) -
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values, mask=rows.is_null())
 
 
+def _spellings(model: PieceModel) -> pa.Array:
+    """What each id spells, and a last, empty entry for ids that the model lacks."""
+    return pa.array([*model.spellings, b""], pa.binary())
+
+
+def _decode_chunk(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    parts = spellings.take(np.where((numbers >= 0) & (numbers < len(spellings)), numbers, len(spellings) - 1))
+    joined = pc.binary_join(_lists(offsets_of(lists.value_lengths().fill_null(0)), parts, lists), b"").to_pylist()
+    return pa.array([text and text.removeprefix(b" ").decode(errors="replace") for text in joined], pa.string())
+
+
 def _split(texts: pa.Array, matcher: PieceMatcher) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The segments of all texts, and the offsets of each text's among them."""
     spaced = [b" " + text if text else b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -107,7 +119,7 @@ def _split(texts: pa.Array, matcher: PieceMatcher) -> tuple[pa.DictionaryArray,
     return segments.dictionary_encode(), np.searchsorted(cuts, text_offsets)
 
 
-def _encode_chunk(texts: pa.Array, matcher: PieceMatcher, scores: np.ndarray, n_best: int) -> pa.Array:
+def _encode_chunk(texts: pa.Array, matcher: PieceMatcher, scores: np.ndarray, n_best: int) -> dict[str, pa.Array]:
     coded, text_offsets = _split(texts, matcher)
     data, offsets = _bytes_of(coded.dictionary)
     lattices = Lattices(offsets, matcher.edges(data, offsets), scores)
@@ -134,8 +146,8 @@ def _encode_chunk(texts: pa.Array, matcher: PieceMatcher, scores: np.ndarray, n_
         ]
 
     found = [alternatives(*ends, total) for ends, total in zip(pairwise(text_offsets.tolist()), totals.tolist())]
-    return structs(
-        ids=_lists(id_offsets[text_offsets], ids, texts),
-        score=pa.array(totals * SCORE_UNIT, mask=texts.is_null().to_numpy(zero_copy_only=False)),
-        alternatives=pa.array(found, ALTERNATIVES),
-    )
+    return {
+        "ids": _lists(id_offsets[text_offsets], ids, texts),
+        "score": pa.array(totals * SCORE_UNIT, mask=texts.is_null().to_numpy(zero_copy_only=False)),
+        "alternatives": pa.array(found, ALTERNATIVES),
+    }
