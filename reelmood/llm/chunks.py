@@ -6,21 +6,44 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+# The arrays that are made from a chunk of text take up to a hundred times its size.
+CHUNK_BYTES = 1 << 20
 # What a row counts for besides its content, so that a chunk of empty rows is bounded too.
 ROW_WEIGHT = 64
 
 
-def chunk_ranges(sizes: pa.Array, chunk_size: int) -> Iterator[slice]:
-    """Consecutive ranges of rows that each hold at most ``chunk_size``, not counting their last row."""
-    weights = sizes.fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT
-    firsts = run_starts(offsets_of(weights)[:-1] // chunk_size)
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(weights)]))
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen a size itself.
 
+    The JVM and the worker each hold copies of a batch and of its result, which by default is 64 MB apiece.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
-def map_text_chunks(function: Callable[[pa.Array], pa.Array], texts: pa.Array, chunk_bytes: int) -> pa.Array:
-    """Apply a function from texts to one value each, to about ``chunk_bytes`` of text at a time."""
-    return pa.concat_arrays([function(texts[rows]) for rows in chunk_ranges(pc.binary_length(texts), chunk_bytes)])
+
+def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, result_type: DataType | str) -> Column:
+    """Apply a function from texts to one value each, to about ``CHUNK_BYTES`` of text at a time."""
+    limit_batches(SparkSession.active())
+
+    def by_chunks(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in chunk_ranges(pc.binary_length(texts))])
+
+    by_chunks.__name__ = function.__name__
+    return F.arrow_udf(by_chunks, result_type)(text.cast("string"))
+
+
+def chunk_ranges(sizes: pa.Array) -> Iterator[slice]:
+    """Ranges of rows of about equal total size, which is at most ``CHUNK_BYTES`` without their last row."""
+    offsets = offsets_of(sizes.fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT)
+    chunk_size = offsets[-1] // (offsets[-1] // CHUNK_BYTES + 1) + 1
+    firsts = run_starts(offsets[:-1] // chunk_size)
+    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(sizes)]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import structs
-from reelmood.llm.chunks import chunk_ranges, map_text_chunks, offsets_of, run_starts
+from reelmood.llm.chunks import chunk_ranges, limit_batches, map_texts, offsets_of, run_starts
 from reelmood.operators.frames import collect_if_small
 
 UNDETERMINED = "und"
 MAX_PROFILE_ENTRIES = 1_000_000
-CHUNK_BYTES = 1 << 19
 SPACE = ord(" ")
 # An n-gram is a number with 16 bits per character, so shorter ones sort first. Letters beyond 16 bits
 # share the 2,048 codes of the surrogates, which no text holds.
@@ -42,6 +41,7 @@ class LanguageProfiles:
 
         Equally frequent n-grams rank by length and then by code points.
         """
+        limit_batches(labelled.sparkSession)
         texts = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
         counts = texts.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
         totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -64,7 +64,7 @@ class LanguageProfiles:
         profiles = [np.array(self.grams[language], np.int64) for language in languages]
         penalty = max(self.profile_size, document_size)
 
-        def identify_chunk(texts: pa.Array) -> pa.Array:
+        def identify_language(texts: pa.Array) -> pa.Array:
             sizes, distances = _out_of_place(texts, profiles, document_size, penalty)
             largest = np.maximum(sizes, 1) * penalty
             # A last row stands for no language. It wins only where a text has no n-grams or there is no other row.
@@ -72,11 +72,7 @@ class LanguageProfiles:
             score = np.where(sizes > 0, 1 - distances.min(axis=0) / largest, 0.0)
             return structs(lang=pa.array([*languages, UNDETERMINED]).take(distances.argmin(axis=0)), score=score)
 
-        @F.arrow_udf("lang string, score double")
-        def identify_language(texts: pa.Array) -> pa.Array:
-            return map_text_chunks(identify_chunk, texts, CHUNK_BYTES)
-
-        return identify_language(text.cast("string"))
+        return map_texts(identify_language, text, "lang string, score double")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.2) -> DataFrame:
         """The rows, unchanged, whose text resembles a learned language. Texts without a letter never do.
@@ -128,7 +124,7 @@ def _letters(code_points: np.ndarray) -> np.ndarray:
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counted = []
-        for rows in chunk_ranges(pc.binary_length(batch["text"]), CHUNK_BYTES):
+        for rows in chunk_ranges(pc.binary_length(batch["text"])):
             languages = batch["lang"][rows].dictionary_encode()
             groups, grams, counts = count_grams(batch["text"][rows], languages.indices.to_numpy())
             counted.append(pa.table({"lang": languages.dictionary.take(groups), "gram": grams, "count": counts}))

@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.chunks import expand_ranges, map_text_chunks, offsets_of
+from reelmood.llm.chunks import expand_ranges, map_texts, offsets_of
 from reelmood.llm.components import connected_components
 from reelmood.llm.joins import lookup_table
 from reelmood.llm.shingles import exact_shingle_sets, hashed_shingle_sets
 from reelmood.sources.scratch import materialize
 
-CHUNK_BYTES = 2 << 20
-
 
 @dataclass(frozen=True)
 class LinkVerifier:
@@ -47,7 +45,13 @@ class LinkVerifier:
 
         rooted = members.join(crowded, "pivot", "left_semi").join(lookup_table(roots, "roots"), "node", "left")
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "crowded-members")
-        open_members = rooted.join(self._closed_nodes(rooted, texts), "node", "left_anti")
+        states = rooted.groupBy("pivot").agg((F.min("root") < F.max("root")).alias("is_divided"))
+        divided = lookup_table(states.where("is_divided"), "divided-neighbourhoods")
+        if divided.isEmpty():
+            return roots
+
+        unsettled = rooted.join(divided, "pivot", "left_semi")
+        open_members = unsettled.join(self._closed_nodes(unsettled, texts), "node", "left_anti")
         late_links = materialize(self._links(self._tile_pairs(open_members), texts), "late-links")
         if late_links.isEmpty():
             return roots
@@ -99,16 +103,13 @@ class LinkVerifier:
     def _closed_nodes(self, rooted: DataFrame, texts: DataFrame) -> DataFrame:
         """The nodes with too few shingles in other components to link to one, like texts that only share a passage."""
 
-        def hash_chunk(chunk: pa.Array) -> pa.Array:
+        def hash_shingles(chunk: pa.Array) -> pa.Array:
             hashes, offsets = hashed_shingle_sets(chunk, self.shingle_words)
             return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
 
-        @F.arrow_udf("array<bigint>")
-        def hash_shingles(batch: pa.Array) -> pa.Array:
-            return map_text_chunks(hash_chunk, batch, CHUNK_BYTES)
-
+        shingle = F.explode_outer(map_texts(hash_shingles, F.col("text"), "array<bigint>")).alias("shingle")
         nodes = texts.join(rooted.select("node", "root", "n_shingles").distinct(), "node")
-        held = nodes.select("node", "root", "n_shingles", F.explode_outer(hash_shingles("text")).alias("shingle"))
+        held = nodes.select("node", "root", "n_shingles", shingle)
         spread = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_common"))
         common = lookup_table(spread.where("is_common").select("shingle"), "common-shingles")
         # Equal hashes of different shingles can only lower this count, and so never close a node wrongly.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import structs
+from reelmood.llm.chunks import limit_batches
 from reelmood.llm.joins import lookup_table
 from reelmood.llm.page_outline import PageOutline
 
@@ -36,6 +37,7 @@ def extract_main_text(pages: DataFrame, max_paths: int = 4, min_votes: int = 2)
 
 def winning_paths(pages: DataFrame, max_paths: int = 4, min_votes: int = 2) -> DataFrame:
     """Per ``host``, the ``paths`` with the most votes, best first; ties go to the first in byte order."""
+    limit_batches(pages.sparkSession)
     ballots = pages.select(_host(), F.arrow_udf(_best_paths, "string")("html").alias("path"))
     # Counting the paths, instead of filtering out the pages without one, keeps Spark from reading pages twice.
     votes = ballots.groupBy("host", "path").agg(F.count("path").alias("votes"))

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.batches import matrix_to_lists, structs
-from reelmood.llm.chunks import ROW_WEIGHT, map_text_chunks
+from reelmood.llm.chunks import ROW_WEIGHT, map_texts
 from reelmood.llm.joins import document_key, lookup_table, without_documents
-from reelmood.llm.link_verification import CHUNK_BYTES, LinkVerifier
+from reelmood.llm.link_verification import LinkVerifier
 from reelmood.llm.shingles import hashed_shingle_sets
 from reelmood.llm.similarity_sketch import band_hashes, bands_needed, sketch_sets
 from reelmood.sources.scratch import materialize
@@ -27,7 +27,7 @@ def near_duplicate_classes(
     threshold: float = 0.8,
     miss_rate: float = 1e-7,
     band_rows: int = 5,
-    tile_bytes: int = 2 << 20,
+    tile_bytes: int = 1 << 20,
 ) -> DataFrame:
     """For every row: its ``document`` key, ``n_shingles``, ``class_size``, and the key of its class's ``keeper``.
 
@@ -89,16 +89,12 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
 
 
 def _sketch(shingle_words: int, band_rows: int, bands: int) -> Column:
-    def sketch_chunk(texts: pa.Array) -> pa.Array:
+    def sketch_texts(texts: pa.Array) -> pa.Array:
         hashes, offsets = hashed_shingle_sets(texts, shingle_words)
         buckets = band_hashes(sketch_sets(hashes, offsets, bands * band_rows), band_rows)
         return structs(n_shingles=np.diff(offsets), buckets=matrix_to_lists(buckets))
 
-    @F.arrow_udf("n_shingles bigint, buckets array<bigint>")
-    def sketch_texts(texts: pa.Array) -> pa.Array:
-        return map_text_chunks(sketch_chunk, texts, CHUNK_BYTES)
-
-    return sketch_texts(F.col("text").cast("string"))
+    return map_texts(sketch_texts, F.col("text"), "n_shingles bigint, buckets array<bigint>")
 
 
 def _first_of_several(rows: DataFrame, key: str, first: Column, purpose: str) -> DataFrame:

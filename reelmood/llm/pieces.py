@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelmood.functions.batches import structs
-from reelmood.llm.chunks import chunk_ranges, expand_ranges, map_text_chunks, offsets_of
+from reelmood.llm.chunks import chunk_ranges, expand_ranges, map_texts, offsets_of
 from reelmood.llm.piece_lattice import Lattices
 from reelmood.llm.piece_model import SCORE_UNIT, PieceMatcher, PieceModel
 
-CHUNK_BYTES = 1 << 20
-CHUNK_IDS = 1 << 19
 IDS = pa.list_(pa.int32())
 EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": IDS})
 ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(EDIT)}))
@@ -41,15 +39,11 @@ def encode(text: Column, model: PieceModel, n_best: int = 4) -> Column:
         raise ValueError("n_best must be at least 1")
     matcher, scores, spellings = PieceMatcher(model), model.scores, _spellings(model)
 
-    def encode_chunk(texts: pa.Array) -> pa.Array:
+    def encode_pieces(texts: pa.Array) -> pa.Array:
         fields = _encode_chunk(texts, matcher, scores, n_best)
         return structs(**fields, round_trip=pc.equal(_decode_chunk(fields["ids"], spellings), texts).fill_null(True))
 
-    @F.arrow_udf(from_arrow_type(ENCODING))
-    def encode_pieces(texts: pa.Array) -> pa.Array:
-        return map_text_chunks(encode_chunk, texts, CHUNK_BYTES)
-
-    return encode_pieces(text.cast("string"))
+    return map_texts(encode_pieces, text, from_arrow_type(ENCODING))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -61,7 +55,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode_pieces(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_chunk(lists[rows]) for rows in chunk_ranges(lists.value_lengths(), CHUNK_IDS)])
+        return pa.concat_arrays([decode_chunk(lists[rows]) for rows in chunk_ranges(lists.value_lengths())])
 
     return decode_pieces(ids)
 

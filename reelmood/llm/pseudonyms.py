@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from reelmood.functions.batches import structs
-from reelmood.llm.chunks import map_text_chunks
+from reelmood.llm.chunks import map_texts
 from reelmood.llm.feistel import Permutations
 from reelmood.llm.personal_formats import FORMATS
 
 MIN_KEY_BYTES = 16
-CHUNK_BYTES = 1 << 20
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 # A value is no part of a longer word or of a longer number with dots, but a time of day may follow a date.
@@ -43,7 +42,7 @@ def pseudonyms(text: Column, key: bytes, reverse: bool = False) -> Column:
         raise ValueError(f"The key must have at least {MIN_KEY_BYTES} bytes")
     permutations = Permutations(key, reverse)
 
-    def rewrite_chunk(texts: pa.Array) -> pa.Array:
+    def pseudonymize_texts(texts: pa.Array) -> pa.Array:
         is_suspect = pc.match_substring_regex(texts, TELLTALE).fill_null(False)
         spans, rewritten = [[] for _ in range(len(texts))], []
         for row in pc.indices_nonzero(is_suspect).to_pylist():
@@ -52,11 +51,7 @@ def pseudonyms(text: Column, key: bytes, reverse: bool = False) -> Column:
         replaced = pc.replace_with_mask(texts, is_suspect, pa.array(rewritten, texts.type))
         return structs(text=replaced, spans=pa.array(spans, SPANS))
 
-    @F.arrow_udf(from_arrow_type(pa.struct({"text": pa.string(), "spans": SPANS})))
-    def pseudonymize_texts(texts: pa.Array) -> pa.Array:
-        return map_text_chunks(rewrite_chunk, texts, CHUNK_BYTES)
-
-    return pseudonymize_texts(text.cast("string"))
+    return map_texts(pseudonymize_texts, text, from_arrow_type(pa.struct({"text": pa.string(), "spans": SPANS})))
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
