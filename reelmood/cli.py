@@ -8,8 +8,8 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.functions.labels import TFIDF
-from reelmood.operators.preprocessing import WordLists
+from reelmood.functions.labels import DEFAULT_MODEL, TFIDF
+from reelmood.operators import forest, word2vec
 from reelmood.plans import (
     corpus,
     evaluation,
@@ -22,7 +22,7 @@ from reelmood.plans import (
     training,
     tuning,
 )
-from reelmood.plans.inputs import load_analyzer
+from reelmood.plans.inputs import load_analyzer, load_word_lists
 from reelmood.session import create_session
 from reelmood.sources.folders import publish_table
 from reelmood.sources.model_store import load_features, load_models
@@ -39,9 +39,20 @@ OPTION_HELP = {
     "reports_dir": "the 'reports' folder of training runs (default: the table run_reports)",
     "source_dir": "folder with one subfolder of files per source split",
     "source_format": "parquet, orc, json or csv (default: parquet)",
+    "run_dir": "output folder of an earlier run",
+    "model": f"name of the saved model (default: {DEFAULT_MODEL})",
+    "default_word_lists": "use the built-in stop list and nouns instead of those in the data folder",
+    "min_count": f"occurrences that a word needs to get a vector (default: {word2vec.MIN_COUNT})",
+    "vector_partitions": f"tasks that train word vectors side by side (default: {word2vec.PARTITIONS})",
+    "max_training_rows": f"most labelled reviews that a forest is grown on (default: {forest.MAX_TRAINING_ROWS})",
     "inbox": "folder in which Parquet files arrive",
     "interval": "keep running and look for files this often, such as '1 minute'",
 }
+# How the options that are not strings are read.
+OPTION_FORMS = {
+    "default_word_lists": {"action": "store_true"},
+    **dict.fromkeys(("min_count", "vector_partitions", "max_training_rows"), {"type": int}),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -54,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
         for name in dict.fromkeys([*required, *optional]):
-            command.add_argument(f"--{name.replace('_', '-')}", required=name in required, help=OPTION_HELP[name])
+            flag, form = f"--{name.replace('_', '-')}", OPTION_FORMS.get(name, {})
+            command.add_argument(flag, required=name in required, help=OPTION_HELP[name], **form)
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         command.set_defaults(job=job)
         return command
@@ -67,7 +79,10 @@ def build_parser() -> argparse.ArgumentParser:
             add_command(job, required, optional).set_defaults(run=run_batch)
     for table, module in STREAM_MODULES.items():
         for job in jobs_of(module):
-            command = add_command(job, ["data_dir", "inbox", "output_dir"], ["model_dir", "interval"])
+            optional = ["model_dir", "default_word_lists", "interval"]
+            if "analyzer" in inspect.signature(job).parameters:
+                optional.append("model")
+            command = add_command(job, ["data_dir", "inbox", "output_dir"], optional)
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
             command.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
             command.set_defaults(run=run_stream, table=table)
@@ -77,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a batch job. With an output folder, its result is stored there under ``results/<job>``."""
     parameters = inspect.signature(options.job).parameters
-    given = {name: value for name, value in vars(options).items() if name in parameters and value}
+    given = {name: value for name, value in vars(options).items() if name in parameters and value is not None}
     result = options.job(spark, **given)
     if options.output_dir:
         return publish_table(result, f"{options.output_dir}/results/{options.job.__name__}")
@@ -87,11 +102,12 @@ def run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load what a stream job needs, once, and run it on the inbox."""
     model_dir = options.model_dir or options.data_dir
+    model = getattr(options, "model", None) or DEFAULT_MODEL
     loaders = {
         "arrivals": lambda: read_arrivals(spark, options.inbox, options.table, options.files_per_batch),
         "target": lambda: StreamTarget(options.output_dir, options.interval, options.state_partitions),
-        "word_lists": lambda: WordLists.read(spark, options.data_dir),
-        "analyzer": lambda: load_analyzer(spark, options.data_dir, model_dir),
+        "word_lists": lambda: load_word_lists(spark, options.data_dir, options.default_word_lists),
+        "analyzer": lambda: load_analyzer(spark, options.data_dir, model_dir, model, options.default_word_lists),
         "model_set": lambda: load_models(spark, model_dir),
         "vocabulary": lambda: load_features(spark, model_dir, TFIDF),
     }

@@ -1,4 +1,4 @@
-"""Classifying texts with one linear model, and naming the terms behind each verdict."""
+"""Classifying texts with one model, and naming the terms behind each verdict."""
 
 from functools import cached_property
 
@@ -10,48 +10,72 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.batches import group_into_lists, structs
 from reelmood.functions.labels import TFIDF, percent_text, sentiment_name
-from reelmood.functions.scores import margin_confidence, margin_prediction
+from reelmood.functions.scores import confidence, margin_confidence, margin_prediction, predict
 from reelmood.functions.text import token_preview
 from reelmood.functions.vectors import SparseBatch
 from reelmood.operators.frames import compute_once
-from reelmood.operators.linear import LinearModel, margins
+from reelmood.operators.linear import Hyperplane, LinearModel, margins
 from reelmood.operators.preprocessing import WordLists, preprocess
 from reelmood.operators.scoring import ModelSet
 
 TOP_TERMS = 10
+IMPACTS = "array<struct<rank: int, term: string, impact: double>>"
 ANALYSIS_COLUMNS = ("prediction", "sentiment", "confidence", "confidence_text", "top_terms", "token_preview")
 
 
 class Analyzer:
-    """Scores and explains raw texts. Built once, it serves any number of tables and streams."""
+    """Scores and explains raw texts with one model. Built once, it serves any number of tables and streams.
+
+    Only a single uncalibrated plane over term weights has one coefficient per term to explain a verdict
+    with. Under any other model, ``margin`` and ``known_terms`` are null and there are no ``impacts``.
+    """
 
     def __init__(self, word_lists: WordLists, classifier: ModelSet, top_terms: int = TOP_TERMS):
         match classifier.models:
-            case [LinearModel(members=(plane,)) as model] if model.feature_set == TFIDF:
-                self._plane = plane
+            case [LinearModel(members=(Hyperplane(sigmoid_slope=None, sigmoid_offset=None) as plane,)) as model]:
+                self._plane = plane if model.feature_set == TFIDF else None
+            case [_]:
+                self._plane = None
             case _:
-                raise ValueError("Explanations need a single linear classifier on term weights")
+                raise ValueError("Texts are analyzed with one model at a time")
         self._word_lists = word_lists
+        self._classifier = classifier
         self._vocabulary = classifier.vocabulary
         self._top_terms = top_terms
 
+    @property
+    def needs_join(self) -> bool:
+        """Whether the dictionary or the word vectors are too large to broadcast."""
+        return self._word_lists.needs_join or self._classifier.needs_join
+
     def classify(self, texts: DataFrame) -> DataFrame:
         """Add ``margin``, ``prediction``, ``sentiment`` and ``confidence`` to rows with a ``text``.
 
-        A text without known terms is scored by the intercept alone.
+        A text without known terms is scored as a vector of zeros.
         """
-        return _with_verdict(preprocess(texts, self._word_lists).withColumn("margin", self._margin))
+        tokenized = preprocess(texts, self._word_lists)
+        if self._plane is not None:
+            return _with_margin_verdict(tokenized.withColumn("margin", self._margin))
+        scored = self._classifier.with_probabilities(compute_once(tokenized, "tokens"), *tokenized.columns)
+        probability = F.col("probabilities")[0]
+        verdicts = _with_verdict(scored, predict(probability), confidence(probability))
+        return verdicts.drop("probabilities").withColumn("margin", F.lit(None).cast("double"))
 
     def analyze(self, texts: DataFrame) -> DataFrame:
         """Like ``classify``, but add all ``ANALYSIS_COLUMNS``, and also ``tokens``, ``known_terms`` and ``impacts``.
 
         ``impacts`` lists ``rank``, ``term`` and ``impact`` of the known terms with the largest absolute
-        coefficients. A text without known terms gets a preview of its tokens instead of top terms.
+        coefficients. A text without impacts gets a preview of its tokens instead of top terms.
         """
-        tokenized = compute_once(preprocess(texts, self._word_lists), "tokens")
-        explained = compute_once(tokenized.withColumn("explanation", self._explanation), "explanation")
-        has_terms = F.col("known_terms") > 0
-        return _with_verdict(explained.select(*tokenized.columns, "explanation.*")).withColumns(
+        if self._plane is None:
+            unexplained = {"known_terms": F.lit(None).cast("int"), "impacts": F.array().cast(IMPACTS)}
+            verdicts = self.classify(texts).withColumns(unexplained)
+        else:
+            tokenized = compute_once(preprocess(texts, self._word_lists), "tokens")
+            explained = compute_once(tokenized.withColumn("explanation", self._explanation), "explanation")
+            verdicts = _with_margin_verdict(explained.select(*tokenized.columns, "explanation.*"))
+        has_terms = F.size("impacts") > 0
+        return verdicts.withColumns(
             {
                 "confidence_text": percent_text(F.col("confidence")),
                 "top_terms": F.when(has_terms, F.array_join("impacts.term", ", ")),
@@ -71,7 +95,7 @@ class Analyzer:
         context = self._vocabulary.spark.sparkContext
         shared = context.broadcast((self._vocabulary.terms, self._plane.coefficients, order, np.argsort(order)))
 
-        @F.arrow_udf("margin double, known_terms int, impacts array<struct<rank: int, term: string, impact: double>>")
+        @F.arrow_udf(f"margin double, known_terms int, impacts {IMPACTS}")
         def explain(vectors: pa.Array) -> pa.Array:
             terms, coefficients, strongest_first, place_of_term = shared.value
             batch = SparseBatch(vectors, len(terms))
@@ -89,9 +113,9 @@ class Analyzer:
         return explain(self._vocabulary.weights(F.col("tokens")))
 
 
-def _with_verdict(rows: DataFrame) -> DataFrame:
-    margin = F.col("margin")
-    prediction = margin_prediction(margin)
-    return rows.withColumns(
-        {"prediction": prediction, "sentiment": sentiment_name(prediction), "confidence": margin_confidence(margin)}
-    )
+def _with_margin_verdict(rows: DataFrame) -> DataFrame:
+    return _with_verdict(rows, margin_prediction(F.col("margin")), margin_confidence(F.col("margin")))
+
+
+def _with_verdict(rows: DataFrame, prediction: Column, sureness: Column) -> DataFrame:
+    return rows.withColumns({"prediction": prediction, "sentiment": sentiment_name(prediction), "confidence": sureness})

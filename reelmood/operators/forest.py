@@ -4,8 +4,8 @@ MLlib's own model is a graph of objects that every task must deserialise, which
 for a forest of this size. The table is broadcast as a few flat arrays instead.
 """
 
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +16,28 @@ from pyspark.sql import functions as F
 from reelmood.functions.labels import NEGATIVE, POSITIVE, RANDOM_FOREST, TFIDF, W2V, model_name
 from reelmood.functions.scores import ratio
 from reelmood.functions.vectors import as_matrix
-from reelmood.operators.concurrency import map_concurrently
 from reelmood.operators.frames import collect_if_small
-from reelmood.operators.sampling import SEED
+from reelmood.operators.sampling import SEED, stratified_sample
 from reelmood.operators.training_set import TrainingSet
-from reelmood.sources.scratch import materialize, scratch_folder
+from reelmood.sources.scratch import scratch_folder
 
 TREES = 200
 
 # MLlib's deepest tree.
 MAX_DEPTH = 30
 
-# Candidate thresholds are quantiles. A term is absent from nearly all texts, so its only useful one is presence.
-BINS = {TFIDF: 2, W2V: 16}
+# MLlib takes quantiles as thresholds, and nearly all quantiles of a term's weight are zero. So weights are
+# first sorted into levels that end at these values: absent, light, middling, and above the last, heavy.
+WEIGHT_LEVELS = (0.0, 0.07, 0.14)
+BINS = {TFIDF: len(WEIGHT_LEVELS) + 1, W2V: 32}
 
-# Trees would otherwise grow with the corpus. Up to this many training rows, a leaf may hold a single one.
-MAX_LEAVES_PER_TREE = 50_000
-MAX_BROADCAST_NODES = TREES * 2 * MAX_LEAVES_PER_TREE
+# MLlib holds four bytes for every feature of every training row, and trees grow with the rows.
+MAX_TRAINING_ROWS = 50_000
+MAX_BROADCAST_NODES = 50_000_000
+
+# Bootstrap samples are drawn per partition, so a fixed number of them makes the trees the same on any cluster.
+PARTITIONS = 4
 
-MAX_CONCURRENT_FITS = 4
 DENSE_CELLS_PER_STEP = 1_000_000
 
 
@@ -77,30 +80,39 @@ class ForestModel:
 
 
 def fit_random_forest(
-    training: TrainingSet, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    training: TrainingSet,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    seed: int = SEED,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    partitions: int = PARTITIONS,
 ) -> ForestModel:
-    """Grow each tree on a bootstrap sample of all rows, by Gini impurity among the square root of the features.
+    """Grow each tree on a bootstrap sample of the rows, by Gini impurity among the square root of the features.
 
-    When the rows are too few to occupy the cluster, the trees are shared among concurrent fits.
+    Of more than ``max_training_rows`` labelled rows, a ``stratified_sample`` of that size is used. A tree has
+    fewer than two nodes per row, so this also bounds the model.
     """
-    spark = training.rows.sparkSession
-    rows = materialize(training.for_mllib(), "forest-input").coalesce(training.useful_tasks)
-    fits = max(1, min(spark.sparkContext.defaultParallelism // training.useful_tasks, MAX_CONCURRENT_FITS, trees))
-
-    def grow(share: int) -> DataFrame:
-        estimator = RandomForestClassifier(
-            numTrees=len(range(share, trees, fits)),
-            maxDepth=max_depth,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            maxBins=BINS[training.feature_set],
-            minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
-            cacheNodeIds=True,
-            seed=seed + share,
-        )
-        return node_table(spark, estimator.fit(rows)).withColumn("tree", F.col("tree") * fits + share)
-
-    nodes = reduce(DataFrame.unionByName, map_concurrently(spark, grow, range(fits)))
+    if 2 * trees * min(training.size, max_training_rows) > MAX_BROADCAST_NODES:
+        raise ValueError(f"The forest could exceed {MAX_BROADCAST_NODES} nodes; lower max_training_rows or trees")
+    rows, on_terms = training.rows, training.feature_set == TFIDF
+    if training.size > max_training_rows:
+        rows = stratified_sample(rows, max_training_rows, training.size, seed)
+    if on_terms:
+        rows = rows.withColumn(TFIDF, F.col(TFIDF).withField("values", F.transform(f"{TFIDF}.values", _weight_level)))
+    rows = rows.repartition(partitions, "review_id").sortWithinPartitions("review_id")
+
+    estimator = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=max_depth,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        maxBins=BINS[training.feature_set],
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    nodes = node_table(rows.sparkSession, estimator.fit(replace(training, rows=rows).for_mllib()))
+    if on_terms:
+        nodes = nodes.withColumn("threshold", F.get(F.lit(list(WEIGHT_LEVELS)), F.col("threshold").cast("int")))
     return ForestModel(model_name(training.feature_set, RANDOM_FOREST), training.feature_set, training.width, nodes)
 
 
@@ -120,6 +132,10 @@ def node_table(spark: SparkSession, forest: RandomForestClassificationModel) ->
     )
 
 
+def _weight_level(weight: Column) -> Column:
+    return sum((weight > end).cast("double") for end in WEIGHT_LEVELS)
+
+
 def _mean_leaf_share(matrix: np.ndarray, nodes: dict[str, np.ndarray]) -> np.ndarray:
     """Walk every row down every tree, a level at a time."""
     trees = len(nodes["roots"])

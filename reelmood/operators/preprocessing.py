@@ -21,6 +21,7 @@ from reelmood.functions.text import (
 from reelmood.operators.frames import collect_if_small
 from reelmood.operators.lemmas import lemma_of, lemmatize
 from reelmood.operators.word_joins import join_words, with_row_keys
+from reelmood.sources.default_word_lists import default_word_tables
 from reelmood.sources.scratch import materialize
 from reelmood.sources.tables import read_table
 
@@ -45,6 +46,16 @@ class WordLists:
     def read(cls, spark: SparkSession, data_dir: str) -> "WordLists":
         return cls(*(read_table(spark, data_dir, name) for name in ("stop_words", "noun_lexicon", "noun_exceptions")))
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> "WordLists":
+        """A built-in English stop list and a small dictionary of common nouns."""
+        return cls(*default_word_tables(spark))
+
+    @property
+    def needs_join(self) -> bool:
+        """Whether the dictionary is too large to broadcast."""
+        return self.broadcast is None
+
     def stop_list(self, name: str = "english") -> frozenset[str]:
         """The words of one stop list."""
         listed = collect_if_small(self.stop_words.where(F.col("list_name") == name).select("word"), MAX_STOP_WORDS)
@@ -64,19 +75,20 @@ class WordLists:
         return entries.sparkSession.sparkContext.broadcast((self.stop_list(), nouns, irregular))
 
 
-def preprocess(texts: DataFrame, word_lists: WordLists) -> DataFrame:
+def preprocess(texts: DataFrame, word_lists: WordLists, letters: Column | None = None) -> DataFrame:
     """Add ``tokens`` and the space-joined ``clean_text`` to rows with a ``text``; null text has no tokens.
 
     With a dictionary that fits a broadcast this is one pass without a shuffle, and works on streams.
-    A larger dictionary is joined instead.
+    A larger dictionary is joined instead. Rows that already have their ``bare_letters`` can pass them as ``letters``.
     """
-    add_tokens = _tokens_by_join if word_lists.broadcast is None else _tokens_by_lookup
-    return add_tokens(texts, word_lists).withColumn("clean_text", F.array_join("tokens", " "))
+    letters = bare_letters(F.col("text")) if letters is None else letters
+    add_tokens = _tokens_by_join if word_lists.needs_join else _tokens_by_lookup
+    return add_tokens(texts, word_lists, letters).withColumn("clean_text", F.array_join("tokens", " "))
 
 
-def kept_words(word_lists: WordLists) -> Column:
-    """The words of the column ``text`` that become tokens, before they are lemmatised."""
-    return remove_stopwords(tokenize(bare_letters(F.col("text"))), word_lists.stop_list())
+def kept_words(letters: Column, word_lists: WordLists) -> Column:
+    """The words in a text's ``bare_letters`` that become tokens, before they are lemmatised."""
+    return remove_stopwords(tokenize(letters), word_lists.stop_list())
 
 
 def text_lengths(tokenized: DataFrame) -> DataFrame:
@@ -91,7 +103,7 @@ def text_lengths(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def _tokens_by_lookup(texts: DataFrame, word_lists: WordLists) -> DataFrame:
+def _tokens_by_lookup(texts: DataFrame, word_lists: WordLists, letters: Column) -> DataFrame:
     """Spark has no hashed lookup inside an array, so each batch's different words are looked up in Arrow."""
     shared = word_lists.broadcast
 
@@ -109,11 +121,11 @@ def _tokens_by_lookup(texts: DataFrame, word_lists: WordLists) -> DataFrame:
         tokens = pa.array(map(tokens_of, coded.dictionary.to_pylist()), pa.list_(pa.string())).take(coded.indices)
         return group_into_lists(tokens.flatten(), row_numbers(words)[row_numbers(tokens)], len(cleaned))
 
-    return texts.withColumn("tokens", look_up_tokens(bare_letters(F.col("text"))))
+    return texts.withColumn("tokens", look_up_tokens(letters))
 
 
-def _tokens_by_join(texts: DataFrame, word_lists: WordLists) -> DataFrame:
-    keyed = with_row_keys(texts.withColumn("kept_words", kept_words(word_lists)))
+def _tokens_by_join(texts: DataFrame, word_lists: WordLists, letters: Column) -> DataFrame:
+    keyed = with_row_keys(texts.withColumn("kept_words", kept_words(letters, word_lists)))
     occurrences = keyed.select("row_key", F.posexplode("kept_words").alias("position", "word"))
     lemmas = lemmatize(occurrences.select("word").distinct(), word_lists.lexicon, word_lists.exceptions)
     tokens = (

@@ -1,11 +1,10 @@
 """Repeatable splits, folds and samples. They depend on ids alone, never on row order or file layout."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import is_labelled
+from reelmood.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -14,36 +13,49 @@ TRAIN, TEST = "train", "test"
 
 # A class is ranked in ranges of digests that share their leading digits. Four digits give 65,536 ranges,
 # which bounds the table of their offsets.
-MIN_RANGE_DIGITS, MAX_RANGE_DIGITS = 2, 4
-ROWS_PER_RANGE = 100_000
+RANGE_DIGITS = 4
 
 
 def stratified_split(reviews: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """The labelled reviews with ``split``: the first ``test_share`` of each class in digest order are 'test'.
+    """The labelled reviews with ``split``: the first ``test_share`` of each class in digest order are 'test'."""
+    labelled = reviews.where(is_labelled(F.col("label")))
+    held_out = _is_among_first(labelled, _test_quota(test_share), seed)
+    return labelled.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
+
 
-    Only the last test review of each class is searched for, using ids and labels alone. The split is
-    then a comparison within each row, so texts are never shuffled.
+def deal_folds(reviews: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """``review_id``, ``label``, the ``split`` of ``stratified_split``, and ``fold`` for each labelled review.
+
+    Each class's training reviews are dealt out in turn, in digest order; test reviews have no fold.
     """
-    labelled = reviews.where(is_labelled(F.col("label")))
-    quota = F.round(F.col("class_size") * test_share)
-    ids = _with_digests(labelled.select("review_id", "label"), seed)
-    border_ranges = _range_offsets(ids).where(
-        (F.col("range_start") < quota) & (quota <= F.col("range_start") + F.col("range_size"))
+    ids = _with_digests(reviews.where(is_labelled(F.col("label"))), seed)
+    place = F.col("position") - _test_quota(test_share)
+    return _with_positions(ids, _range_offsets(ids)).select(
+        "review_id",
+        "label",
+        F.when(place < 0, TEST).otherwise(TRAIN).alias("split"),
+        F.when(place >= 0, place % folds).cast("int").alias("fold"),
     )
-    last_test_reviews = _with_positions(ids, border_ranges).where(F.col("position") == quota - 1)
-    place = F.struct(_digest(seed), "review_id")
-    held_out = F.lit(False)
-    for label, digest, review_id in last_test_reviews.select("label", "digest", "review_id").collect():
-        border = F.struct(F.lit(digest), F.lit(review_id).cast("bigint").alias("review_id"))
-        held_out |= (F.col("label") == label) & (place <= border)
-    return labelled.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
-def deal_folds(training: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: each class's reviews are dealt out in turn, in digest order."""
-    rows = _with_digests(training, seed)
-    numbered = _with_positions(rows, _range_offsets(rows))
-    return numbered.select(*training.columns, (F.col("position") % folds).cast("int").alias("fold"))
+def with_folds(reviews: DataFrame) -> DataFrame:
+    """Add ``split`` and ``fold`` from ``deal_folds``; both are null for unlabelled reviews.
+
+    Spark broadcasts the stored folds if their size allows, and shuffles the reviews otherwise. So this
+    belongs before tokens and features are made.
+    """
+    return reviews.join(materialize(deal_folds(reviews).drop("label"), "folds"), "review_id", "left")
+
+
+def stratified_sample(labelled: DataFrame, size: int, total: int, seed: int = SEED) -> DataFrame:
+    """At most ``size`` of ``total`` labelled reviews, with each class's share rounded down but never to nothing.
+
+    They are the first of each class in a digest order that is unrelated to the split.
+    """
+    if size < 2:
+        raise ValueError("A sample of both classes needs at least two reviews")
+    quota = F.greatest(F.floor(F.col("class_size") * size / total), F.lit(1))
+    return labelled.where(_is_among_first(labelled, quota, f"stratified:{seed}"))
 
 
 def sample_rows(reviews: DataFrame, size: int = 500, seed: int = SEED) -> DataFrame:
@@ -57,15 +69,37 @@ def sample_rows(reviews: DataFrame, size: int = 500, seed: int = SEED) -> DataFr
     return reviews.where(draw <= threshold).orderBy(draw, "review_id").limit(size)
 
 
-def _digest(seed: int) -> Column:
+def _test_quota(test_share: float) -> Column:
+    return F.round(F.col("class_size") * test_share).cast("long")
+
+
+def _is_among_first(labelled: DataFrame, quota: Column, seed: int | str) -> Column:
+    """Whether a review is one of the first ``quota`` of its class in digest order.
+
+    Only the last of those is searched for, using ids and labels alone. The answer is then a comparison
+    within each row, so texts are never shuffled.
+    """
+    ids = _with_digests(labelled, seed)
+    border_ranges = _range_offsets(ids).where(
+        (F.col("range_start") < quota) & (quota <= F.col("range_start") + F.col("range_size"))
+    )
+    last_reviews = _with_positions(ids, border_ranges).where(F.col("position") == quota - 1)
+    place = F.struct(_digest(seed), "review_id")
+    is_among = F.lit(False)
+    for label, digest, review_id in last_reviews.select("label", "digest", "review_id").collect():
+        border = F.struct(F.lit(digest), F.lit(review_id).cast("bigint").alias("review_id"))
+        is_among |= (F.col("label") == label) & (place <= border)
+    return is_among
+
+
+def _digest(seed: int | str) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("review_id").cast("string")))
 
 
-def _with_digests(rows: DataFrame, seed: int) -> DataFrame:
-    """Add each review's ``digest`` and the ``range`` that it lies in; more rows get narrower ranges."""
-    digits = math.ceil(math.log(1 + rows.count() / ROWS_PER_RANGE, 16))
-    leading = F.substring("digest", 1, min(max(digits, MIN_RANGE_DIGITS), MAX_RANGE_DIGITS))
-    return rows.withColumn("digest", _digest(seed)).withColumn("range", leading)
+def _with_digests(rows: DataFrame, seed: int | str) -> DataFrame:
+    """Each review's id, label, ``digest`` and the ``range`` that this lies in."""
+    digests = rows.select("review_id", "label", _digest(seed).alias("digest"))
+    return digests.withColumn("range", F.substring("digest", 1, RANGE_DIGITS))
 
 
 def _range_offsets(rows: DataFrame) -> DataFrame:

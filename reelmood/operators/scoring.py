@@ -42,6 +42,11 @@ class ModelSet:
     def vocabulary(self) -> Vocabulary | None:
         return next((features for features in self.features if features.feature_set == TFIDF), None)
 
+    @property
+    def needs_join(self) -> bool:
+        """Whether any features come from a table that is too large to broadcast."""
+        return any(features.needs_join for features in self.features)
+
     def only(self, name: str) -> "ModelSet":
         """The named model with the features that it needs."""
         (model,) = (model for model in self.models if model.name == name)
@@ -59,7 +64,7 @@ class ModelSet:
 
     def with_probabilities(self, tokenized: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep``, and ``probabilities``: an array with each model's probability of the positive class."""
-        rows, probabilities = tokenized.select(*keep, "tokens"), {}
+        rows, probabilities = tokenized.select(*dict.fromkeys([*keep, "tokens"])), {}
         if len(self.features) > 1:
             rows = compute_once(rows, "tokens")
         for features in self.features:

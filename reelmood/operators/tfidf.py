@@ -23,6 +23,7 @@ class Vocabulary:
     """Feature terms with their ``idf``, read once from a table and broadcast for weighting texts."""
 
     feature_set = TFIDF
+    needs_join = False
 
     def __init__(self, terms: DataFrame):
         table = collect_if_small(terms, MAX_VOCABULARY_SIZE)

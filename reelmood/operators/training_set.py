@@ -17,12 +17,13 @@ MIN_ROWS_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Reviews with ``review_id``, ``label`` and a feature column named ``feature_set``, ``width`` features wide."""
+    """Reviews with ``review_id``, ``label``, any ``fold``, and ``width`` features in the column ``feature_set``."""
 
     rows: DataFrame
     feature_set: str
     width: int
     class_sizes: dict[int, int]
+    is_stored: bool = False
 
     @classmethod
     def of(cls, tokenized: DataFrame, features: Vocabulary | WordVectors) -> "TrainingSet":
@@ -31,7 +32,8 @@ class TrainingSet:
         for label, name in CLASS_NAMES.items():
             if label not in class_sizes:
                 raise ValueError(f"Cannot train a classifier: there is no {name} training review (label {label})")
-        rows = features.transform(tokenized).select("review_id", "label", features.feature_set)
+        keys = [name for name in ("review_id", "label", "fold") if name in tokenized.columns]
+        rows = features.transform(tokenized).select(*keys, features.feature_set)
         return cls(rows, features.feature_set, features.width, class_sizes)
 
     @property
@@ -44,8 +46,8 @@ class TrainingSet:
         return max(2, math.ceil(self.size / MIN_ROWS_PER_TASK))
 
     def stored(self) -> "TrainingSet":
-        """The same rows with their features computed once, for several fits."""
-        return replace(self, rows=materialize(self.rows, "features"))
+        """The same rows with their features computed once, for several passes or fits."""
+        return self if self.is_stored else replace(self, rows=materialize(self.rows, "features"), is_stored=True)
 
     def for_mllib(self) -> DataFrame:
         """The columns ``label`` and ``features`` that MLlib's estimators expect."""

@@ -29,14 +29,14 @@ class WordVectors:
         words, shortest, self.width = self.table.agg(F.count("*"), F.min(size), F.max(size)).first()
         if not words or shortest != self.width:
             raise ValueError("The word vectors are missing or differ in length")
-        self._fits_broadcast = words * self.width <= max_broadcast_values
+        self.needs_join = words * self.width > max_broadcast_values
 
     def transform(self, tokenized: DataFrame) -> DataFrame:
         """Add ``known_tokens``, the number of tokens that have a vector, and their mean vector ``w2v``.
 
         Unknown tokens do not dilute the mean, as they would in MLlib. Without known tokens it is all zeros.
         """
-        return self._pool_by_lookup(tokenized) if self._fits_broadcast else self._pool_by_join(tokenized)
+        return self._pool_by_join(tokenized) if self.needs_join else self._pool_by_lookup(tokenized)
 
     @cached_property
     def _broadcast(self):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.labels import DEFAULT_MODEL, is_labelled
 from reelmood.operators.explanation import Analyzer
 from reelmood.operators.preprocessing import WordLists, preprocess
-from reelmood.operators.sampling import TEST, TRAIN, stratified_split
+from reelmood.operators.sampling import TEST, TRAIN, stratified_split, with_folds
 from reelmood.operators.submissions import reject_blank
 from reelmood.sources.model_store import load_models
 from reelmood.sources.scratch import materialize
@@ -26,19 +26,20 @@ def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_texts(spark, data_dir, "reviews").where(is_labelled(F.col("label")))
 
 
-def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled reviews as ``review_id``, ``label``, ``split`` and ``tokens``."""
-    reviews = spread(stratified_split(read_table(spark, data_dir, "reviews")))
-    return tokenized(reviews, data_dir).select("review_id", "label", "split", "tokens")
+def split_reviews(spark: SparkSession, data_dir: str, folds: bool = False) -> DataFrame:
+    """The labelled reviews as ``review_id``, ``label``, ``split`` and ``tokens``, and if asked for, ``fold``."""
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "label", "text")
+    split = with_folds(reviews).where(is_labelled(F.col("label"))) if folds else stratified_split(reviews)
+    return tokenized(spread(split, reviews), data_dir).drop("text", "clean_text")
 
 
-def training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_reviews(spark, data_dir).where(F.col("split") == TRAIN)
+def training_reviews(spark: SparkSession, data_dir: str, folds: bool = False) -> DataFrame:
+    return split_reviews(spark, data_dir, folds).where(F.col("split") == TRAIN)
 
 
-def training_and_test_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def training_and_test_reviews(spark: SparkSession, data_dir: str, folds: bool = False) -> tuple[DataFrame, DataFrame]:
     """Both sides of the split, tokenized once and stored for any number of passes."""
-    stored = materialize(split_reviews(spark, data_dir), "tokens")
+    stored = materialize(split_reviews(spark, data_dir, folds), "tokens")
     return stored.where(F.col("split") == TRAIN), stored.where(F.col("split") == TEST)
 
 
@@ -47,6 +48,18 @@ def accepted_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_blank(read_texts(spark, data_dir, "submissions"))
 
 
-def load_analyzer(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Analyzer:
-    """The saved default model, ready to score and explain raw texts."""
-    return Analyzer(WordLists.read(spark, data_dir), load_models(spark, model_dir or data_dir, DEFAULT_MODEL))
+def load_word_lists(spark: SparkSession, data_dir: str, default_word_lists: bool = False) -> WordLists:
+    """The word lists in ``data_dir``, or on request the built-in ones. A missing table is never replaced."""
+    return WordLists.default(spark) if default_word_lists else WordLists.read(spark, data_dir)
+
+
+def load_analyzer(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model: str = DEFAULT_MODEL,
+    default_word_lists: bool = False,
+) -> Analyzer:
+    """A saved model, ready to score and explain raw texts."""
+    word_lists = load_word_lists(spark, data_dir, default_word_lists)
+    return Analyzer(word_lists, load_models(spark, model_dir or data_dir, model))

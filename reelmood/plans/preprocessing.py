@@ -17,7 +17,7 @@ from reelmood.functions.text import (
 )
 from reelmood.operators.lemmas import lemmatize
 from reelmood.operators.preprocessing import WordLists, kept_words, preprocess, text_lengths
-from reelmood.plans.inputs import tokenized_reviews
+from reelmood.plans.inputs import load_word_lists, tokenized_reviews
 from reelmood.sources.tables import read_texts
 
 
@@ -40,14 +40,15 @@ def review_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every kept word of the corpus to its noun base form."""
     word_lists = WordLists.read(spark, data_dir)
-    words = read_texts(spark, data_dir, "reviews").select(F.explode(kept_words(word_lists)).alias("word"))
+    word = F.explode(kept_words(bare_letters(F.col("text")), word_lists)).alias("word")
+    words = read_texts(spark, data_dir, "reviews").select(word)
     counts = words.groupBy("word").agg(F.count("*").alias("occurrences"))
     return lemmatize(counts, word_lists.lexicon, word_lists.exceptions).select("word", "lemma", "occurrences")
 
 
-def preprocess_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def preprocess_corpus(spark: SparkSession, data_dir: str, default_word_lists: bool = False) -> DataFrame:
     """Turn every review into its clean text, the input of all features and word counts."""
-    reviews = tokenized_reviews(spark, data_dir)
+    reviews = preprocess(read_texts(spark, data_dir, "reviews"), load_word_lists(spark, data_dir, default_word_lists))
     return reviews.select("review_id", "label", "clean_text", F.size("tokens").alias("token_count"))
 
 
@@ -79,7 +80,7 @@ def cleaning_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per class the words that each step removes or changes, and the reviews that end up empty."""
     word_lists = WordLists.read(spark, data_dir)
-    reviews = _with_words(preprocess(read_texts(spark, data_dir, "reviews"), word_lists), word_lists)
+    reviews = preprocess(_with_words(read_texts(spark, data_dir, "reviews"), word_lists), word_lists, F.col("letters"))
     per_review = {
         "raw_words": F.coalesce(raw_word_count(F.col("text")), F.lit(0)),
         "cleaned_words": F.size("words"),
@@ -108,5 +109,5 @@ def preprocessing_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_words(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
-    split = reviews.withColumn("words", tokenize(bare_letters(F.col("text"))))
+    split = reviews.withColumn("letters", bare_letters(F.col("text"))).withColumn("words", tokenize(F.col("letters")))
     return split.withColumn("kept", remove_stopwords(F.col("words"), word_lists.stop_list()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import NEGATIVE, POSITIVE, SVM, TFIDF, model_name, sentiment_name
+from reelmood.functions.labels import DEFAULT_MODEL, NEGATIVE, POSITIVE, SVM, TFIDF, model_name, sentiment_name
 from reelmood.functions.scores import margin_confidence, margin_prediction
 from reelmood.operators.explanation import ANALYSIS_COLUMNS, TOP_TERMS
 from reelmood.operators.frames import unnest
@@ -30,13 +30,19 @@ def validate_submissions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def analyze_submissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    model: str = DEFAULT_MODEL,
+    default_word_lists: bool = False,
 ) -> DataFrame:
-    """Classify each submission with the default model, giving its confidence and its most influential terms.
+    """Classify each submission with a saved model, giving its confidence and its most influential terms.
 
+    A model without a coefficient per term gives a preview of the tokens instead of those terms.
     The results go to ``<output_dir>/analyses``, and null or blank submissions to ``<output_dir>/refused``.
     """
-    analyzer = load_analyzer(spark, data_dir, model_dir)
+    analyzer = load_analyzer(spark, data_dir, model_dir, model, default_word_lists)
     output_dir = output_folder(spark, output_dir)
     publish_table(refusals(validate(read_table(spark, data_dir, "submissions"))), f"{output_dir}/refused")
     analyzed = analyzer.analyze(accepted_deliveries(spark, data_dir))

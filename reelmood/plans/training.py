@@ -4,27 +4,35 @@ Each saves its classifier with its features under ``<output_dir>/models``, which
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import W2V
 from reelmood.operators.comparison import evaluate, fit_contenders
-from reelmood.operators.forest import fit_random_forest
+from reelmood.operators.forest import MAX_TRAINING_ROWS, fit_random_forest
 from reelmood.operators.logistic import fit_logistic_regression
 from reelmood.operators.metrics import CELLS, MODEL_KEYS, SCORES, scored_rows
 from reelmood.operators.naive_bayes import ClassSums, fit_naive_bayes
-from reelmood.operators.preprocessing import WordLists, preprocess, text_lengths
+from reelmood.operators.preprocessing import preprocess, text_lengths
 from reelmood.operators.profile import corpus_profile
-from reelmood.operators.sampling import TEST, TRAIN, stratified_split
+from reelmood.operators.sampling import TEST, TRAIN, with_folds
 from reelmood.operators.scoring import Model, ModelSet
 from reelmood.operators.submissions import once_each
 from reelmood.operators.svm import fit_calibrated_svm, fit_linear_svm
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
+from reelmood.operators.word2vec import MIN_COUNT, PARTITIONS
 from reelmood.operators.word_vectors import WordVectors
 from reelmood.plans.corpus import ingest_corpus, store_sample
-from reelmood.plans.inputs import accepted_deliveries, load_analyzer, training_and_test_reviews, training_reviews
+from reelmood.plans.inputs import (
+    accepted_deliveries,
+    load_analyzer,
+    load_word_lists,
+    training_and_test_reviews,
+    training_reviews,
+)
 from reelmood.sources.folders import new_version
 from reelmood.sources.json_reports import write_evaluation, write_profile
 from reelmood.sources.model_store import load_features, read_coefficients, save_models
@@ -35,26 +43,35 @@ Fit = Callable[[TrainingSet], Model]
 
 
 def train_and_compare_models(
-    spark: SparkSession, data_dir: str, source_dir: str, output_dir: str | None = None, source_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str,
+    output_dir: str | None = None,
+    source_format: str = "parquet",
+    default_word_lists: bool = False,
+    min_count: int = MIN_COUNT,
+    vector_partitions: int = PARTITIONS,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Run the whole training: from the source's splits to seven saved and ranked models.
 
     ``output_dir`` receives ``corpus``, ``sample``, ``models`` and ``reports``. After a stop, a run with
-    the same ``output_dir`` starts from the stored corpus.
+    the same ``output_dir`` starts from the stored corpus. That is also what the profile describes, so empty
+    texts, which are stored as nulls, do not count towards its mean lengths.
     """
     output_dir = output_folder(spark, output_dir)
-    word_lists = WordLists.read(spark, data_dir)
+    word_lists = load_word_lists(spark, data_dir, default_word_lists)
     corpus = ingest_corpus(spark, source_dir, output_dir, source_format)
     store_sample(corpus, word_lists, f"{output_dir}/sample")
 
-    measured = materialize(text_lengths(preprocess(spread(corpus), word_lists)).drop("text", "clean_text"), "tokens")
-    split = stratified_split(measured.select("review_id", "label", "tokens"))
-    model_set = fit_contenders(split.where(F.col("split") == TRAIN))
+    reviews = preprocess(spread(with_folds(corpus), corpus), word_lists)
+    measured = materialize(text_lengths(reviews).drop("text", "clean_text"), "tokens")
+    model_set = fit_contenders(measured.where(F.col("split") == TRAIN), min_count, vector_partitions, max_training_rows)
     save_models(model_set, f"{output_dir}/models")
 
     with new_version(spark, f"{output_dir}/reports") as folder:
         write_profile(corpus_profile(measured), folder)
-        scores = write_evaluation(evaluate(model_set, split.where(F.col("split") == TEST)), folder)
+        scores = write_evaluation(evaluate(model_set, measured.where(F.col("split") == TEST)), folder)
     return scores.select(*MODEL_KEYS, scored_rows().alias("test_rows"), *CELLS, *SCORES, "is_best")
 
 
@@ -101,9 +118,12 @@ def calibrated_svm_holdout(spark: SparkSession, data_dir: str, output_dir: str |
     return _classify_held_out(spark, data_dir, output_dir, fit_calibrated_svm)
 
 
-def random_forest_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def random_forest_holdout(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Classify the held-out reviews with a random forest on term weights."""
-    return _classify_held_out(spark, data_dir, output_dir, fit_random_forest)
+    fit = partial(fit_random_forest, max_training_rows=max_training_rows)
+    return _classify_held_out(spark, data_dir, output_dir, fit)
 
 
 def word_vector_logistic_holdout(
@@ -123,11 +143,16 @@ def word_vector_svm_holdout(
 
 
 def word_vector_forest_holdout(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Classify the held-out reviews with a random forest on the means of saved word vectors."""
     vectors = load_features(spark, model_dir or data_dir, W2V)
-    return _classify_held_out(spark, data_dir, output_dir, fit_random_forest, vectors)
+    fit = partial(fit_random_forest, max_training_rows=max_training_rows)
+    return _classify_held_out(spark, data_dir, output_dir, fit, vectors)
 
 
 def _model_path(spark: SparkSession, output_dir: str | None) -> str:
@@ -152,6 +177,6 @@ def _fit_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None
 def _classify_held_out(
     spark: SparkSession, data_dir: str, output_dir: str | None, fit: Fit, word_vectors: WordVectors | None = None
 ) -> DataFrame:
-    training, test = training_and_test_reviews(spark, data_dir)
+    training, test = training_and_test_reviews(spark, data_dir, folds=fit is fit_calibrated_svm)
     classifier = _fit_and_save(training, _model_path(spark, output_dir), fit, word_vectors)
     return classifier.score(test, "review_id", "label").select("review_id", "label", "prediction", "confidence")

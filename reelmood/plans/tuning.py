@@ -13,7 +13,7 @@ from reelmood.operators.concurrency import map_concurrently
 from reelmood.operators.logistic import fit_logistic_regression
 from reelmood.operators.metrics import CELLS, accuracy, correct_rows, mark_best, scored_rows, weighted_scores
 from reelmood.operators.naive_bayes import ClassSums, fit_naive_bayes
-from reelmood.operators.sampling import FOLDS, deal_folds
+from reelmood.operators.sampling import FOLDS
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
@@ -66,7 +66,7 @@ def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> Da
 
     Each fold gets a vocabulary of its own, so nothing leaks from the reviews that it is judged on.
     """
-    dealt = materialize(deal_folds(training_reviews(spark, data_dir)), "folds")
+    dealt = materialize(training_reviews(spark, data_dir, folds=True), "tokens")
 
     def try_fold(fold: int) -> DataFrame:
         others, own = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)

@@ -39,7 +39,10 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan. One with enough partitions is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of the rows of a small scan. One with enough partitions is not shuffled.
+
+    If the rows went through a join, name their ``scan``: asking a join for its partitions would run it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if (rows if scan is None else scan).rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -89,13 +89,19 @@ def test_splitting_off_hot_words_changes_no_join_result(spark):
     assert rows_of(join_words(occurrences, table, hot_words=2)) == rows_of(occurrences.join(table, "word"))
 
 
-@pytest.mark.parametrize("max_skip_gram_words", [100, 10], ids=["all trained", "rare words from contexts"])
-def test_words_of_one_topic_get_similar_vectors(spark, max_skip_gram_words):
+def test_equally_frequent_words_are_all_trained_or_refused(spark):
+    sentences = token_lists(spark, [" ".join(f"word{number}" for number in range(12))] * 3)
+    assert learn_word_vectors(sentences, dimensions=4, epochs=1, partitions=1, max_values=48).count() == 12
+    with pytest.raises(ValueError, match="12 words .* raise min_count"):
+        learn_word_vectors(sentences, dimensions=4, max_values=47)
+
+
+def test_words_of_one_topic_get_similar_vectors(spark):
     rng = random.Random(4)
     texts = [" ".join(f"{topic}{rng.randrange(5)}" for _ in range(12)) for topic in "ab" * 150]
     texts += ["a1 a2 arare a3", "b1 brare b2", "alone"] * 3 + ["twice twice", ""]
     sentences = token_lists(spark, texts)
-    learned = learn_word_vectors(sentences, dimensions=16, epochs=3, max_skip_gram_words=max_skip_gram_words).collect()
+    learned = learn_word_vectors(sentences, dimensions=16, epochs=3).collect()
 
     counts = Counter(" ".join(texts).split())
     assert sorted(row[:2] for row in learned) == sorted((word, n) for word, n in counts.items() if n >= 3)

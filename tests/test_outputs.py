@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelmood import cli
@@ -11,7 +12,7 @@ from reelmood.plans import evaluation, profiling, profiling_sql, reports, report
 from reelmood.sources.folders import read_published, require_version
 from reelmood.sources.json_reports import BEST_MODEL, PROFILE
 from reelmood.sources.tables import read_table, table_path
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_odd_tables, write_table
 from tests.support import assert_matches_sql, read_json, rows_of
 
 
@@ -53,6 +54,11 @@ def test_evaluations_replace_each_other_and_feed_the_dashboard(spark, odd_dir, d
     assert rows_of(history) == [(1, *winners[0]), (2, *winners[1])]
 
 
+def test_scoring_with_the_best_model_records_the_choice(spark, odd_dir, tmp_path):
+    (used,) = {row.model for row in scoring.score_with_best_model(spark, odd_dir, tmp_path).collect()}
+    assert read_json(require_version(spark, tmp_path / "evaluation"), BEST_MODEL)["best_model"] == used
+
+
 def test_profile_report_lists_words_in_rank_order(spark, data_dir, tmp_path):
     profiling.profile_corpus(spark, data_dir, tmp_path)
     profile = read_json(require_version(spark, tmp_path / "profile"), PROFILE)
@@ -95,6 +101,21 @@ def test_command_line_runs_a_stream(spark, odd_dir, tmp_path):
     assert run_command(spark, "stream_corpus_statistics", *folders).first().total_reviews == reviews.count()
 
 
+def test_built_in_word_lists_are_used_on_request_only(spark, tmp_path):
+    write_table(tmp_path, "reviews", [(1, None, "train", "The children would not watch these movies, or zebras!", 0)])
+    with pytest.raises(AnalysisException, match="stop_words"):
+        run_command(spark, "preprocess_corpus", "--data-dir", tmp_path)
+    result = run_command(spark, "preprocess_corpus", "--data-dir", tmp_path, "--default-word-lists")
+    assert rows_of(result) == [(1, 0, "child would watch movie zebras", 5)]
+
+
+def test_a_stored_sample_is_browsed_without_the_corpus(spark, odd_dir, tmp_path):
+    exported = run_command(spark, "export_review_sample", "--data-dir", odd_dir, "--output-dir", tmp_path)
+    browsed = run_command(spark, "browse_review_sample", "--run-dir", tmp_path)
+    assert rows_of(browsed) == rows_of(exported)
+    assert all(f"{tmp_path}/sample/" in file for file in browsed.inputFiles())
+
+
 def test_command_line_lists_jobs_but_not_helpers():
     listing = cli.build_parser().format_help()
     assert "train_and_compare_models" in listing and "stream_top_words" in listing

@@ -1,10 +1,12 @@
 """Properties of the physical plans on which the jobs' cost at scale depends."""
 
+import re
+
 import pytest
 
 from reelmood.operators.preprocessing import preprocess
 from reelmood.operators.sampling import stratified_split
-from reelmood.plans import evaluation, features, preprocessing, profiling, reports, scoring
+from reelmood.plans import corpus, evaluation, features, preprocessing, profiling, reports, scoring, training, tuning
 from reelmood.sources.model_store import load_models
 from reelmood.sources.tables import read_table, spread
 
@@ -23,6 +25,7 @@ def plan_of(capsys):
     [
         preprocessing.preprocess_corpus,
         preprocessing.review_words,
+        preprocessing.preprocessing_losses,
         features.review_term_counts,
         features.review_vectors,
         features.vocabulary_coverage_by_day,
@@ -46,6 +49,27 @@ def test_splitting_scoring_and_explaining_do_not_shuffle(spark, odd_dir, plan_of
     assert "Exchange" not in plan_of(load_models(spark, odd_dir).score(preprocess(reviews, word_lists), "split"))
 
 
+@pytest.mark.parametrize(
+    "job", [training.calibrated_svm_holdout, training.word_vector_svm_holdout, tuning.cross_validate_logistic_regression]
+)
+def test_folds_move_neither_tokens_nor_features(spark, odd_dir, job):
+    def plans_so_far() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    earlier = plans_so_far()
+    job(spark, odd_dir).collect()
+    plans = "".join(plan for number, plan in plans_so_far().items() if number not in earlier)
+    moved = re.findall(r"\(\d+\) (?:Exchange|Sort|Window)\b.*\nInput \[\d+\]: (.*)", plans)
+    assert any("digest#" in columns for columns in moved)
+    assert not [columns for columns in moved if re.search(r"\b(tokens|tfidf|w2v)#", columns)]
+
+
+def test_splitting_into_folds_reads_the_ids_twice(spark, odd_dir, plan_of):
+    assert plan_of(corpus.split_corpus(spark, odd_dir)).count("FileScan") == 2
+
+
 def test_only_a_small_scan_is_spread(spark, plan_of):
     assert "Exchange" in plan_of(spread(spark.range(100, numPartitions=1)))
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=64)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmood.operators import sampling
-from reelmood.operators.sampling import deal_folds, sample_rows, stratified_split
+from reelmood.operators.sampling import deal_folds, sample_rows, stratified_sample, stratified_split, with_folds
 from reelmood.plans import corpus, preprocessing_sql
 from reelmood.sources.tables import read_table
 from tests.support import query_tables, rows_of
@@ -19,7 +19,7 @@ def reviews_of(spark, labels):
 
 @pytest.mark.parametrize(("negatives", "positives", "range_digits"), [(0, 2, 4), (3, 7, 4), (8, 1, 4), (333, 1502, 1)])
 def test_split_and_folds_follow_digest_order(spark, monkeypatch, negatives, positives, range_digits):
-    monkeypatch.setattr(sampling, "MIN_RANGE_DIGITS", range_digits)
+    monkeypatch.setattr(sampling, "RANGE_DIGITS", range_digits)
     labels = [0] * negatives + [1] * positives + [None, -1]
     test_ids, folds = set(), {}
     for label in (0, 1):
@@ -29,9 +29,20 @@ def test_split_and_folds_follow_digest_order(spark, monkeypatch, negatives, posi
         test_ids |= set(members[:quota])
         folds |= {key: place % 3 for place, key in enumerate(members[quota:])}
 
-    split = stratified_split(reviews_of(spark, labels).repartition(5))
-    assert {row.review_id for row in split.where("split = 'test'").collect()} == test_ids
-    assert {row.review_id: row.fold for row in deal_folds(split.where("split = 'train'")).collect()} == folds
+    reviews = reviews_of(spark, labels).repartition(5)
+    for split in (stratified_split(reviews), deal_folds(reviews)):
+        assert {row.review_id for row in split.where("split = 'test'").collect()} == test_ids
+    dealt = with_folds(reviews).collect()
+    assert {row.review_id: row.fold for row in dealt} == dict.fromkeys(range(len(labels))) | folds
+    assert {row.review_id for row in dealt if row.split == "train"} == set(folds)
+
+
+@pytest.mark.parametrize(("negatives", "expected"), [(300, {0: 30, 1: 70}), (2, {0: 1, 1: 99})])
+def test_stratified_sample_keeps_class_shares_whatever_the_layout(spark, negatives, expected):
+    reviews = reviews_of(spark, [0] * negatives + [1] * (1000 - negatives))
+    drawn = rows_of(stratified_sample(reviews, 100, 1000))
+    assert Counter(label for _, label in drawn) == expected
+    assert drawn == rows_of(stratified_sample(reviews.repartition(7), 100, 1000))
 
 
 def test_sample_is_exact_even_and_independent_of_layout_and_split(spark):

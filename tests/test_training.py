@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelmood.functions.vectors import ml_vector
 from reelmood.operators import squared_hinge
 from reelmood.operators.comparison import evaluate
-from reelmood.operators.forest import ForestModel, node_table
+from reelmood.operators.forest import WEIGHT_LEVELS, ForestModel, fit_random_forest, node_table
 from reelmood.operators.logistic import fit_logistic_regression
+from reelmood.operators.scoring import ModelSet
 from reelmood.operators.svm import fit_calibrated_svm, fit_linear_svm
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
@@ -120,6 +121,42 @@ def test_a_node_table_scores_like_the_mllib_forest_it_came_from(spark, odd_dir,
     assert all(row.ours == pytest.approx(row.probability[1]) for row in both.collect())
 
 
+@pytest.fixture(scope="module")
+def odd_training(spark, odd_dir):
+    """The small corpus's training reviews under each set of saved features."""
+    reviews, _ = inputs.training_and_test_reviews(spark, odd_dir, folds=True)
+    return {name: TrainingSet.of(reviews, load_features(spark, odd_dir, name)).stored() for name in ("tfidf", "w2v")}
+
+
+@pytest.mark.parametrize("feature_set", ["tfidf", "w2v"])
+def test_a_forest_does_not_depend_on_how_its_rows_are_dealt_to_cores(odd_training, feature_set):
+    data = odd_training[feature_set]
+    few, many = (fit_random_forest(replace(data, rows=data.rows.repartition(count)), 5, 6) for count in (1, 9))
+    assert rows_of(few.nodes) == rows_of(many.nodes)
+
+
+def test_trees_split_on_the_weight_of_a_term(spark):
+    rows = [(key, key % 2, ([0], [0.5 if key % 2 else 0.1])) for key in range(40)]
+    table = spark.createDataFrame(rows, "review_id long, label int, tfidf struct<indices: array<int>, values: array<double>>")
+    forest = fit_random_forest(TrainingSet(table, "tfidf", 1, {0: 20, 1: 20}), trees=3)
+    assert {row.threshold for row in forest.nodes.where("feature = 0").collect()} == {WEIGHT_LEVELS[-1]}
+    assert table.where(forest.probability(F.col("tfidf")) != F.col("label")).isEmpty()
+
+
+def test_a_bounded_forest_is_grown_on_few_rows_and_scores_all(spark, odd_dir, odd_training):
+    forest = fit_random_forest(odd_training["w2v"], trees=5, max_training_rows=4)
+    assert all(row["count"] < 2 * 4 for row in forest.nodes.groupBy("tree").count().collect())
+    reviews = inputs.tokenized_reviews(spark, odd_dir)
+    scored = ModelSet([forest], [load_features(spark, odd_dir, "w2v")]).score(reviews)
+    assert scored.where("confidence BETWEEN 0.5 AND 1").count() == reviews.count()
+
+
+@pytest.mark.parametrize("fit", [fit_logistic_regression, fit_linear_svm, fit_calibrated_svm])
+def test_a_fit_that_does_not_converge_fails(odd_training, fit):
+    with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
+        fit(odd_training["tfidf"], max_iterations=2)
+
+
 def test_training_refuses_too_few_reviews_of_a_class(spark, odd_dir):
     reviews, _ = inputs.training_and_test_reviews(spark, odd_dir)
     vocabulary = Vocabulary.fit(reviews)
@@ -127,6 +164,8 @@ def test_training_refuses_too_few_reviews_of_a_class(spark, odd_dir):
         TrainingSet.of(reviews.where("label = 1"), vocabulary)
     with pytest.raises(ValueError, match="at least 3 training reviews"):
         fit_calibrated_svm(replace(TrainingSet.of(reviews, vocabulary), class_sizes={0: 2, 1: 9}))
+    with pytest.raises(ValueError, match="needs a fold"):
+        fit_calibrated_svm(TrainingSet.of(reviews, vocabulary))
 
 
 @pytest.mark.parametrize(("fit", "intercept"), [(fit_logistic_regression, np.log(3)), (fit_linear_svm, 4 / 9)])
@@ -176,25 +215,32 @@ def test_analysis_after_training_uses_the_saved_files(spark, odd_dir, tmp_path):
     assert all(min(row.known_terms, 10) == len(row.top_terms.split(", ") if row.top_terms else []) for row in analyses)
 
 
-def test_the_whole_run_saves_seven_models_and_all_reports(spark, odd_dir, tmp_path):
-    reviews = read_table(spark, odd_dir, "reviews")
+@pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
+def test_the_whole_run_saves_seven_models_and_all_reports(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    reviews = read_table(spark, folder, "reviews")
     reviews.write.partitionBy("source_split").parquet(str(tmp_path / "source"))
-    result = training.train_and_compare_models(spark, odd_dir, tmp_path / "source", tmp_path)
+    result = training.train_and_compare_models(spark, folder, tmp_path / "source", tmp_path)
     scores = result.orderBy("model_order").collect()
 
     classifiers = ["Naive Bayes", "Logistic Regression", "SVM", "Random Forest"]
     names = [f"TF-IDF + {name}" for name in classifiers] + [f"Word2Vec + {name}" for name in classifiers[1:]]
     assert [(row.model_order, row.model) for row in scores] == list(enumerate(names, 1))
-    bayes = query_tables(training_sql.NAIVE_BAYES_HOLDOUT, odd_dir)
+    bayes = query_tables(training_sql.NAIVE_BAYES_HOLDOUT, folder)
     assert scores[0][2:7] == (bayes.num_rows, *counts_of(bayes["label"], bayes["prediction"]))
+    if tables == "data_dir":
+        assert all(row.accuracy >= least for row, least in zip(scores, [0.75] * 4 + [0.70] * 3))
 
     reports = require_version(spark, tmp_path / "reports")
     assert list(read_json(reports, EVALUATION)) == names
     assert [read_json(reports, BEST_MODEL)["best_model"]] == [row.model for row in scores if row.is_best]
     assert read_json(reports, PROFILE)["total_reviews"] == reviews.count()
-    assert read_csv(spark, tmp_path / "sample", SAMPLE_SCHEMA).count() == reviews.count()
+    assert read_csv(spark, tmp_path / "sample", SAMPLE_SCHEMA).count() == min(reviews.count(), 500)
+    # The stored corpus has null for an empty text, so such a text does not lower the mean.
+    lengths = [len(row.text) for row in reviews.collect() if row.text]
+    assert read_json(reports, PROFILE)["avg_review_length"] == pytest.approx(np.mean(lengths))
 
     folders = {path.name for path in Path(require_version(spark, tmp_path / "models")).glob("*/*")}
     assert {"slug=tfidf_naive_bayes", "slug=w2v_svm", "slug=w2v_random_forest"} <= folders
-    _, test = inputs.training_and_test_reviews(spark, odd_dir)
+    _, test = inputs.training_and_test_reviews(spark, folder)
     assert rows_of(evaluate(load_models(spark, tmp_path / "models"), test)) == rows_of(result.drop("test_rows"))
