@@ -11,7 +11,7 @@ HOT_WORDS = 10_000
 def with_row_keys(rows: DataFrame) -> DataFrame:
     """Add a unique ``row_key``. The rows are stored, so that a retried task cannot number them differently."""
     if rows.isStreaming:
-        raise ValueError("A word table this large must be joined; apply it to each batch of the stream instead")
+        raise ValueError("A word table this large must be joined; on a stream, apply it through StreamTarget.prepare")
     return materialize(rows.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
 
 

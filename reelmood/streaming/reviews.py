@@ -16,20 +16,28 @@ from reelmood.streaming.runner import StreamTarget
 
 def stream_corpus_statistics(arrivals: DataFrame, target: StreamTarget, word_lists: WordLists) -> DataFrame:
     """Keep the corpus size, class sizes and mean lengths current while reviews are being loaded."""
-    return target.replace(corpus_stats(text_lengths(preprocess(arrivals, word_lists))), "complete", lambda row: row)
+
+    def measure(reviews: DataFrame) -> DataFrame:
+        return text_lengths(preprocess(reviews, word_lists)).drop("tokens")
+
+    measured, target = target.prepare(arrivals, measure, word_lists.needs_join)
+    return target.replace(corpus_stats(measured), "complete", lambda row: row)
 
 
 def stream_model_accuracy(
     arrivals: DataFrame, target: StreamTarget, word_lists: WordLists, model_set: ModelSet
 ) -> DataFrame:
     """Monitor each saved model's confusion counts and accuracy as labelled reviews arrive."""
-    labelled = preprocess(arrivals.where(is_labelled(F.col("label"))), word_lists)
+
+    def score(reviews: DataFrame) -> DataFrame:
+        return model_set.score(_labelled_tokens(reviews, word_lists), "label")
 
     def with_accuracy(counts: DataFrame) -> DataFrame:
         every_model = fill_counts(counts, model_set.names(counts.sparkSession))
         return every_model.select("model", *CELLS, accuracy().alias("accuracy"))
 
-    return target.replace(confusion_counts(model_set.score(labelled, "label"), *MODEL_KEYS), "complete", with_accuracy)
+    scored, target = target.prepare(arrivals, score, word_lists.needs_join or model_set.needs_join)
+    return target.replace(confusion_counts(scored, *MODEL_KEYS), "complete", with_accuracy)
 
 
 def stream_naive_bayes_update(
@@ -39,7 +47,9 @@ def stream_naive_bayes_update(
 
     Once both classes have occurred, each batch also publishes it for scoring, in the target's ``models``.
     """
-    labelled = preprocess(arrivals.where(is_labelled(F.col("label"))), word_lists)
+
+    def weigh(reviews: DataFrame) -> DataFrame:
+        return vocabulary.transform(_labelled_tokens(reviews, word_lists)).drop("tokens")
 
     def update_model(totals: DataFrame) -> DataFrame:
         sums = ClassSums.collect(totals, vocabulary.width)
@@ -47,4 +57,9 @@ def stream_naive_bayes_update(
             save_models(ModelSet([sums.model()], [vocabulary]), f"{target.folder}/models")
         return sums.table(vocabulary)
 
-    return target.replace(class_term_sums(vocabulary.transform(labelled)), "complete", update_model)
+    weighted, target = target.prepare(arrivals, weigh, word_lists.needs_join)
+    return target.replace(class_term_sums(weighted), "complete", update_model)
+
+
+def _labelled_tokens(reviews: DataFrame, word_lists: WordLists) -> DataFrame:
+    return preprocess(reviews.where(is_labelled(F.col("label"))), word_lists)

@@ -1,18 +1,22 @@
 """Reading arriving files, and running a stream against its checkpoint."""
 
+import dataclasses
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelmood.sources.folders import publish_table, read_published
+from reelmood.sources.folders import exists, hadoop_path, publish_table, read_published
 from reelmood.sources.tables import SCHEMAS
 from reelmood.sources.upserts import UpsertTable
 
 FILES_PER_BATCH = 1000
 
+# No stream job needs these once it has tokens, so prepared batches leave them out.
+TEXT_COLUMNS = ("text", "clean_text")
+
 # No row is ever too late, so state cannot be dropped by a watermark. RocksDB keeps it on disk, and
 # checkpoints only each batch's changes. A session's own choices take precedence.
 STATE_SETTINGS = {
@@ -28,22 +32,54 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StreamTarget:
     """Where a stream job keeps its table and its checkpoint. Started again there, it resumes.
 
     Without an ``interval`` such as ``"1 minute"``, the job works off what has arrived and returns.
     ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first start.
+    ``feeder`` is set by ``prepare``.
     """
 
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    feeder: DataStreamWriter | None = None
 
     @property
     def table_path(self) -> str:
         return f"{self.folder}/table"
 
+    def prepare(
+        self, arrivals: DataFrame, step: Callable[[DataFrame], DataFrame], needs_join: bool
+    ) -> tuple[DataFrame, "StreamTarget"]:
+        """Apply a step that treats each row by itself. Returns the resulting stream and the target to write it to.
+
+        A step that joins and regroups cannot be part of a stream. It then runs on each batch of a feeding
+        query, whose results are stored exactly once and read as the stream. A target that was fed once stays
+        so; one that began without cannot change over, because its checkpoint lists other files.
+        """
+        spark, prepared = arrivals.sparkSession, f"{self.folder}/prepared"
+        file_system, location = hadoop_path(spark, prepared)
+        if not file_system.exists(location):
+            if not needs_join:
+                return step(arrivals), self
+            if exists(spark, f"{self.folder}/checkpoint"):
+                raise ValueError(f"{self.folder} was begun with word tables small enough to broadcast; use a new folder")
+            file_system.mkdirs(location)
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            _, destination = hadoop_path(spark, f"{prepared}/batch-{batch_id}")
+            if not file_system.exists(destination):
+                attempt = f"{self.folder}/attempts/{uuid.uuid4().hex}"
+                step(batch).drop(*TEXT_COLUMNS).write.parquet(attempt)
+                if not file_system.rename(hadoop_path(spark, attempt)[1], destination):
+                    raise OSError(f"Could not publish batch {batch_id} in {prepared}")
+
+        schema = step(spark.createDataFrame([], arrivals.schema).limit(0)).drop(*TEXT_COLUMNS).schema
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(prepared)
+        return stream, dataclasses.replace(self, feeder=arrivals.writeStream.foreachBatch(store_batch))
+
     def append(self, rows: DataFrame, partition_by: str) -> DataFrame:
         """Add each row to the table exactly once, and return the table."""
         writer = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", self.table_path)
@@ -74,12 +110,17 @@ class StreamTarget:
         settings = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_settings(spark, settings):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writers = {"feeder-checkpoint": self.feeder} if self.feeder else {}
+        with ExitStack() as running:
+            queries = []
+            for checkpoint, each in (writers | {"checkpoint": writer}).items():
+                with _session_settings(spark, settings):
+                    queries.append(each.trigger(**trigger).start(checkpointLocation=f"{self.folder}/{checkpoint}"))
+                running.callback(queries[-1].stop)
+                if not self.interval:
+                    queries[-1].awaitTermination()
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
 
 
 @contextmanager

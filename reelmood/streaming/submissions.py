@@ -19,7 +19,8 @@ def analyze_submission_stream(arrivals: DataFrame, target: StreamTarget, analyze
 
     The table is partitioned by ``status``, which sets refused submissions aside under their reason.
     """
-    analyzed = analyzer.analyze(arrivals.withColumn("status", submission_status(F.col("text"))))
+    checked = arrivals.withColumn("status", submission_status(F.col("text")))
+    analyzed, target = target.prepare(checked, analyzer.analyze, analyzer.needs_join)
     accepted = F.col("status") == ACCEPTED
     results = once_each(analyzed, "status", *(F.when(accepted, F.col(name)).alias(name) for name in ANALYSIS_COLUMNS))
     return target.append(results, partition_by="status").where(accepted).select("submission_id", *ANALYSIS_COLUMNS)
@@ -28,8 +29,9 @@ def analyze_submission_stream(arrivals: DataFrame, target: StreamTarget, analyze
 def stream_film_sentiment_hourly(arrivals: DataFrame, target: StreamTarget, analyzer: Analyzer) -> DataFrame:
     """Keep each film's reaction per hour of submission current, however late a text arrives."""
     placed = reject_blank(arrivals).dropna(subset=["film_id", "submitted_at"])
+    classified, target = target.prepare(placed, analyzer.classify, analyzer.needs_join)
     hourly = (
-        once_each(analyzer.classify(placed), "film_id", "submitted_at", "prediction", "confidence")
+        once_each(classified, "film_id", "submitted_at", "prediction", "confidence")
         .groupBy("film_id", F.window("submitted_at", "1 hour").start.alias("hour_start"))
         .agg(
             F.count("*").alias("submission_count"),
@@ -42,7 +44,8 @@ def stream_film_sentiment_hourly(arrivals: DataFrame, target: StreamTarget, anal
 
 def stream_session_verdicts(arrivals: DataFrame, target: StreamTarget, analyzer: Analyzer) -> DataFrame:
     """Keep the verdict on each session's latest text. A maximum ignores repeats, so no ids are remembered."""
-    classified = analyzer.classify(reject_blank(arrivals).dropna(subset=["session_id"]))
+    in_sessions = reject_blank(arrivals).dropna(subset=["session_id"])
+    classified, target = target.prepare(in_sessions, analyzer.classify, analyzer.needs_join)
     sent_at = F.coalesce("submitted_at", "received_at").alias("sent_at")
     latest = F.max(F.struct(sent_at, "submission_id", "prediction", "confidence")).alias("latest")
     verdicts = classified.groupBy("session_id").agg(latest).select("session_id", "latest.*").drop("sent_at")
@@ -54,7 +57,8 @@ def stream_top_words(arrivals: DataFrame, target: StreamTarget, analyzer: Analyz
 
     Counts only grow, so the new leaders are among the old ones and the words that a batch changed.
     """
-    verdicts = once_each(analyzer.analyze(reject_blank(arrivals)), "sentiment", "tokens")
+    analyzed, target = target.prepare(reject_blank(arrivals), analyzer.analyze, analyzer.needs_join)
+    verdicts = once_each(analyzed, "sentiment", "tokens")
     counts = explode_tokens(verdicts, "sentiment").groupBy("sentiment", "word").agg(F.count("*").alias("occurrences"))
 
     def leading_words(changed: DataFrame) -> DataFrame:

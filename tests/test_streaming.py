@@ -1,6 +1,7 @@
 """Stream and incremental jobs end with the batch result, also after a stop between or within batches."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from statistics import mean
@@ -10,11 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reelmood.functions.labels import DEFAULT_MODEL
+from reelmood.operators.explanation import Analyzer
 from reelmood.operators.naive_bayes import ClassSums
 from reelmood.operators.preprocessing import preprocess, text_lengths
 from reelmood.operators.profile import corpus_stats
 from reelmood.operators.submissions import reject_blank
 from reelmood.operators.training_set import TrainingSet
+from reelmood.operators.word_vectors import WordVectors
 from reelmood.plans import evaluation_sql, increments, increments_sql, inputs, scoring_sql
 from reelmood.sources.model_store import load_features, load_models
 from reelmood.sources.tables import read_table
@@ -33,7 +37,7 @@ def run_with_restart(spark, folder, odd_dir, table, job, *dependencies, order=No
 
     pq.write_table(rows[:50], inbox / "first.parquet")
     job(read_arrivals(spark, str(inbox), table, 1), target, *dependencies)
-    for commit in Path(target.folder, "checkpoint", "commits").iterdir():
+    for commit in list(Path(target.folder).glob("*checkpoint/commits/*")):
         commit.unlink()
     pq.write_table(rows[50:], inbox / "second.parquet")
     return job(read_arrivals(spark, str(inbox), table, 1), target, *dependencies)
@@ -54,6 +58,32 @@ def test_each_submission_is_analyzed_or_refused_once(spark, tmp_path, odd_dir, a
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_dictionary_too_large_to_broadcast_gives_the_same_analyses(spark, tmp_path, odd_dir, word_lists):
+    joining = Analyzer(replace(word_lists, max_broadcast_nouns=0), load_models(spark, odd_dir, DEFAULT_MODEL))
+    result = run_with_restart(spark, tmp_path, odd_dir, "submissions", submissions.analyze_submission_stream, joining)
+    assert_matches_sql(result, scoring_sql.ANALYZE_SUBMISSIONS, odd_dir)
+    assert len(list((tmp_path / "output" / "prepared").glob("batch-*"))) == 2
+
+
+def test_a_running_job_fails_with_the_query_that_feeds_it(spark, tmp_path, odd_dir):
+    read_table(spark, odd_dir, "reviews").write.parquet(str(tmp_path / "inbox"))
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "reviews")
+
+    def fail(batch):
+        return batch.where(F.raise_error("made-up failure").isNull())
+
+    rows, target = StreamTarget(str(tmp_path / "out"), "1 second").prepare(arrivals, fail, needs_join=True)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        target.append(rows, "label")
+    assert not spark.streams.active
+
+
+def test_a_stream_cannot_change_over_to_joins(spark, tmp_path):
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(ValueError, match="use a new folder"):
+        StreamTarget(str(tmp_path)).prepare(spark.range(1), lambda rows: rows, needs_join=True)
+
+
 def test_hours_hold_early_and_late_texts_once(spark, tmp_path, odd_dir, analyzer, analyses):
     hours = defaultdict(list)
     for row in analyses:
@@ -114,8 +144,13 @@ def test_corpus_statistics(spark, tmp_path, odd_dir, word_lists):
     assert_same_rows(result.toArrow(), corpus_stats(text_lengths(inputs.tokenized_reviews(spark, odd_dir))).toArrow())
 
 
-def test_model_accuracy(spark, tmp_path, odd_dir, word_lists):
+@pytest.mark.parametrize("word_tables", ["broadcast", "joined"])
+def test_model_accuracy(spark, tmp_path, odd_dir, word_lists, word_tables):
     models = load_models(spark, odd_dir)
+    if word_tables == "joined":
+        vectors = WordVectors(read_table(spark, odd_dir, "saved_word_vectors"), max_broadcast_values=0)
+        models = replace(models, features=[models.vocabulary, vectors])
+        word_lists = replace(word_lists, max_broadcast_nouns=0)
     result = run_with_restart(spark, tmp_path, odd_dir, "reviews", reviews.stream_model_accuracy, word_lists, models)
     columns = "model, tn, fp, fn, tp, (tn + tp) / (tn + fp + fn + tp) AS accuracy"
     assert_matches_sql(result, f"SELECT {columns} FROM ({evaluation_sql.EVALUATE_SAVED_MODELS})", odd_dir)
