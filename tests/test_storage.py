@@ -8,10 +8,11 @@ import pytest
 
 from reelmood.functions.labels import DEFAULT_MODEL
 from reelmood.operators.preprocessing import preprocess
+from reelmood.operators.sampling import stratified_split
 from reelmood.plans.corpus import ingest_corpus
 from reelmood.sources import model_store
 from reelmood.sources.corpus_files import CSV_DIALECT, SPLIT_SCHEMA, read_csv, write_csv
-from reelmood.sources.folders import new_version, publish_table, read_published
+from reelmood.sources.folders import current_version, new_version, publish_table, read_published
 from reelmood.sources.model_store import load_models, save_features, save_models
 from reelmood.sources.scratch import materialize, shared_folder
 from reelmood.sources.tables import read_table
@@ -65,6 +66,28 @@ def test_corpus_is_the_union_of_its_splits(spark, tmp_path, caplog, file_format)
     assert "4 reviews: 2 positive, 1 negative" in caplog.text
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_source_without_ids_gets_lasting_ones(spark, tmp_path, file_format):
+    rows = [(f"text {number % 7},\n", number % 2) for number in range(100)]
+    for name in ("train", "test"):
+        writer = spark.createDataFrame(rows, "text string, label int").write.options(**CSV_DIALECT)
+        writer.save(str(tmp_path / "source" / name), file_format)
+    corpus = ingest_corpus(spark, tmp_path / "source", tmp_path / "out", file_format)
+    assert rows_of(corpus.select("text", "label")) == sorted(rows * 2)
+    assert corpus.select("review_id").dropna().distinct().count() == 200
+    sizes = rows_of(stratified_split(corpus).groupBy("label", "split").count())
+    assert sizes == [(0, "test", 20), (0, "train", 80), (1, "test", 20), (1, "train", 80)]
+    assert rows_of(ingest_corpus(spark, tmp_path / "source", tmp_path / "out", file_format)) == rows_of(corpus)
+
+
+def test_a_source_with_only_some_ids_is_refused(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "fine", 1), (None, "poor", 0)], SPLIT_SCHEMA)
+    rows.write.parquet(str(tmp_path / "source" / "train"))
+    with pytest.raises(ValueError, match="Only 1 of 2 reviews have a review_id"):
+        ingest_corpus(spark, tmp_path / "source", tmp_path / "out")
+    assert current_version(spark, tmp_path / "out" / "corpus") is None
+
+
 def test_an_unfinished_corpus_is_rebuilt_and_a_complete_one_reused(spark, tmp_path):
     spark.createDataFrame([(1, "fine", 1)], SPLIT_SCHEMA).write.parquet(str(tmp_path / "source" / "train"))
     unfinished = tmp_path / "out" / "corpus" / "version-00000001"
