@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import is_labelled
+from reelmood.functions.labels import NEGATIVE, POSITIVE, is_labelled
 from reelmood.operators.ranking import cloud_weights, top_per_group
 from reelmood.operators.word_joins import HOT_WORDS
 from reelmood.sources.scratch import materialize
@@ -45,8 +45,9 @@ def folded_counts(tokenized: DataFrame, stop_words: Iterable[str]) -> DataFrame:
 
 def collocations(counts: DataFrame, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:
     """The pairs of ``folded_counts`` whose log-likelihood ratio (Dunning, 1993) exceeds ``threshold``."""
-    words = counts.where(F.col("first").isNull())
-    class_totals = words.groupBy("label").agg(F.sum("occurrences").alias("total"))
+    words = materialize(counts.where(F.col("first").isNull()).select("label", "stem", "occurrences"), "cloud-words")
+    class_totals = dict(words.groupBy("label").sum("occurrences").collect())
+    total = F.lit([class_totals.get(label, 0) for label in (NEGATIVE, POSITIVE)]).cast("array<bigint>")[F.col("label")]
     pairs = counts.where(F.col("first").isNotNull()).select(
         "label",
         F.concat_ws(" ", "first", "last").alias("pair"),
@@ -55,17 +56,14 @@ def collocations(counts: DataFrame, threshold: float = COLLOCATION_THRESHOLD) ->
         F.col("stem").alias("second_stem"),
     )
     # Fewer than HOT_WORDS words of a class can each make up more than one in HOT_WORDS of it.
-    hot = words.join(F.broadcast(class_totals), "label").where(F.col("occurrences") > F.col("total") / HOT_WORDS)
+    hot = words.where(F.col("occurrences") > total / HOT_WORDS)
     for side in ("first", "second"):
         pairs = _with_word_count(pairs, words, hot, side)
-    together, first, second, total = map(F.col, ("occurrences", "first", "second", "total"))
+    together, first, second = map(F.col, ("occurrences", "first", "second"))
     gain = _likelihood(together, first) + _likelihood(second - together, total - first) - _likelihood(second, total)
     score = F.when((first == total) | (second == total), 0.0).otherwise(2 * gain)
-    return (
-        pairs.join(F.broadcast(class_totals), "label")
-        .select("label", "pair", "occurrences", score.alias("score"), "first_stem", "second_stem")
-        .where(F.col("score") > threshold)
-    )
+    scored = pairs.select("label", "pair", "occurrences", score.alias("score"), "first_stem", "second_stem")
+    return scored.where(F.col("score") > threshold)
 
 
 def cloud_terms(counts: DataFrame, size: int = CLOUD_SIZE, threshold: float = COLLOCATION_THRESHOLD) -> DataFrame:

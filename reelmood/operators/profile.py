@@ -38,10 +38,10 @@ def class_counts(reviews: DataFrame) -> DataFrame:
     return reviews.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
-def corpus_stats(measured: DataFrame) -> DataFrame:
-    """One row with the ``CLASS_SIZES`` and ``MEAN_LENGTHS`` of reviews that carry their text lengths."""
+def corpus_stats(measured: DataFrame, *more: Column) -> DataFrame:
+    """One row with the ``CLASS_SIZES``, ``MEAN_LENGTHS`` and ``more`` aggregates of reviews with their text lengths."""
     sizes = (count.alias(name) for name, count in zip(CLASS_SIZES, _counts_by_class()))
-    return measured.agg(*sizes, *(F.avg(length).alias(name) for name, length in MEAN_LENGTHS.items()))
+    return measured.agg(*sizes, *(F.avg(length).alias(name) for name, length in MEAN_LENGTHS.items()), *more)
 
 
 def count_words(tokenized: DataFrame) -> DataFrame:
@@ -70,8 +70,7 @@ def corpus_profile(measured: DataFrame) -> DataFrame:
     The mean token count comes from the word counts, so the texts are tokenized only once.
     """
     words = materialize(count_words(measured), "word-counts")
-    texts = measured.where(F.col("char_count").isNotNull()).count()
-    mean_tokens = F.try_divide(F.coalesce(F.sum("total_count"), F.lit(0)), F.lit(texts))
+    mean_tokens = F.try_divide(words.agg(F.coalesce(F.sum("total_count"), F.lit(0))).scalar(), F.col("texts"))
 
     def word_map(section: str) -> Column:
         entry = F.struct("rank", F.struct("word", "occurrences").alias("entry"))
@@ -79,7 +78,8 @@ def corpus_profile(measured: DataFrame) -> DataFrame:
         return F.map_from_entries(ranked["entry"]).alias(section)
 
     sections = top_words(words).agg(F.struct(*map(word_map, WORD_SECTIONS)))
-    summary = corpus_stats(measured).withColumn("avg_clean_word_count", words.agg(mean_tokens).scalar())
+    counted = corpus_stats(measured, F.count("char_count").alias("texts"))
+    summary = counted.withColumn("avg_clean_word_count", mean_tokens).drop("texts")
     return summary.withColumn("sections", sections.scalar()).select(*summary.columns, "sections.*")
 
 
