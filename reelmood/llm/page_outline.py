@@ -14,8 +14,6 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 CLUTTER_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-# These are left out of the container around them, but some sites wrap the whole page in one.
-WRAPPER_TAGS = frozenset({"form", "header"})
 PAGE_TAGS = frozenset({"html", "head", "body"})
 # For tags whose end may be left out: the open elements that their start ends, and those that shield them.
 IMPLIED_ENDS = {
@@ -66,16 +64,24 @@ class Tag(NamedTuple):
 
     step: str
     is_clutter: bool
+    is_header: bool
     bonus: float
 
 
 @dataclass(slots=True)
 class Element:
+    """An element, the blocks from ``first_block`` to before ``end_block`` that it spans, and sums over its text.
+
+    Clutter is ignored with all that it holds. Forms and headers are only left out of the container around
+    them, since some sites wrap the whole page in one: what ``is_wrapped`` can still win if it is named as content.
+    """
+
     name: str
     steps: tuple[str, ...]
     depth: int
     first_block: int
     is_clutter: bool = False
+    is_header: bool = False
     is_wrapped: bool = False
     bonus: float = 1.0
     has_headline: bool = False
@@ -105,9 +111,11 @@ def read_tag(name: str, source: str) -> Tag:
             words |= parts
     is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
     # Inside a paragraph, a class such as "comment" marks up the text itself, as in a code listing.
-    is_named_clutter = name in BLOCK_TAGS and name != "main" and words & CLUTTER_WORDS
+    hints = words if name in BLOCK_TAGS and name != "main" else set()
+    is_clutter = bool(name in CLUTTER_TAGS or is_hidden or hints & CLUTTER_WORDS)
+    is_header = name == "header" or (name in ("div", "section", "td") and "header" in hints)
     bonus = 3.0 if name == "article" else 1.5 if name == "main" or words & ARTICLE_WORDS else 1.0
-    return Tag(".".join([name, *sorted(labels)]), bool(name in CLUTTER_TAGS or is_hidden or is_named_clutter), bonus)
+    return Tag(".".join([name, *sorted(labels)]), is_clutter, is_header, bonus)
 
 
 class PageOutline:
@@ -155,8 +163,8 @@ class PageOutline:
         if found[0].bonus == 1:
             found = [max(found, key=lambda container: container.score)]
         inner = [part for part in self._left_out if part.depth > found[0].depth]
-        headers = _blocks_in([part for part in inner if part.name == "header"]) - self._headlines
-        others = _blocks_in([part for part in inner if part.name != "header"])
+        headers = _blocks_in([part for part in inner if part.is_header]) - self._headlines
+        others = _blocks_in([part for part in inner if not part.is_header])
         return "\n".join(self._blocks[number] for number in sorted(_blocks_in(found) - headers - others))
 
     def _start(self, name: str, attributes: str) -> None:
@@ -174,13 +182,14 @@ class PageOutline:
                 self._close_down_to(depth)
 
         parent = self._open[-1]
-        element = Element(name, parent.steps, len(self._open), len(self._blocks), parent.is_clutter)
-        if not parent.is_clutter:
+        # Whatever holds the main element was wrongly taken for clutter, or was never closed.
+        element = Element(name, parent.steps, len(self._open), len(self._blocks), parent.is_clutter and name != "main")
+        if not element.is_clutter:
             tag = self._known_tags.get((name, attributes))
             if tag is None:
                 tag = self._known_tags[name, attributes] = read_tag(name, attributes)
-            element.is_clutter, element.bonus = tag.is_clutter, tag.bonus
-            element.is_wrapped = parent.is_wrapped or name in WRAPPER_TAGS
+            element.is_clutter, element.is_header, element.bonus = tag.is_clutter, tag.is_header, tag.bonus
+            element.is_wrapped = parent.is_wrapped or tag.is_header or name == "form"
             element.links = int(name == "a")
             if name in CONTAINER_TAGS:
                 element.steps = (*parent.steps[1 - MAX_PATH_STEPS :], tag.step)
@@ -221,12 +230,12 @@ class PageOutline:
             self._depths[element.name].pop()
 
     def _credit(self, element: Element, parent: Element) -> None:
-        """Record a finished element, and add its text to its parent's unless it is a wrapper or a menu."""
+        """Record a finished element, and add its text to its parent's unless it is a menu, header or form."""
         name = element.name
         if name in BLOCK_TAGS:
             self._end_block()
         element.end_block = len(self._blocks)
-        is_container = name in CONTAINER_TAGS
+        is_container = name in CONTAINER_TAGS and not element.is_header
         is_menu = (
             element.links >= MIN_MENU_LINKS
             and element.link_chars >= MIN_MENU_LINK_SHARE * element.chars
@@ -237,7 +246,7 @@ class PageOutline:
             self.containers.append(element)
         if not is_container:
             parent.has_headline |= element.has_headline or name == "h1"
-        if is_menu or name in WRAPPER_TAGS:
+        if is_menu or element.is_header or name == "form":
             self._left_out.append(element)
         else:
             parent.weight += element.weight * (INHERITED_SHARE if is_container else 1)

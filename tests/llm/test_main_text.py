@@ -45,6 +45,9 @@ def write_pages(folder, pages):
         ("<div><h1>Title</h1><div><p>A paragraph</p><p>Another</p></div></div>", "Title\nA paragraph\nAnother"),
         ("<table><tr><td><a>a</a><a>b</a><a>c</a><td>The story<p>goes on<tr><td>Legal</table>", "The story\ngoes on"),
         ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
+        ("<div class=post><div class=post-header><h1>Title</h1>by me</div><div><p>Text</div></div>", "Title\nText"),
+        ("<div class=header>The name of the site</div><div>Text</div>", "Text"),
+        ("<div class=content-sidebar-wrap><main>Text</main><div>More links</div></div>", "Text"),
         ("just text", "just text"),
     ],
 )
