@@ -115,7 +115,8 @@ def _candidate_passages(docs: DataFrame, items: DataFrame, radius: int) -> DataF
 
     item_features = items.select("item", "n_words", "size", features)
     item_windows = _fingerprints(item_features, F.lit(1), max(sizes), "item", "n_words")
-    item_windows = lookup_table(item_windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"}), "windows")
+    item_windows = item_windows.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
+    item_windows = lookup_table(item_windows, "item-windows")
     # Narrow rows in key order lie side by side in memory, where a probe can run through them quickly.
     index = _keyed(item_windows.select("size", "wanted").distinct(), index_keys(F.col("wanted"), radius))
     index = lookup_table(index.select("key", "wanted").repartition("key").sortWithinPartitions("key"), "hamming-index")

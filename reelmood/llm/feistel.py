@@ -44,7 +44,7 @@ class Permutations:
             if (value := left * side + right) < bound and (is_allowed is None or is_allowed(value)):
                 return value
 
-    def choices[Choice](self, chosen: Sequence[Choice], options: Sequence[Sequence[Choice]], tweak: str) -> list[Choice]:
+    def choices[Item](self, chosen: Sequence[Item], options: Sequence[Sequence[Item]], tweak: str) -> list[Item]:
         """Map one choice from each list of options to another such combination."""
         value = 0
         for choice, offered in zip(chosen, options):

@@ -58,10 +58,15 @@ class Shards:
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> Self:
-        """Take each file of a table that has rows as one shard, numbered in the order of their names."""
+        """Take each file of a table that has rows as one shard, numbered in the order of their names.
+
+        A table with columns in its folder names is refused, because rows would lose those when they move.
+        """
         table = spark.read.parquet(path)
-        measured = enumerate(_measure_files(table))
-        return cls(spark, table.schema, [ShardFile(file, shard, *sizes) for shard, (file, *sizes) in measured])
+        files = [ShardFile(file, shard, *sizes) for shard, (file, *sizes) in enumerate(_measure_files(table))]
+        if files and spark.read.parquet(unquote(files[0].file)).columns != table.columns:
+            raise ValueError(f"{path} is partitioned by folders; its files must hold all of their columns")
+        return cls(spark, table.schema, files)
 
     @classmethod
     def load(cls, spark: SparkSession, output_dir: str) -> Self:

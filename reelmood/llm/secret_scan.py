@@ -28,8 +28,13 @@ class Rule(NamedTuple):
 
 # The three kinds that a secret report counts by themselves.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 20),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=6,
+        value_group=2,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 

@@ -7,7 +7,6 @@ a query's k-th best score even so are dropped, and the survivors are compacted.
 """
 
 import math
-from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -53,17 +52,19 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5, block_ce
     queries = queries.withColumn("candidate_block", _each_of(candidate_blocks))
     candidates = candidates.withColumn("query_block", _each_of(query_blocks))
 
-    search = partial(_search_block, width=max(query_width, candidate_width), k=k)
+    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        return _search_block(query_rows, candidate_rows, max(query_width, candidate_width), k)
+
     blocks = ("query_block", "candidate_block")
     paired = queries.groupBy(*blocks).cogroup(candidates.groupBy(*blocks))
-    found = paired.applyInArrow(lambda left, right: search(left, right), "query_id bigint, vec_id bigint, score bigint")
+    found = paired.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _deal(vectors: DataFrame, block_name: str, block_cells: int) -> tuple[DataFrame, int, int]:
     """The different rows with a block number each, the number of blocks, and the length of the longest vector."""
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").alias("vector")).dropna()
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector").dropna()
     count, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     blocks = max(math.ceil(count * width / block_cells), 1)
     distinct = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 from reelmood.llm.decontamination import find_leaks
 from reelmood.llm.jobs import contamination_report
 from reelmood.llm.simhash import index_keys, probe_keys, with_fingerprint
-from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, runs_python, stored_column, write_benchmark, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    edited,
+    prose,
+    runs_python,
+    stored_column,
+    write_benchmark,
+    write_documents,
+)
 
 
 def signed(bits):
@@ -15,7 +24,8 @@ def signed(bits):
 
 
 def leaks_of(spark, folder, texts, items, ids=()):
-    write_documents(folder, texts, ids), write_benchmark(folder, items)
+    write_documents(folder, texts, ids)
+    write_benchmark(folder, items)
     leaks = find_leaks(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
     assert not runs_python(leaks)
     return [tuple(row) for row in by_id(leaks.select("document.doc_id", "item_id", "first_word", "similarity"))]

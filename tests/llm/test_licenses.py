@@ -52,9 +52,10 @@ def test_diagonals_are_merged_and_spans_verified(spark, tmp_path, no_broadcasts)
         ["a", "Copyleft"],
     ]
     docs = spark.read.parquet(f"{write_documents(tmp_path, [' '.join(text) for text in texts])}/documents.parquet")
-    spans = find_licenses(docs, [Template("long", " ".join(words)), Template("word", "copyleft"), Template("none", "?")])
+    templates = [Template("long", " ".join(words)), Template("word", "copyleft"), Template("none", "?")]
+    spans = find_licenses(docs, templates).select("document.doc_id", "label", "first_word", "end_word", "score")
     assert not runs_python(spans)
-    assert sorted(map(tuple, spans.select("document.doc_id", "label", "first_word", "end_word", "score").collect())) == [
+    assert sorted(map(tuple, spans.collect())) == [
         (0, "long", 1, 31, 1.0),
         (1, "long", 0, 31, pytest.approx(29 / 31)),
         (2, "long", 0, 30, 1.0),

@@ -17,6 +17,7 @@ CLUTTER = """
     <form><div>Sign up for more</div><input></form><script>document.write("</p><p>no")</script><style>p{}</style>
     <div hidden>unseen</div><p style="display: none">unseen</p><!-- <p>no</p> --><footer>Imprint</footer>
 """
+FRAGMENTS = "<p> </p> <div> </div> <nav> <main> <a> </a> <li> <td> <form> <h1> < > ' & x <!-- -->".split()
 
 
 def own_text(html: str) -> str:
@@ -57,11 +58,11 @@ def test_a_page_by_itself(html, text):
 
 @pytest.mark.parametrize("part", ["<div>x", "<b>", "<a ", "<!--", "<p a='", "</i>", "<script ", "<li><ul>", "<form>x"])
 def test_broken_markup_takes_linear_time(part):
-    assert own_text("<article>kept</article>" + part * 50_000) is not None
+    assert PageOutline("<article>kept</article>" + part * 50_000, {}).text_at("body/article") == "kept"
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> <a> </a> <li> <td> <form> <h1> < > ' & x <!-- -->".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in own_text("".join(parts)).splitlines())
 
@@ -90,7 +91,8 @@ def test_the_host_outvotes_a_misled_page(spark, tmp_path, no_broadcasts):
 
 def test_stored_pages_give_their_article_element(spark, data_dir):
     def article(html):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", html, re.DOTALL)[1].replace("<b>", ""))
+        inner = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", inner.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
 
     expected = [article(html) for html in stored_column(data_dir, "pages", "html")]

@@ -84,7 +84,8 @@ def test_crowded_neighbourhoods_lose_no_link(spark, tmp_path, no_broadcasts):
 
 def test_one_row_of_each_class_stays(spark, tmp_path):
     one, two, three = prose(1, 99), prose(2, 99), prose(3, 99)
-    rows = [(5, one), (5, one), (7, edited(one, 1, 1)), (None, one), (5, two), (5, f"{two} x"), (None, three), (8, None)]
+    rows = [(5, one), (5, one), (7, edited(one, 1, 1)), (None, one)]
+    rows += [(5, two), (5, f"{two} x"), (None, three), (8, None)]
     folder = write_documents(tmp_path, [text for _, text in rows], [doc_id for doc_id, _ in rows])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     kept = drop_near_duplicates(docs)

@@ -28,6 +28,10 @@ def forward(text, key=KEY):
     return rewrite(text, Permutations(key))[0]
 
 
+def shape(text):
+    return re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "a", text))
+
+
 def digits(text):
     return re.sub(r"\D", "", text)
 
@@ -45,7 +49,7 @@ def test_pseudonym_keeps_the_format_and_can_be_undone(kind, value):
     text, ((found_kind, start, end),) = rewrite(f"😀 see: {value}. Done", Permutations(KEY))
     assert (found_kind, text[:start], text[end:]) == (kind, "😀 see: ", ". Done")
     assert text[start:end] != value
-    assert re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "a", text[start:end])) == re.sub(r"\d", "9", re.sub(r"[^\W\d]+", "a", value))
+    assert shape(text[start:end]) == shape(value)
     assert rewrite(text, Permutations(KEY, reverse=True))[0] == f"😀 see: {value}. Done"
     assert forward(value, KEY + b"2") != forward(value)
 
@@ -66,7 +70,7 @@ def test_one_value_is_linked_across_spellings():
 
 @pytest.mark.parametrize(
     "text",
-    ["2021-02-31", "999.1.1.1", "1.2.3.4.5", "version 2.0.", "000-12-3456", "1700000000001", "ab4111111111111111", "a@b"],
+    ["2021-02-31", "999.1.1.1", "1.2.3.4.5", "v. 2.0.", "000-12-3456", "1700000000001", "ab4111111111111111", "a@b"],
 )
 def test_look_alikes_stay(text):
     assert forward(text) == text

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmood.llm import cli
 from reelmood.llm.jobs import reshard_documents
 from reelmood.llm.min_cost_flow import Arc, cheapest_flow
 from reelmood.llm.resharding import Shards, plan_transfers, reshard
@@ -74,6 +75,18 @@ def test_only_affected_files_are_rewritten(spark, tmp_path):
     assert reshard(loaded, [1, 1], str(tmp_path / "new")).sizes() == {0: 40_000, 1: 40_000}
 
 
+def test_a_table_with_columns_in_its_folder_names_is_refused(spark, tmp_path):
+    pq.write_to_dataset(pa.table({"text": ["a", "b"], "lang": ["en", "de"]}), tmp_path, ["lang"])
+    with pytest.raises(ValueError, match="partitioned by folders"):
+        Shards.of_table(spark, str(tmp_path))
+
+
+def test_command_line_stores_the_shards(spark, tmp_path):
+    folders = ["--data-dir", write_documents(tmp_path, ["four"] * 30), "--output-dir", f"{tmp_path}/out"]
+    cli.run(spark, cli.build_parser().parse_args(["reshard_documents", *folders, "--shards", "3"]))
+    assert Shards.load(spark, f"{tmp_path}/out/shards").sizes() == {0: 50, 1: 50, 2: 50}
+
+
 def test_every_row_gets_one_gapless_slot(spark, tmp_path, no_broadcasts):
     texts = [*ODD_TEXTS, *(prose(seed, seed % 40) for seed in range(300)), *["a repeated row"] * 150, "no id"]
     ids = [*range(306), *[306] * 150, None]
