@@ -65,7 +65,7 @@ class StreamTarget:
             if not needs_join:
                 return step(arrivals), self
             if exists(spark, f"{self.folder}/checkpoint"):
-                raise ValueError(f"{self.folder} was begun with word tables small enough to broadcast; use a new folder")
+                raise ValueError(f"{self.folder} was begun with broadcast word tables; use a new folder")
             file_system.mkdirs(location)
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:

@@ -50,7 +50,8 @@ def test_splitting_scoring_and_explaining_do_not_shuffle(spark, odd_dir, plan_of
 
 
 @pytest.mark.parametrize(
-    "job", [training.calibrated_svm_holdout, training.word_vector_svm_holdout, tuning.cross_validate_logistic_regression]
+    "job",
+    [training.calibrated_svm_holdout, training.word_vector_svm_holdout, tuning.cross_validate_logistic_regression],
 )
 def test_folds_move_neither_tokens_nor_features(spark, odd_dir, job):
     def plans_so_far() -> dict[int, str]:

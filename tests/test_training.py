@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from reelmood.functions.vectors import ml_vector
+from reelmood.functions.vectors import SPARSE_VECTOR, ml_vector
 from reelmood.operators import squared_hinge
 from reelmood.operators.comparison import evaluate
 from reelmood.operators.forest import WEIGHT_LEVELS, ForestModel, fit_random_forest, node_table
@@ -137,7 +137,7 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_dealt_to_cores(odd_trainin
 
 def test_trees_split_on_the_weight_of_a_term(spark):
     rows = [(key, key % 2, ([0], [0.5 if key % 2 else 0.1])) for key in range(40)]
-    table = spark.createDataFrame(rows, "review_id long, label int, tfidf struct<indices: array<int>, values: array<double>>")
+    table = spark.createDataFrame(rows, f"review_id long, label int, tfidf struct<{SPARSE_VECTOR}>")
     forest = fit_random_forest(TrainingSet(table, "tfidf", 1, {0: 20, 1: 20}), trees=3)
     assert {row.threshold for row in forest.nodes.where("feature = 0").collect()} == {WEIGHT_LEVELS[-1]}
     assert table.where(forest.probability(F.col("tfidf")) != F.col("label")).isEmpty()
