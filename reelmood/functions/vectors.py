@@ -19,9 +19,9 @@ def sparse_entries(vector: Column) -> Column:
     return F.arrays_zip(vector["indices"].alias("term_idx"), vector["values"].alias("weight"))
 
 
-def mean_vector(vector: Column, weight: Column | None = None) -> Column:
+def mean_vector(vector: Column) -> Column:
     """Aggregate dense vectors into their mean."""
-    return vector_to_array(Summarizer.mean(array_to_vector(vector), weight))
+    return vector_to_array(Summarizer.mean(array_to_vector(vector)))
 
 
 def ml_vector(feature_set: str, width: int) -> Column:
