@@ -1,5 +1,6 @@
 """Stream and incremental jobs end with the batch result, also after a stop between or within batches."""
 
+import inspect
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
@@ -65,6 +66,29 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_analyses(spark, tmp_
     assert len(list((tmp_path / "output" / "prepared").glob("batch-*"))) == 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        submissions.stream_film_sentiment_hourly,
+        submissions.stream_session_verdicts,
+        submissions.stream_top_words,
+        reviews.stream_corpus_statistics,
+        reviews.stream_naive_bayes_update,
+    ],
+)
+def test_a_joined_dictionary_changes_no_other_stream(spark, tmp_path, odd_dir, word_lists, job):
+    table, classifier = job.__module__.rpartition(".")[2], load_models(spark, odd_dir, DEFAULT_MODEL)
+    read_table(spark, odd_dir, table).write.parquet(str(tmp_path / "inbox"))
+
+    def run(lists):
+        needs = {"analyzer": Analyzer(lists, classifier), "word_lists": lists, "vocabulary": classifier.vocabulary}
+        target = StreamTarget(str(tmp_path / f"joined-{lists.needs_join}"), state_partitions=2)
+        given = {name: value for name, value in needs.items() if name in inspect.signature(job).parameters}
+        return job(read_arrivals(spark, str(tmp_path / "inbox"), table), target, **given).toArrow()
+
+    assert_same_rows(run(replace(word_lists, max_broadcast_nouns=0)), run(word_lists))
+
+
 def test_a_running_job_fails_with_the_query_that_feeds_it(spark, tmp_path, odd_dir):
     read_table(spark, odd_dir, "reviews").write.parquet(str(tmp_path / "inbox"))
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "reviews")
