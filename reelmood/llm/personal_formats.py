@@ -72,13 +72,12 @@ def _iban(written: str, permute: Permutations) -> str | None:
 
 
 def _card(written: str, permute: Permutations) -> str | None:
-    """Keeps the first digit and the Luhn remainder. Sixteen digits count even if mistyped; others must be valid."""
+    """Keeps the first digit, and has a right Luhn check digit again."""
     number = DIGIT.findall(written)
-    remainder = luhn_remainder(number)
-    if remainder and len(number) != 16:
+    if luhn_remainder(number):
         return None
-    body = number[0] + _scramble(number[1:-1], permute, f"card.{number[0]}.{remainder}")
-    return _fill(DIGIT, written, f"{body}{(remainder - luhn_remainder(body + '0')) % 10}")
+    body = number[0] + _scramble(number[1:-1], permute, f"card.{number[0]}")
+    return _fill(DIGIT, written, f"{body}{-luhn_remainder(body + '0') % 10}")
 
 
 def _social_security(written: str, permute: Permutations) -> str | None:

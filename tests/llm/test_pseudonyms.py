@@ -16,7 +16,7 @@ KEY = b"a key that is made up for the test"
 VALUES = {
     "email": ["Ann.lee+7@mail.example.com", "ñandú.3@example.org", "иван@example.net"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "9807915762804491"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "ssn": ["123-45-6789"],
     "ip": ["192.0.2.17", "1.2.3.4"],
     "date": ["2020-02-29", "3/5/1999", "25/12/1984", "01.02.2003", "March 5, 1999", "17 May 2001"],
@@ -56,7 +56,7 @@ def test_pseudonym_keeps_the_format_and_can_be_undone(kind, value):
 
 def test_check_digits_stay_right():
     assert luhn_remainder(forward("4111111111111111")) == 0
-    assert luhn_remainder(forward("4111111111111112")) == 1
+    assert forward("4111111111111112") == "4111111111111112"
     assert iban_remainder(forward("DE89370400440532013000")) == 1
 
 
@@ -90,7 +90,7 @@ def test_corpus_round_trip(spark, tmp_path, data_dir):
 
     personal = re.compile(r"\b\w+\.\d+@[\w.]+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\b\d+\.\d+\.\d+\.\d+")
     for row, text in zip(rows[9:], texts[9:]):
-        values = personal.findall(text)
+        values = [value for value in personal.findall(text) if not (value.isdigit() and luhn_remainder(value))]
         assert row.n_replaced == len(values) and not any(value in row.text for value in values)
         assert (row.text == text) == (not values)
 
