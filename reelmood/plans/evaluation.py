@@ -18,6 +18,7 @@ from reelmood.operators.metrics import (
     significance,
 )
 from reelmood.operators.ranking import top_per_group
+from reelmood.operators.ranking_quality import ranking_quality
 from reelmood.operators.scoring import ModelSet
 from reelmood.plans.inputs import labelled_reviews, load_analyzer, tokenized
 from reelmood.sources.folders import new_version
@@ -106,6 +107,14 @@ def decision_thresholds(spark: SparkSession, data_dir: str, model_dir: str | Non
     )
 
 
+def model_ranking_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give each saved model's exact area under the ROC curve and average precision, which need no cut-off."""
+    model_set = load_models(spark, model_dir or data_dir)
+    scored = model_set.score(tokenized(labelled_reviews(spark, data_dir), data_dir), "label")
+    every_model = model_set.names(spark).select("model").join(ranking_quality(scored), "model", "left")
+    return every_model.fillna(0, ["positive_count", "negative_count"])
+
+
 def model_significance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test for each pair of saved models whether the gap in their accuracy is more than chance."""
     model_set = load_models(spark, model_dir or data_dir)

@@ -79,6 +79,21 @@ DECISION_THRESHOLDS = over_tokens(
     FROM calls GROUP BY model, threshold""",
 )
 
+MODEL_RANKING_QUALITY = over_tokens(
+    LABELLED_REVIEWS,
+    SAVED_MODEL_VERDICTS,
+    """ranked AS (
+        SELECT model, label, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+               avg(label) OVER (PARTITION BY model ORDER BY round(probability, 9) DESC) AS positive_share
+        FROM verdicts WINDOW rising AS (PARTITION BY model ORDER BY round(probability, 9))
+    )""",
+    select="""
+    SELECT model, count(*) FILTER (label = 1) AS positive_count, count(*) FILTER (label = 0) AS negative_count,
+           (avg(mid_rank) FILTER (label = 1) - (positive_count + 1) / 2) / nullif(negative_count, 0) AS roc_auc,
+           avg(positive_share) FILTER (label = 1) AS average_precision
+    FROM ranked GROUP BY model""",
+)
+
 MODEL_SIGNIFICANCE = over_tokens(
     LABELLED_REVIEWS,
     SAVED_MODEL_VERDICTS,
