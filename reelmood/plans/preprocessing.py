@@ -52,6 +52,14 @@ def preprocess_corpus(spark: SparkSession, data_dir: str, default_word_lists: bo
     return reviews.select("review_id", "label", "clean_text", F.size("tokens").alias("token_count"))
 
 
+def preprocess_with_default_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every review's kept words and their lemmas under the built-in word lists. Only ``reviews`` is read."""
+    word_lists = WordLists.default(spark)
+    reviews = preprocess(_with_words(read_texts(spark, data_dir, "reviews"), word_lists), word_lists, F.col("letters"))
+    kept = F.array_join("kept", " ").alias("kept_words")
+    return reviews.select("review_id", "label", kept, "clean_text", F.size("tokens").alias("token_count"))
+
+
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each review in characters, raw words and tokens."""
     measured = text_lengths(tokenized_reviews(spark, data_dir))

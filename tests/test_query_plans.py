@@ -24,6 +24,7 @@ def plan_of(capsys):
     "job",
     [
         preprocessing.preprocess_corpus,
+        preprocessing.preprocess_with_default_lists,
         preprocessing.review_words,
         preprocessing.preprocessing_losses,
         features.review_term_counts,
