@@ -41,6 +41,7 @@ OPTION_HELP = {
     "source_format": "parquet, orc, json or csv (default: parquet)",
     "run_dir": "output folder of an earlier run",
     "model": f"name of the saved model (default: {DEFAULT_MODEL})",
+    "models": "names of the saved models (default: all)",
     "default_word_lists": "use the built-in stop list and nouns instead of those in the data folder",
     "min_count": f"occurrences that a word needs to get a vector (default: {word2vec.MIN_COUNT})",
     "vector_partitions": f"tasks that train word vectors side by side (default: {word2vec.PARTITIONS})",
@@ -50,6 +51,7 @@ OPTION_HELP = {
 }
 # How the options that are not strings are read.
 OPTION_FORMS = {
+    "models": {"nargs": "+"},
     "default_word_lists": {"action": "store_true"},
     **dict.fromkeys(("min_count", "vector_partitions", "max_training_rows"), {"type": int}),
 }

@@ -1,4 +1,4 @@
-"""Classifying texts with one model, and naming the terms behind each verdict."""
+"""Classifying texts with one model or several, and naming the terms behind each verdict."""
 
 from functools import cached_property
 
@@ -16,7 +16,8 @@ from reelmood.functions.vectors import SparseBatch
 from reelmood.operators.frames import compute_once
 from reelmood.operators.linear import Hyperplane, LinearModel, margins
 from reelmood.operators.preprocessing import WordLists, preprocess
-from reelmood.operators.scoring import ModelSet
+from reelmood.operators.scoring import Model, ModelSet
+from reelmood.operators.tfidf import Vocabulary
 
 TOP_TERMS = 10
 IMPACTS = "array<struct<rank: int, term: string, impact: double>>"
@@ -31,13 +32,11 @@ class Analyzer:
     """
 
     def __init__(self, word_lists: WordLists, classifier: ModelSet, top_terms: int = TOP_TERMS):
-        match classifier.models:
-            case [LinearModel(members=(Hyperplane(sigmoid_slope=None, sigmoid_offset=None) as plane,)) as model]:
-                self._plane = plane if model.feature_set == TFIDF else None
-            case [_]:
-                self._plane = None
-            case _:
-                raise ValueError("Texts are analyzed with one model at a time")
+        if len(classifier.models) != 1:
+            raise ValueError("Texts are analyzed with one model at a time")
+        plane = term_plane(classifier.models[0])
+        is_uncalibrated = plane is not None and plane.sigmoid_slope is None and plane.sigmoid_offset is None
+        self._plane = plane if is_uncalibrated else None
         self._word_lists = word_lists
         self._classifier = classifier
         self._vocabulary = classifier.vocabulary
@@ -89,28 +88,76 @@ class Analyzer:
 
     @cached_property
     def _explanation(self) -> Column:
-        intercept, count = self._plane.intercept, self._top_terms
-        strengths = pa.table({"term": self._vocabulary.terms, "strength": np.abs(self._plane.coefficients)})
-        order = pc.sort_indices(strengths, [("strength", "descending"), ("term", "ascending")]).to_numpy()
-        context = self._vocabulary.spark.sparkContext
-        shared = context.broadcast((self._vocabulary.terms, self._plane.coefficients, order, np.argsort(order)))
-
-        @F.arrow_udf(f"margin double, known_terms int, impacts {IMPACTS}")
-        def explain(vectors: pa.Array) -> pa.Array:
-            terms, coefficients, strongest_first, place_of_term = shared.value
-            batch = SparseBatch(vectors, len(terms))
-            places = np.sort(batch.rows * batch.width + place_of_term[batch.columns]) % batch.width
-            ranks = (np.arange(len(places)) - np.searchsorted(batch.rows, batch.rows) + 1).astype(np.int32)
-            top = ranks <= count
-            chosen = strongest_first[places[top]]
-            impacts = structs(rank=ranks[top], term=terms.take(chosen), impact=coefficients[chosen])
-            return structs(
-                margin=float(intercept) + batch.dot(coefficients),
-                known_terms=vectors.field("indices").value_lengths(),
-                impacts=group_into_lists(impacts, batch.rows[top], batch.height),
-            )
-
-        return explain(self._vocabulary.weights(F.col("tokens")))
+        return _explain(self._vocabulary.weights(F.col("tokens")), self._vocabulary, self._plane, self._top_terms)
+
+
+def term_plane(model: Model) -> Hyperplane | None:
+    """The plane that gives a model one coefficient per term, if it has such a one."""
+    is_single_plane = isinstance(model, LinearModel) and len(model.members) == 1
+    return model.members[0] if is_single_plane and model.feature_set == TFIDF else None
+
+
+def with_opinions(tokenized: DataFrame, model_set: ModelSet, *keep: str) -> DataFrame:
+    """The columns ``keep``, a ``preview`` of the tokens, and the ``opinions`` of all models, in one pass.
+
+    An opinion holds ``model``, ``probability`` and ``top_terms``, which is null for a model without a
+    ``term_plane`` and for a text without known terms. Tokens and features are made once for all models.
+    """
+    planes = [term_plane(model) for model in model_set.models]
+    rows = model_set.with_features(compute_once(tokenized, "tokens"), *keep)
+    if any(plane is not None for plane in planes):
+        rows = compute_once(rows, TFIDF)
+
+    def top_terms(plane: Hyperplane | None) -> Column:
+        if plane is None:
+            return F.lit(None).cast("string")
+        terms = _explain(F.col(TFIDF), model_set.vocabulary, plane, TOP_TERMS)["impacts"]["term"]
+        return F.nullif(F.array_join(terms, ", "), F.lit(""))
+
+    opinions = F.arrays_zip(
+        F.lit([model.name for model in model_set.models]).alias("model"),
+        model_set.probabilities(rows.sparkSession).alias("probability"),
+        F.array(*map(top_terms, planes)).alias("top_terms"),
+    )
+    return rows.select(*keep, token_preview(F.col("tokens")).alias("preview"), opinions.alias("opinions"))
+
+
+def analyses_by_model(rows: DataFrame, *keep: str) -> DataFrame:
+    """Turn the rows of ``with_opinions`` into one per text and ``model``, with all ``ANALYSIS_COLUMNS``."""
+    probability = F.col("probability")
+    by_model = rows.select(*keep, "preview", F.inline("opinions"))
+    analyses = _with_verdict(by_model, predict(probability), confidence(probability)).withColumns(
+        {
+            "confidence_text": percent_text(F.col("confidence")),
+            "token_preview": F.when(F.col("top_terms").isNull(), F.col("preview")),
+        }
+    )
+    return analyses.select(*keep, "model", *ANALYSIS_COLUMNS)
+
+
+def _explain(weights: Column, vocabulary: Vocabulary, plane: Hyperplane, count: int) -> Column:
+    """A struct of the ``margin``, the number of ``known_terms``, and the ``impacts`` of the strongest ``count``."""
+    intercept = plane.intercept
+    strengths = pa.table({"term": vocabulary.terms, "strength": np.abs(plane.coefficients)})
+    order = pc.sort_indices(strengths, [("strength", "descending"), ("term", "ascending")]).to_numpy()
+    shared = vocabulary.spark.sparkContext.broadcast((vocabulary.terms, plane.coefficients, order, np.argsort(order)))
+
+    @F.arrow_udf(f"margin double, known_terms int, impacts {IMPACTS}")
+    def explain(vectors: pa.Array) -> pa.Array:
+        terms, coefficients, strongest_first, place_of_term = shared.value
+        batch = SparseBatch(vectors, len(terms))
+        places = np.sort(batch.rows * batch.width + place_of_term[batch.columns]) % batch.width
+        ranks = (np.arange(len(places)) - np.searchsorted(batch.rows, batch.rows) + 1).astype(np.int32)
+        top = ranks <= count
+        chosen = strongest_first[places[top]]
+        impacts = structs(rank=ranks[top], term=terms.take(chosen), impact=coefficients[chosen])
+        return structs(
+            margin=float(intercept) + batch.dot(coefficients),
+            known_terms=vectors.field("indices").value_lengths(),
+            impacts=group_into_lists(impacts, batch.rows[top], batch.height),
+        )
+
+    return explain(weights)
 
 
 def _with_margin_verdict(rows: DataFrame) -> DataFrame:

@@ -64,17 +64,28 @@ class ModelSet:
 
     def with_probabilities(self, tokenized: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep``, and ``probabilities``: an array with each model's probability of the positive class."""
-        rows, probabilities = tokenized.select(*dict.fromkeys([*keep, "tokens"])), {}
+        probabilities = self.probabilities(tokenized.sparkSession).alias("probabilities")
+        return self.with_features(tokenized, *keep).select(*keep, probabilities)
+
+    def with_features(self, tokenized: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and ``tokens``, and one for each feature set."""
+        rows = tokenized.select(*dict.fromkeys([*keep, "tokens"]))
         if len(self.features) > 1:
             rows = compute_once(rows, "tokens")
+        for features in self.features:
+            rows = features.transform(rows)
+        return rows
+
+    def probabilities(self, spark: SparkSession) -> Column:
+        """An array with each model's probability of the positive class, over the columns of ``with_features``."""
+        probabilities = {}
         for features in self.features:
             own = [model for model in self.models if model.feature_set == features.feature_set]
-            rows, vectors = features.transform(rows), F.col(features.feature_set)
+            vectors = F.col(features.feature_set)
             if linear := [model for model in own if isinstance(model, LinearModel)]:
-                probabilities |= linear_probabilities(rows.sparkSession, vectors, linear)
+                probabilities |= linear_probabilities(spark, vectors, linear)
             probabilities |= {model: model.probability(vectors) for model in own if isinstance(model, ForestModel)}
-        in_order = F.array(*(probabilities[model] for model in self.models))
-        return rows.select(*keep, in_order.alias("probabilities"))
+        return F.array(*(probabilities[model] for model in self.models))
 
     def predictions(self) -> dict[str, Column]:
         """Each model's prediction by name, as an expression over ``probabilities``."""

@@ -1,11 +1,13 @@
 """Jobs that classify and explain submitted texts with saved models. A repeated delivery counts once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions.labels import DEFAULT_MODEL, NEGATIVE, POSITIVE, SVM, TFIDF, model_name, sentiment_name
 from reelmood.functions.scores import margin_confidence, margin_prediction
-from reelmood.operators.explanation import ANALYSIS_COLUMNS, TOP_TERMS
+from reelmood.operators.explanation import ANALYSIS_COLUMNS, TOP_TERMS, analyses_by_model, with_opinions
 from reelmood.operators.frames import unnest
 from reelmood.operators.linear import margins
 from reelmood.operators.metrics import agreement
@@ -14,7 +16,7 @@ from reelmood.operators.ranking import top_per_group
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.submissions import once_each, refusals, validate
 from reelmood.plans.evaluation import publish_evaluation
-from reelmood.plans.inputs import accepted_deliveries, labelled_reviews, load_analyzer, tokenized
+from reelmood.plans.inputs import accepted_deliveries, labelled_reviews, load_analyzer, load_word_lists, tokenized
 from reelmood.sources.folders import publish_table
 from reelmood.sources.model_store import load_models
 from reelmood.sources.scratch import output_folder
@@ -44,11 +46,34 @@ def analyze_submissions(
     """
     analyzer = load_analyzer(spark, data_dir, model_dir, model, default_word_lists)
     output_dir = output_folder(spark, output_dir)
-    publish_table(refusals(validate(read_table(spark, data_dir, "submissions"))), f"{output_dir}/refused")
+    _set_refused_aside(spark, data_dir, output_dir)
     analyzed = analyzer.analyze(accepted_deliveries(spark, data_dir))
     return publish_table(once_each(analyzed, *ANALYSIS_COLUMNS), f"{output_dir}/analyses")
 
 
+def analyze_with_any_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    models: Sequence[str] = (),
+    default_word_lists: bool = False,
+) -> DataFrame:
+    """Analyze each submission with each of the named saved models, or with all, in one pass over the texts.
+
+    Every row has either ``top_terms`` or, where the model has no coefficient per term or knows no term of the
+    text, a ``token_preview``. If a named model is missing, the job fails before it scores or writes anything.
+    The results go to ``<output_dir>/analyses_by_model``, and null or blank submissions to ``<output_dir>/refused``.
+    """
+    model_set = load_models(spark, model_dir or data_dir, *models)
+    word_lists = load_word_lists(spark, data_dir, default_word_lists)
+    output_dir = output_folder(spark, output_dir)
+    _set_refused_aside(spark, data_dir, output_dir)
+    judged = with_opinions(preprocess(accepted_deliveries(spark, data_dir), word_lists), model_set, "submission_id")
+    analyses = analyses_by_model(once_each(judged, "preview", "opinions"), "submission_id")
+    return publish_table(analyses, f"{output_dir}/analyses_by_model")
+
+
 def score_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Classify each submission with every saved model."""
     model_set = load_models(spark, model_dir or data_dir)
@@ -122,6 +147,10 @@ def film_key_terms(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return ranked.select("film_id", "direction", "rank", "term", "mentions")
 
 
+def _set_refused_aside(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    publish_table(refusals(validate(read_table(spark, data_dir, "submissions"))), f"{output_dir}/refused")
+
+
 def _score_once_each(model_set: ModelSet, deliveries: DataFrame) -> DataFrame:
     scored = once_each(model_set.with_probabilities(deliveries, "submission_id"), "probabilities")
     return model_set.verdicts(scored, "submission_id").select("submission_id", "model", "prediction", "confidence")

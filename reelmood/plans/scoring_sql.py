@@ -22,6 +22,25 @@ ANALYZE_SUBMISSIONS = over_tokens(
     FROM analyses""",
 )
 
+ANALYZE_WITH_ANY_MODEL = over_tokens(
+    ACCEPTED_SUBMISSIONS,
+    SAVED_MODEL_VERDICTS,
+    """explained AS (
+        SELECT id, model, array_to_string(list(term ORDER BY abs(impact) DESC, term)[:10], ', ') AS top_terms
+        FROM weights JOIN (
+            SELECT model, generate_subscripts(coefficients, 1) - 1 AS term_idx, unnest(coefficients) AS impact
+            FROM (FROM saved_models WHERE feature_set = 'tfidf' QUALIFY count(*) OVER (PARTITION BY model) = 1)
+        ) USING (term_idx)
+        GROUP BY id, model
+    )""",
+    select="""
+    SELECT id AS submission_id, model, prediction, if(prediction = 1, 'positive', 'negative') AS sentiment, confidence,
+           printf('%.2f%%', 100 * confidence) AS confidence_text, top_terms,
+           CASE WHEN top_terms IS NULL
+                THEN array_to_string(token_list[:20], ', ') || if(len(token_list) > 20, '...', '') END AS token_preview
+    FROM verdicts JOIN tokenized USING (id) LEFT JOIN explained USING (id, model)""",
+)
+
 SCORE_WITH_SAVED_MODELS = over_tokens(
     ACCEPTED_SUBMISSIONS,
     SAVED_MODEL_VERDICTS,

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.functions.labels import W2V
+from reelmood.functions.labels import RANDOM_FOREST, TFIDF, W2V, model_name
 from reelmood.operators.comparison import evaluate, fit_contenders
 from reelmood.operators.forest import MAX_TRAINING_ROWS, fit_random_forest
 from reelmood.operators.logistic import fit_logistic_regression
@@ -33,6 +33,7 @@ from reelmood.plans.inputs import (
     training_and_test_reviews,
     training_reviews,
 )
+from reelmood.plans.scoring import analyze_with_any_model
 from reelmood.sources.folders import new_version
 from reelmood.sources.json_reports import write_evaluation, write_profile
 from reelmood.sources.model_store import load_features, read_coefficients, save_models
@@ -94,6 +95,18 @@ def train_linear_svm(spark: SparkSession, data_dir: str, output_dir: str | None
     return _fit_coefficients(spark, data_dir, output_dir, fit_linear_svm)
 
 
+def train_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Fit a random forest on term weights, and list the terms that it asks about: how often, and in how many trees."""
+    training = materialize(training_reviews(spark, data_dir), "tokens")
+    fit = partial(fit_random_forest, max_training_rows=max_training_rows)
+    classifier = _fit_and_save(training, _model_path(spark, output_dir), fit)
+    splits = classifier.models[0].nodes.groupBy(F.col("feature").alias("term_idx"))
+    usage = splits.agg(F.count("*").alias("split_count"), F.count_distinct("tree").alias("tree_count"))
+    return usage.join(classifier.vocabulary.table, "term_idx").select("term", "split_count", "tree_count")
+
+
 def train_save_and_analyze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the default classifier, then analyze the submissions from the saved files alone."""
     output_dir = output_folder(spark, output_dir)
@@ -103,6 +116,16 @@ def train_save_and_analyze(spark: SparkSession, data_dir: str, output_dir: str |
     return once_each(analyzed, "known_terms", "prediction", "confidence", "top_terms")
 
 
+def analyze_with_saved_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Train and save a random forest on term weights, then analyze the submissions from the saved files alone."""
+    output_dir = output_folder(spark, output_dir)
+    train_random_forest(spark, data_dir, output_dir, max_training_rows)
+    forest = model_name(TFIDF, RANDOM_FOREST)
+    return analyze_with_any_model(spark, data_dir, output_dir, _model_path(spark, output_dir), [forest]).drop("model")
+
+
 def naive_bayes_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the held-out reviews with Naive Bayes on term weights."""
     return _classify_held_out(spark, data_dir, output_dir, fit_naive_bayes)

@@ -1,13 +1,20 @@
 """Analyzing texts with any saved model."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
+from reelmood import cli
+from reelmood.operators.explanation import with_opinions
 from reelmood.operators.forest import fit_random_forest
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.training_set import TrainingSet
-from reelmood.plans import inputs, scoring
+from reelmood.plans import inputs, scoring, scoring_sql, training
+from reelmood.sources.folders import read_published, require_version
 from reelmood.sources.model_store import load_models, save_models
-from tests.support import assert_same_rows
+from reelmood.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 WITH_TERM_COEFFICIENTS = ["TF-IDF + Naive Bayes", "TF-IDF + Logistic Regression"]
 OTHERS = ["TF-IDF + SVM", "Word2Vec + Logistic Regression", "Word2Vec + SVM", "TF-IDF + Random Forest"]
@@ -36,3 +43,49 @@ def test_analysis_agrees_with_scoring(spark, odd_dir, model_dir, model):
         own = tokens[row.submission_id]
         preview = ", ".join(own[:20]) + "..." * (len(own) > 20)
         assert row.token_preview == (None if row.top_terms else preview)
+
+
+def test_named_models_are_analyzed_together_as_they_are_alone(spark, odd_dir, model_dir, tmp_path):
+    models = ["TF-IDF + Random Forest", "TF-IDF + Logistic Regression"]
+    folders = ["--data-dir", odd_dir, "--model-dir", str(model_dir), "--output-dir", str(tmp_path)]
+    cli.run_batch(spark, cli.build_parser().parse_args(["analyze_with_any_model", *folders, "--models", *models]))
+
+    stored = read_published(spark, tmp_path / "analyses_by_model")
+    assert {row.model for row in stored.collect()} == set(models)
+    for model in models:
+        alone = scoring.analyze_submissions(spark, odd_dir, model_dir=model_dir, model=model)
+        assert_same_rows(stored.where(F.col("model") == model).drop("model").toArrow(), alone.toArrow())
+    refused = f"SELECT * RENAME (status AS reason) FROM ({scoring_sql.VALIDATE_SUBMISSIONS}) WHERE status <> 'accepted'"
+    assert_matches_sql(read_published(spark, tmp_path / "refused"), refused, odd_dir)
+
+
+def test_a_missing_model_stops_the_job_before_any_output(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match=r"no classifier named TF-IDF \+ Random Forest"):
+        scoring.analyze_with_any_model(spark, odd_dir, tmp_path, models=["TF-IDF + SVM", "TF-IDF + Random Forest"])
+    assert not any(tmp_path.iterdir())
+
+
+def test_all_models_share_one_pass_without_a_shuffle(spark, odd_dir, capsys):
+    texts = inputs.tokenized(read_table(spark, odd_dir, "submissions"), odd_dir)
+    with_opinions(texts, load_models(spark, odd_dir), "submission_id").explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("look_up_tokens(", "weigh_terms(", "explain(", "Exchange")] == [1, 1, 2, 0]
+
+
+def test_a_saved_forest_agrees_with_the_default_model_on_clear_texts(spark, data_dir, tmp_path):
+    analyses = training.analyze_with_saved_forest(spark, data_dir, tmp_path)
+    assert Path(require_version(spark, tmp_path / "models"), "saved_trees.parquet/slug=tfidf_random_forest").is_dir()
+    assert analyses.where("top_terms IS NOT NULL OR token_preview IS NULL").isEmpty()
+
+    verdicts = dict(rows_of(analyses.select("submission_id", "prediction")))
+    default = scoring.analyze_submissions(spark, data_dir).collect()
+    assert analyses.count() == len(verdicts) == len(default)
+    agreements = [verdicts[row.submission_id] == row.prediction for row in default if row.confidence >= 0.8]
+    assert sum(agreements) >= 0.85 * len(agreements)
+
+
+def test_a_trained_forest_lists_every_split_under_its_term(spark, odd_dir, tmp_path):
+    usage = training.train_random_forest(spark, odd_dir, tmp_path).collect()
+    nodes = read_table(spark, require_version(spark, tmp_path / "models"), "saved_trees")
+    assert sum(row.split_count for row in usage) == nodes.where("feature >= 0").count() > 0
+    assert all(1 <= row.tree_count <= min(row.split_count, 200) for row in usage)
