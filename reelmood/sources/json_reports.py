@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.metrics import report_rows
 from reelmood.operators.profile import CLASS_SIZES, MEAN_LENGTHS, WORD_SECTIONS
-from reelmood.operators.report_views import CLASS_SCORE_KEYS, PROFILE_SCHEMA
-from reelmood.sources.folders import VERSION_PREFIX, complete_versions, require_version
+from reelmood.operators.report_views import CLASS_SCORE_KEYS, OK, PROFILE_SCHEMA, report_status
+from reelmood.sources.folders import VERSION_PREFIX, complete_versions, exists, require_version
 
 EVALUATION, BEST_MODEL, PROFILE = "evaluation.json", "best_model.json", "profile.json"
 SCORES_TABLE = "scores.parquet"
@@ -47,6 +47,15 @@ def read_run_reports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_class_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The numbers of all, positive and negative reviews in a stored profile, which must be whole."""
+    path = f"{folder}/{PROFILE}"
+    report = _parse_profile(spark, folder).first() if exists(spark, path) else None
+    if report is None or report.status != OK or any(report.profile[name] is None for name in CLASS_SIZES):
+        raise FileNotFoundError(f"{path} is missing or unfinished; run the job that writes it first")
+    return {name: report.profile[name] for name in CLASS_SIZES}
+
+
 def read_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A stored profile as rows of ``section``, ``name``, ``rank`` and ``value``."""
     profile = F.col("profile")
@@ -60,9 +69,12 @@ def read_profile(spark: SparkSession, folder: str) -> DataFrame:
         return F.transform(words, lambda word, at: line(section, word.key, at + 1, word.value))
 
     summary = [line("summary", F.lit(name), F.lit(None), profile[name]) for name in (*CLASS_SIZES, *MEAN_LENGTHS)]
-    report = spark.read.text(f"{folder}/{PROFILE}", wholetext=True)
-    parsed = report.select(F.from_json("value", PROFILE_SCHEMA).alias("profile"))
-    return parsed.select(F.inline(F.concat(F.array(*summary), *map(word_lines, WORD_SECTIONS))))
+    return _parse_profile(spark, folder).select(F.inline(F.concat(F.array(*summary), *map(word_lines, WORD_SECTIONS))))
+
+
+def _parse_profile(spark: SparkSession, folder: str) -> DataFrame:
+    report, text = spark.read.text(f"{folder}/{PROFILE}", wholetext=True), F.col("value")
+    return report.select(report_status(text).alias("status"), F.from_json(text, PROFILE_SCHEMA).alias("profile"))
 
 
 def _model_report() -> Column:
