@@ -27,16 +27,14 @@ ANALYSIS_COLUMNS = ("prediction", "sentiment", "confidence", "confidence_text",
 class Analyzer:
     """Scores and explains raw texts with one model. Built once, it serves any number of tables and streams.
 
-    Only a single uncalibrated plane over term weights has one coefficient per term to explain a verdict
+    Only a single plane over term weights, calibrated or not, has one coefficient per term to explain a verdict
     with. Under any other model, ``margin`` and ``known_terms`` are null and there are no ``impacts``.
     """
 
     def __init__(self, word_lists: WordLists, classifier: ModelSet, top_terms: int = TOP_TERMS):
         if len(classifier.models) != 1:
             raise ValueError("Texts are analyzed with one model at a time")
-        plane = term_plane(classifier.models[0])
-        is_uncalibrated = plane is not None and plane.sigmoid_slope is None and plane.sigmoid_offset is None
-        self._plane = plane if is_uncalibrated else None
+        self._plane = term_plane(classifier.models[0])
         self._word_lists = word_lists
         self._classifier = classifier
         self._vocabulary = classifier.vocabulary
@@ -54,7 +52,7 @@ class Analyzer:
         """
         tokenized = preprocess(texts, self._word_lists)
         if self._plane is not None:
-            return _with_margin_verdict(tokenized.withColumn("margin", self._margin))
+            return _with_margin_verdict(tokenized.withColumn("margin", self._margin), self._plane)
         scored = self._classifier.with_probabilities(compute_once(tokenized, "tokens"), *tokenized.columns)
         probability = F.col("probabilities")[0]
         verdicts = _with_verdict(scored, predict(probability), confidence(probability))
@@ -72,7 +70,7 @@ class Analyzer:
         else:
             tokenized = compute_once(preprocess(texts, self._word_lists), "tokens")
             explained = compute_once(tokenized.withColumn("explanation", self._explanation), "explanation")
-            verdicts = _with_margin_verdict(explained.select(*tokenized.columns, "explanation.*"))
+            verdicts = _with_margin_verdict(explained.select(*tokenized.columns, "explanation.*"), self._plane)
         has_terms = F.size("impacts") > 0
         return verdicts.withColumns(
             {
@@ -160,8 +158,12 @@ def _explain(weights: Column, vocabulary: Vocabulary, plane: Hyperplane, count:
     return explain(weights)
 
 
-def _with_margin_verdict(rows: DataFrame) -> DataFrame:
-    return _with_verdict(rows, margin_prediction(F.col("margin")), margin_confidence(F.col("margin")))
+def _with_margin_verdict(rows: DataFrame, plane: Hyperplane) -> DataFrame:
+    margin = F.col("margin")
+    if plane.sigmoid_slope is None and plane.sigmoid_offset is None:
+        return _with_verdict(rows, margin_prediction(margin), margin_confidence(margin))
+    probability = plane.probability(margin)
+    return _with_verdict(rows, predict(probability), confidence(probability))
 
 
 def _with_verdict(rows: DataFrame, prediction: Column, sureness: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Analyzing texts with any saved model."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -16,16 +17,20 @@ from reelmood.sources.model_store import load_models, save_models
 from reelmood.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
-WITH_TERM_COEFFICIENTS = ["TF-IDF + Naive Bayes", "TF-IDF + Logistic Regression"]
+ONE_CALIBRATED_FOLD = "TF-IDF + One Fold"
+WITH_TERM_COEFFICIENTS = ["TF-IDF + Naive Bayes", "TF-IDF + Logistic Regression", ONE_CALIBRATED_FOLD]
 OTHERS = ["TF-IDF + SVM", "Word2Vec + Logistic Regression", "Word2Vec + SVM", "TF-IDF + Random Forest"]
 
 
 @pytest.fixture(scope="module")
 def model_dir(spark, odd_dir, tmp_path_factory):
-    """The five saved models and a small forest."""
+    """The five saved models, a small forest, and one fold of the calibrated SVM as a model of its own."""
     saved, folder = load_models(spark, odd_dir), tmp_path_factory.mktemp("models")
     forest = fit_random_forest(TrainingSet.of(inputs.training_reviews(spark, odd_dir), saved.vocabulary), 5, 5)
-    save_models(ModelSet.numbered([*saved.models, forest], saved.features), folder)
+    (svm,) = saved.only("TF-IDF + SVM").models
+    fold = replace(svm.members[0], sigmoid_slope=2.5, sigmoid_offset=-0.4)
+    one_fold = replace(svm, name=ONE_CALIBRATED_FOLD, members=(fold,))
+    save_models(ModelSet.numbered([*saved.models, forest, one_fold], saved.features), folder)
     return folder
 
 
@@ -46,7 +51,7 @@ def test_analysis_agrees_with_scoring(spark, odd_dir, model_dir, model):
 
 
 def test_named_models_are_analyzed_together_as_they_are_alone(spark, odd_dir, model_dir, tmp_path):
-    models = ["TF-IDF + Random Forest", "TF-IDF + Logistic Regression"]
+    models = ["TF-IDF + Random Forest", "TF-IDF + Logistic Regression", ONE_CALIBRATED_FOLD]
     folders = ["--data-dir", odd_dir, "--model-dir", str(model_dir), "--output-dir", str(tmp_path)]
     cli.run_batch(spark, cli.build_parser().parse_args(["analyze_with_any_model", *folders, "--models", *models]))
 
