@@ -12,7 +12,7 @@ from reelmood.operators.comparison import count_outcomes, evaluate
 from reelmood.operators.concurrency import map_concurrently
 from reelmood.operators.logistic import fit_logistic_regression
 from reelmood.operators.metrics import CELLS, accuracy, correct_rows, mark_best, scored_rows, weighted_scores
-from reelmood.operators.naive_bayes import ClassSums, fit_naive_bayes
+from reelmood.operators.naive_bayes import ClassSums, fit_naive_bayes_under_each
 from reelmood.operators.sampling import FOLDS
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
@@ -39,16 +39,26 @@ def tune_naive_bayes_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_vocabulary_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what word pairs and a larger vocabulary add to held-out accuracy. Terms are counted once."""
+    """Measure what word pairs and a larger vocabulary add to held-out accuracy.
+
+    Terms are counted once, and all settings share one training pass.
+    """
     training, test = training_and_test_reviews(spark, data_dir)
     statistics = materialize(term_statistics(training).where(F.col("df") >= MIN_DF), "term-statistics")
     training_size = training.count()
 
-    def try_setting(setting: tuple[int, int]) -> DataFrame:
+    def vocabulary_of(setting: tuple[int, int]) -> Vocabulary:
         max_terms, max_words = setting
         eligible = statistics.where(term_words(F.col("term")) <= max_words)
-        vocabulary = Vocabulary(choose_terms(eligible, training_size, max_terms))
-        classifier = ModelSet([fit_naive_bayes(TrainingSet.of(training, vocabulary))], [vocabulary])
+        return Vocabulary(choose_terms(eligible, training_size, max_terms))
+
+    settings = list(product(VOCABULARY_SIZES, TERM_LENGTHS))
+    vocabularies = map_concurrently(spark, vocabulary_of, settings)
+    models = fit_naive_bayes_under_each(training, vocabularies)
+
+    def try_setting(number: int) -> DataFrame:
+        (max_terms, max_words), vocabulary = settings[number], vocabularies[number]
+        classifier = ModelSet([models[number]], [vocabulary])
         return count_outcomes(classifier, test).select(
             F.lit(max_terms).alias("max_terms"),
             F.lit(max_words).alias("max_words"),
@@ -58,7 +68,7 @@ def tune_vocabulary_settings(spark: SparkSession, data_dir: str) -> DataFrame:
             accuracy().alias("accuracy"),
         )
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, try_setting, product(VOCABULARY_SIZES, TERM_LENGTHS)))
+    return reduce(DataFrame.unionByName, map_concurrently(spark, try_setting, range(len(settings))))
 
 
 def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
