@@ -17,7 +17,7 @@ from reelmood.operators.sampling import FOLDS
 from reelmood.operators.scoring import ModelSet
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
-from reelmood.operators.vocabulary import MIN_DF, choose_terms, term_statistics
+from reelmood.operators.vocabulary import MIN_DF, choose_terms, fit_terms_without_each_fold, term_statistics
 from reelmood.plans.inputs import training_and_test_reviews, training_reviews
 from reelmood.sources.model_store import load_models, save_models
 from reelmood.sources.scratch import materialize, output_folder
@@ -27,6 +27,9 @@ VOCABULARY_SIZES = (1_000, 10_000, 100_000)
 TERM_LENGTHS = (1, 2)
 C_VALUES = (0.1, 1.0, 10.0)
 
+# Each running fit caches its rows. Large folds take turns, or they would push each other out of memory.
+MAX_ROWS_FITTED_AT_ONCE = 2_000_000
+
 
 def tune_naive_bayes_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare Naive Bayes under five smoothing strengths. All share one training pass and one test pass."""
@@ -77,11 +80,12 @@ def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> Da
     Each fold gets a vocabulary of its own, so nothing leaks from the reviews that it is judged on.
     """
     dealt = materialize(training_reviews(spark, data_dir, folds=True), "tokens")
+    terms = fit_terms_without_each_fold(dealt, FOLDS)
 
     def try_fold(fold: int) -> DataFrame:
         others, own = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
-        vocabulary = Vocabulary.fit(others)
-        rows = TrainingSet.of(others, vocabulary).stored()
+        vocabulary = Vocabulary(terms[fold])
+        rows = TrainingSet.of(others, vocabulary)
         models = ModelSet.numbered((fit_logistic_regression(rows, c) for c in C_VALUES), [vocabulary])
         return count_outcomes(models, own).select(
             F.col("model_order").alias("setting"),
@@ -92,7 +96,8 @@ def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> Da
             correct_rows().alias("correct"),
         )
 
-    return reduce(DataFrame.unionByName, map_concurrently(spark, try_fold, range(FOLDS)))
+    at_once = max(1, MAX_ROWS_FITTED_AT_ONCE // max(dealt.count(), 1))
+    return reduce(DataFrame.unionByName, map_concurrently(spark, try_fold, range(FOLDS), at_once))
 
 
 def retrain_against_saved_model(

@@ -6,7 +6,9 @@ import pytest
 from reelmood.operators.naive_bayes import ClassSums
 from reelmood.operators.tfidf import Vocabulary
 from reelmood.operators.training_set import TrainingSet
+from reelmood.operators.vocabulary import fit_terms, fit_terms_without_each_fold
 from reelmood.plans import inputs
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +22,16 @@ def test_one_pass_gives_the_class_sums_of_every_vocabulary(reviews):
         alone = ClassSums.of(TrainingSet.of(reviews, vocabulary))
         np.testing.assert_array_equal(shared.texts, alone.texts)
         np.testing.assert_allclose(shared.weights, alone.weights, rtol=1e-12)
+
+
+def test_one_count_gives_the_vocabulary_without_each_fold(reviews):
+    for fold, terms in enumerate(fit_terms_without_each_fold(reviews, 3)):
+        assert rows_of(terms) == rows_of(fit_terms(reviews.where(reviews.fold != fold)))
+
+
+def test_repeated_fits_read_their_vectors_without_python(reviews, capsys):
+    training = TrainingSet.of(reviews, Vocabulary.fit(reviews))
+    training.stored_for_mllib.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert training.stored_for_mllib is training.stored_for_mllib
+    assert sorted(map(str, training.stored_for_mllib.collect())) == sorted(map(str, training.for_mllib().collect()))
