@@ -1,10 +1,11 @@
 """Tasks work on bounded slices of a batch, however long its texts are. All texts here are made up for the tests."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelmood.functions import batches
-from reelmood.operators import preprocessing
+from reelmood.operators import preprocessing, squared_hinge
 from tests.support import rows_of
 
 TEXTS, WORDS = 60, 10_000
@@ -45,3 +46,10 @@ def test_tokens_are_made_in_slices(long_texts, word_lists, refuse_whole_batch):
     refuse_whole_batch(preprocessing, "row_numbers")
     made = preprocessing.preprocess(long_texts.drop("tokens"), word_lists)
     assert rows_of(made.select("id", "tokens")) == rows_of(long_texts.select("id", "tokens"))
+
+
+def test_the_blocks_of_a_support_vector_fit_are_small_and_hold_every_row():
+    batch = pa.record_batch({"features": batches.matrix_to_lists(np.random.default_rng(0).random((10_000, 200)))})
+    blocks = [block.as_py() for packed in squared_hinge._pack([batch]) for block in packed["block"]]
+    assert max(map(len, blocks)) < 2_100_000
+    assert pa.concat_batches([pa.ipc.open_stream(block).read_next_batch() for block in blocks]) == batch
