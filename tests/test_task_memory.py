@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelmood.functions import batches
-from reelmood.operators import preprocessing, squared_hinge
+from reelmood.operators import preprocessing, squared_hinge, tfidf
 from tests.support import rows_of
 
 TEXTS, WORDS = 60, 10_000
@@ -53,3 +53,10 @@ def test_the_blocks_of_a_support_vector_fit_are_small_and_hold_every_row():
     blocks = [block.as_py() for packed in squared_hinge._pack([batch]) for block in packed["block"]]
     assert max(map(len, blocks)) < 2_100_000
     assert pa.concat_batches([pa.ipc.open_stream(block).read_next_batch() for block in blocks]) == batch
+
+
+def test_terms_are_weighted_in_slices(spark, long_texts, refuse_whole_batch):
+    refuse_whole_batch(tfidf, "batch_terms")
+    terms = spark.createDataFrame([("fine", 0, 3.0), ("plot", 1, 4.0)], "term string, term_idx int, idf double")
+    weights = tfidf.Vocabulary(terms).transform(long_texts).select("tfidf.*").collect()
+    assert list(map(tuple, weights)) == [([0, 1], pytest.approx([0.6, 0.8]))] * TEXTS
