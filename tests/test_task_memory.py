@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelmood.functions import batches
-from reelmood.operators import preprocessing, squared_hinge, tfidf
+from reelmood.operators import preprocessing, squared_hinge, tfidf, vocabulary
 from tests.support import rows_of
 
 TEXTS, WORDS = 60, 10_000
@@ -60,3 +60,10 @@ def test_terms_are_weighted_in_slices(spark, long_texts, refuse_whole_batch):
     terms = spark.createDataFrame([("fine", 0, 3.0), ("plot", 1, 4.0)], "term string, term_idx int, idf double")
     weights = tfidf.Vocabulary(terms).transform(long_texts).select("tfidf.*").collect()
     assert list(map(tuple, weights)) == [([0, 1], pytest.approx([0.6, 0.8]))] * TEXTS
+
+
+def test_terms_are_counted_in_slices(long_texts, refuse_whole_batch):
+    refuse_whole_batch(vocabulary, "batch_terms")
+    each = TEXTS * WORDS // 2
+    counts = {"fine": each, "fine plot": each, "plot": each, "plot fine": each - TEXTS}
+    assert rows_of(vocabulary.term_statistics(long_texts)) == [(term, cf, TEXTS) for term, cf in counts.items()]
