@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelmood.functions import batches
-from reelmood.operators import preprocessing, squared_hinge, tfidf, vocabulary
+from reelmood.operators import preprocessing, squared_hinge, tfidf, vocabulary, word_vectors
 from tests.support import rows_of
 
 TEXTS, WORDS = 60, 10_000
@@ -67,3 +67,10 @@ def test_terms_are_counted_in_slices(long_texts, refuse_whole_batch):
     each = TEXTS * WORDS // 2
     counts = {"fine": each, "fine plot": each, "plot": each, "plot fine": each - TEXTS}
     assert rows_of(vocabulary.term_statistics(long_texts)) == [(term, cf, TEXTS) for term, cf in counts.items()]
+
+
+def test_word_vectors_are_pooled_in_slices(spark, long_texts, refuse_whole_batch):
+    refuse_whole_batch(word_vectors, "row_numbers")
+    table = spark.createDataFrame([("fine", [1.0, 0.0]), ("plot", [0.0, 3.0])], "word string, vector array<float>")
+    pooled = word_vectors.WordVectors(table).transform(long_texts).select("known_tokens", "w2v")
+    assert rows_of(pooled) == [(WORDS, [0.5, 1.5])] * TEXTS
